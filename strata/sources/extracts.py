@@ -127,3 +127,62 @@ def bronze_from_extracts(lines: DataFrame, table: str, max_rejects: int = MAX_RE
     """Typed raw rows of a table's files: batch_id, line_no and its columns."""
     source = next(s for s in SOURCE_FILES if s.table == table)
     return accepted_rows(lines, source, max_rejects)
+
+
+# Reference SQL (DuckDB dialect) for parsing, over a view `extract_lines`.
+
+
+def _sql_field_checks(source: SourceFile) -> tuple[str, str, list[str]]:
+    """(conversion failure, too-long, typed field expressions) for one file layout."""
+    fields = [f"nullif(f[{i + 1}], '')" for i in range(len(source.kinds))]
+    bad, long, typed = [], [], []
+    for i, (kind, raw) in enumerate(zip(source.kinds, fields)):
+        name = source.columns[i]
+        if kind == "text":
+            long.append(f"coalesce(length({raw}) > {source.text_limits[i]}, false)")
+            typed.append(f"{raw} AS {name}")
+            continue
+        if kind == "int":
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_INT[1:-1]}') THEN try_cast({raw} AS INTEGER) END"
+        elif kind == "date":
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_DATE[1:-1]}') THEN try_cast({raw} AS DATE) END"
+        elif kind == "timestamp":
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_TIMESTAMP[1:-1]}') THEN try_cast({raw} AS TIMESTAMP) END"
+        else:
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_DECIMAL[1:-1]}') THEN try_cast({raw} AS DECIMAL(10,2)) END"
+        bad.append(f"({raw} IS NOT NULL AND ({conv}) IS NULL)")
+        typed.append(f"{conv} AS {name}")
+    return " OR ".join(bad) or "false", " OR ".join(long) or "false", typed
+
+
+def _sql_parsed(source: SourceFile) -> str:
+    bad, long, typed = _sql_field_checks(source)
+    n = len(source.kinds)
+    return f"""
+SELECT batch_id, source, line_no, line,
+       CASE WHEN len(f) <> {n} THEN 'field_count' WHEN {bad} THEN 'conversion' WHEN {long} THEN 'too_long' END AS reason,
+       {", ".join(typed)}
+FROM (SELECT *, string_split(line, ',') AS f FROM extract_lines
+      WHERE source = '{source.path}' AND line_no > 1) split_lines"""
+
+
+def _sql_bronze(source: SourceFile) -> str:
+    return f"""WITH parsed AS ({_sql_parsed(source)}),
+failed AS (SELECT batch_id, source FROM parsed GROUP BY ALL HAVING count(reason) > {MAX_REJECTS})
+SELECT batch_id, line_no, {", ".join(source.columns)} FROM parsed
+WHERE reason IS NULL AND NOT EXISTS (
+  SELECT 1 FROM failed x WHERE x.batch_id = parsed.batch_id AND x.source = parsed.source)"""
+
+
+BRONZE_SQL = {s.table: _sql_bronze(s) for s in SOURCE_FILES}
+
+EXTRACT_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT batch_id, source, line_no, reason, line FROM ({_sql_parsed(s)}) p WHERE reason IS NOT NULL"
+    for s in SOURCE_FILES
+)
+
+FILE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT batch_id, source, count(*) FILTER (WHERE reason IS NULL) AS accepted, count(reason) AS rejected "
+    f"FROM ({_sql_parsed(s)}) p GROUP BY ALL"
+    for s in SOURCE_FILES
+)

@@ -60,7 +60,17 @@ def schema(ddl: str) -> StructType:
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in schema(ddl).fields]
+    """Column names of a 'name type, ...' list, without needing a Spark session."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ", 1)[0])
+            start = i + 1
+    return names
 
 
 @dataclass(frozen=True)
