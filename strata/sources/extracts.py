@@ -52,36 +52,47 @@ def parse_file_lines(lines: DataFrame, source: SourceFile) -> DataFrame:
     """Every data line of `source` files with its typed fields and reject reason.
 
     Output: batch_id, source, line_no, line, reason (NULL when accepted) and
-    the raw table's columns (NULL on rejected lines).
+    the raw table's columns, meaningful only where reason is NULL. Raw
+    fields, typed fields and the verdict are separate projections, and the
+    typed columns do not depend on the verdict, so a later filter on a typed
+    column is pushed down without dragging every conversion along.
     """
     fields_schema = schema(BRONZE_DDL[source.table]).fields
     expected = len(source.kinds)
+    keys = ["batch_id", "source", "line_no", "line"]
     data = lines.where((F.col("source") == source.path) & (F.col("line_no") > 1))
-    parts = data.select("batch_id", "source", "line_no", "line", F.split(F.col("line"), ",", -1).alias("_f"))
-
-    raws = [F.nullif(F.get(F.col("_f"), i), F.lit("")) for i in range(expected)]
-    typed = [_typed(raws[i], kind, fields_schema[i].dataType) for i, kind in enumerate(source.kinds)]
+    parts = data.select(*keys, F.split(F.col("line"), ",", -1).alias("_f"))
+    raw = parts.select(
+        *keys,
+        F.size("_f").alias("_n"),
+        *[F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(f"_r{i}") for i in range(expected)],
+    )
+    typed = raw.select(
+        *keys,
+        "_n",
+        *[F.col(f"_r{i}") for i in range(expected)],
+        *[
+            _typed(F.col(f"_r{i}"), kind, fields_schema[i].dataType).alias(f"_t{i}")
+            for i, kind in enumerate(source.kinds)
+        ],
+    )
     bad_conversion = F.lit(False)
     too_long = F.lit(False)
     for i, kind in enumerate(source.kinds):
         if kind == "text":
-            too_long = too_long | F.coalesce(F.length(raws[i]) > source.text_limits[i], F.lit(False))
+            too_long = too_long | F.coalesce(F.length(F.col(f"_r{i}")) > source.text_limits[i], F.lit(False))
         else:
-            bad_conversion = bad_conversion | (raws[i].isNotNull() & typed[i].isNull())
+            bad_conversion = bad_conversion | (F.col(f"_r{i}").isNotNull() & F.col(f"_t{i}").isNull())
     reason = (
-        F.when(F.size(F.col("_f")) != expected, F.lit("field_count"))
+        F.when(F.col("_n") != expected, F.lit("field_count"))
         .when(bad_conversion, F.lit("conversion"))
         .when(too_long, F.lit("too_long"))
     )
-    with_reason = parts.withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
-    return with_reason.select(
-        "batch_id",
-        "source",
-        "line_no",
-        "line",
+    judged = typed.withColumn("reason", reason)
+    return judged.select(
+        *keys,
         "reason",
-        *[F.when(accepted, typed[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields_schema)],
+        *[F.col(f"_t{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(fields_schema)],
     )
 
 
