@@ -85,6 +85,8 @@ def write_version(df: DataFrame, wh: Warehouse, layer: str, table: str, token: s
 def point_table(spark: SparkSession, wh: Warehouse, layer: str, table: str, path: str) -> None:
     """Make the catalog table `layer.table` read the version at `path`."""
     name = wh.qualified(layer, table)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
