@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from strata.functions import amounts, dates
 from strata.operators.dedup import latest_per_key
 from strata.operators.ordering import ascending_nulls_first
-from strata.plans.silver import clean_customers, decoded_products
+from strata.plans.silver import CLEAN_CUSTOMERS_SQL, CLEAN_PRODUCTS_SQL, clean_customers, decoded_products
 from strata.settings import STANDARD_AS_OF, fresh_folder
-from strata.sources.extracts import bronze_from_extracts
+from strata.sources.extracts import BRONZE_SQL, bronze_from_extracts
 from strata.sources.schemas import BRONZE_DDL, column_names
 from strata.sources.storage import Warehouse, create_layers, replace_table, scan
 from strata.sources.tables import read_extract_lines, read_table
@@ -195,3 +195,54 @@ def append_sales_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(fresh_folder(spark, "sales-append"))
     append_sales_batches(spark, wh, read_extract_lines(spark, data_dir))
     return stored_extract_sales(spark, wh)
+
+
+# Reference SQL (DuckDB dialect): the merged results equal the clean rules
+# applied to the raw rows plus every accepted extract line.
+
+
+_ALL_CUSTOMER_ROWS = (
+    f"(SELECT {', '.join(CUSTOMER_COLUMNS)} FROM crm_cust_info UNION ALL "
+    f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM ({BRONZE_SQL['crm_cust_info']}) b)"
+)
+UPSERT_CUSTOMERS_FROM_EXTRACTS_SQL = (
+    "SELECT * EXCLUDE (dwh_create_date) FROM ("
+    + CLEAN_CUSTOMERS_SQL.replace("FROM crm_cust_info", f"FROM {_ALL_CUSTOMER_ROWS} all_rows")
+    + ") merged"
+)
+
+_ALL_PRODUCT_ROWS = (
+    f"(SELECT {', '.join(PRODUCT_COLUMNS)} FROM crm_prd_info UNION ALL "
+    f"SELECT {', '.join(PRODUCT_COLUMNS)} FROM ({BRONZE_SQL['crm_prd_info']}) b)"
+)
+MERGE_PRODUCT_VERSIONS_SQL = (
+    "SELECT * EXCLUDE (dwh_create_date) FROM ("
+    + CLEAN_PRODUCTS_SQL.replace("FROM crm_prd_info", f"FROM {_ALL_PRODUCT_ROWS} all_rows")
+    + ") merged"
+)
+
+
+def _sql_possible(c: str) -> str:
+    return (
+        f"NOT coalesce({c} > 0 AND length(CAST({c} AS VARCHAR)) = 8 "
+        f"AND try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') IS NULL, false)"
+    )
+
+
+def _sql_date(c: str) -> str:
+    return (
+        f"CASE WHEN {c} > 0 AND length(CAST({c} AS VARCHAR)) = 8 "
+        f"THEN CAST(strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END AS {c}"
+    )
+
+
+APPEND_SALES_FROM_EXTRACTS_SQL = f"""
+SELECT batch_id, line_no, sls_ord_num, sls_prd_key, sls_cust_id,
+       {_sql_date('sls_order_dt')}, {_sql_date('sls_ship_dt')}, {_sql_date('sls_due_dt')},
+       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
+            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
+       sls_quantity,
+       CASE WHEN sls_price IS NULL OR sls_price <= 0
+            THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price
+FROM ({BRONZE_SQL['crm_sales_details']}) accepted
+WHERE {_sql_possible('sls_order_dt')} AND {_sql_possible('sls_ship_dt')} AND {_sql_possible('sls_due_dt')}"""
