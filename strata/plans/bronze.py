@@ -8,6 +8,8 @@ step orders batches or sends a batch to one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from strata.sources.extracts import (
     bronze_from_extracts,
     file_verdicts,
     parse_file_lines,
+    read_extract_file_lines,
     rejected_lines,
 )
-from strata.sources.schemas import SOURCE_FILES
+from strata.sources.schemas import SOURCE_FILES, SourceFile
+from strata.sources.storage import TableLoadError, Warehouse, create_layers, replace_table
 from strata.sources.tables import read_extract_lines
 
 
@@ -126,3 +130,55 @@ SELECT batch_id, source,
          AS rows_loaded,
        CAST(CASE WHEN first_failed IS NULL OR ord <= first_failed THEN rejected END AS BIGINT) AS rows_rejected
 FROM marked"""
+
+
+# The raw-layer load from a folder of delivered CSV files.
+
+
+def read_source_file(spark: SparkSession, source_dir: str, source: SourceFile, batch_id: int = 0) -> DataFrame:
+    """Lines of one delivered CSV file of `source_dir`, shaped as extract lines."""
+    lines = read_extract_file_lines(spark, f"{source_dir.rstrip('/')}/{source.path}")
+    return lines.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(source.path).alias("source"),
+        "line_no",
+        "line",
+    )
+
+
+def load_source_folder(
+    spark: SparkSession, source_dir: str, wh: Warehouse, batch_id: int = 0, max_rejects: int = MAX_REJECTS
+) -> DataFrame:
+    """Refresh the six raw tables from the CSV files of one delivery folder, in load order.
+
+    Each file is parsed with a fixed schema; rejected lines go to the
+    quarantine table. A file with more than `max_rejects` rejects raises a
+    TableLoadError naming its table: that table keeps its previous rows and
+    the later files are not loaded. Returns the load report of the files
+    loaded so far (batch_id, source, status, rows_loaded, rows_rejected).
+    """
+    create_layers(spark, wh)
+    token = f"b{batch_id}-{uuid.uuid4().hex[:8]}"
+    report = []
+    for source in SOURCE_FILES:
+        parsed = parse_file_lines(read_source_file(spark, source_dir, source, batch_id), source).persist()
+        try:
+            counts = parsed.agg(
+                F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"), F.count("reason").alias("rejected")
+            ).first()
+            rejects = parsed.where(F.col("reason").isNotNull()).select("batch_id", "source", "line_no", "reason", "line")
+            rejects.write.mode("append").parquet(wh.table_dir("bronze", "extract_quarantine"))
+            if counts.rejected > max_rejects:
+                report.append((batch_id, source.path, "failed", 0, counts.rejected))
+                raise TableLoadError(
+                    wh.qualified("bronze", source.table), ValueError(f"{counts.rejected} rejected lines")
+                )
+            rows = parsed.where(F.col("reason").isNull()).select(*source.columns)
+            replace_table(rows, wh, "bronze", source.table, token)
+            report.append((batch_id, source.path, "loaded", counts.accepted, counts.rejected))
+        finally:
+            parsed.unpersist()
+    return spark.createDataFrame(report, LOAD_REPORT_DDL)
+
+
+LOAD_REPORT_DDL = "batch_id bigint, source string, status string, rows_loaded bigint, rows_rejected bigint"

@@ -20,7 +20,7 @@ row per file) joined back without forcing a broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.sources.schemas import BRONZE_DDL, SOURCE_FILES, SourceFile, schema
@@ -197,3 +197,28 @@ FILE_COUNTS_SQL = " UNION ALL ".join(
     f"FROM ({_sql_parsed(s)}) p GROUP BY ALL"
     for s in SOURCE_FILES
 )
+
+
+def read_extract_file_lines(spark, path: str) -> DataFrame:
+    """Text lines of delivered CSV files under `path` with exact 1-based line numbers.
+
+    Lines are read in parallel splits. Within a split, monotonically
+    increasing ids are consecutive in line order, so a line's number is the
+    count of lines in earlier splits of its file (a small per-split
+    aggregate) plus its position inside its split. Output: file, line_no, line.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(
+        F.sum("_n").over(Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    offsets = splits.select("file", "_block", "_first", before.alias("_before"))
+    return raw.join(offsets, ["file", "_block"]).select(
+        "file", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
+    )
