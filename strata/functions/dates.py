@@ -12,8 +12,20 @@ from strata.functions.text import _c
 
 def int_date_shape_ok(c: Column | str) -> Column:
     """True when the integer can spell a date: positive with exactly eight digits."""
-    v = _c(c)
-    return (v > 0) & (F.length(v.cast("string")) == 8)
+    return _c(c).between(10_000_000, 99_999_999)
+
+
+def _calendar_date(v: Column) -> Column:
+    """The date named by an eight-digit yyyyMMdd integer, NULL if it names none.
+
+    Built from integer parts with one validating constructor: no string
+    formatting or pattern parsing, and compact generated code.
+    """
+    y = F.call_function("div", v, F.lit(10000))
+    m = F.call_function("div", v, F.lit(100)) % 100
+    d = v % 100
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date")
 
 
 def parse_int_date(c: Column | str, on_invalid: str = "raise") -> Column:
@@ -23,24 +35,20 @@ def parse_int_date(c: Column | str, on_invalid: str = "raise") -> Column:
     that is no calendar date raises (the load fails) unless on_invalid is
     'null', which gives NULL instead.
     """
-    v = _c(c)
-    text = v.cast("string")
-    if on_invalid == "null":
-        parsed = F.try_to_date(text, "yyyyMMdd")
-    elif on_invalid == "raise":
-        parsed = F.coalesce(
-            F.try_to_date(text, "yyyyMMdd"),
-            F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), text)).cast("date"),
-        )
-    else:
+    if on_invalid not in ("raise", "null"):
         raise ValueError("on_invalid must be 'raise' or 'null'")
+    v = _c(c)
+    parsed = _calendar_date(v)
+    if on_invalid == "raise":
+        failure = F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), v.cast("string"))).cast("date")
+        parsed = F.coalesce(parsed, failure)
     return F.when(int_date_shape_ok(v), parsed)
 
 
 def impossible_int_date(c: Column | str) -> Column:
     """True for an 8-digit positive value that is no calendar date."""
     v = _c(c)
-    return F.coalesce(int_date_shape_ok(v) & F.try_to_date(v.cast("string"), "yyyyMMdd").isNull(), F.lit(False))
+    return F.coalesce(int_date_shape_ok(v) & _calendar_date(v).isNull(), F.lit(False))
 
 
 def null_future_date(c: Column | str, as_of: _dt.datetime) -> Column:
