@@ -1,15 +1,47 @@
 """Left lookups: attach columns of a second table by an equality of keys.
 
 Unmatched rows keep NULLs and repeated right-side keys repeat the left row;
-nothing is deduplicated. No broadcast is forced: the planner broadcasts a
-side whose measured size is under spark.sql.autoBroadcastJoinThreshold
-(statically from file sizes, or at run time under adaptive execution), and
-adaptive skew-join handling splits a hot left-side key.
+nothing is deduplicated. The right side is broadcast only after its size is
+measured (`broadcast_if_small`); beyond the threshold the join shuffles, and
+adaptive execution splits a hot left-side key across tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Exact payload size of `df`: string bytes plus fixed widths, from one aggregate.
+
+    Meant for a materialised (checkpointed or stored) table, where the scan
+    is cheap compared with the join it decides.
+    """
+    sizes = []
+    fixed = 0
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.sum(F.octet_length(F.col(field.name))), F.lit(0)))
+        else:
+            fixed += 8
+    row = df.agg(F.count(F.lit(1)).alias("rows"), *[s.alias(f"s{i}") for i, s in enumerate(sizes)]).first()
+    return int(row["rows"]) * (fixed + 16) + sum(int(row[f"s{i}"]) for i in range(len(sizes)))
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """`df` marked for broadcast when its measured size is within the limit.
+
+    The limit defaults to spark.sql.autoBroadcastJoinThreshold (no broadcast
+    when that is negative).
+    """
+    if limit_bytes is None:
+        conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        limit_bytes = int(conf.rstrip("b").rstrip("B")) if conf.rstrip("bB").lstrip("-").isdigit() else 10485760
+    if limit_bytes < 0:
+        return df
+    return F.broadcast(df) if measured_bytes(df) <= limit_bytes else df
 
 
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:

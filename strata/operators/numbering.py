@@ -5,8 +5,9 @@ A window `row_number()` with no partition sends every row to one task. Here:
 1. identical rows are collapsed with a count (map-side partial aggregation,
    so even a hot group of copies shuffles as one row per map task);
 2. the distinct rows are range-partitioned and sorted on the full order,
-   and frozen with a reliable checkpoint so partition boundaries cannot move
-   between the passes below, even if an executor is lost;
+   tagged with their partition number and frozen as Parquet in the shared
+   checkpoint folder, so the partition boundaries cannot move between the
+   passes below, even if an executor is lost;
 3. each row gets the number of rows before it inside its partition (a
    window per partition) and each partition the number of rows in all
    earlier partitions (a table with one row per partition, broadcast: its
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import ascending_nulls_first, complete_order
-from strata.settings import checkpoint_root
+from strata.operators.materialise import materialise
 
 _COPIES = "_copies"
 _PART = "_part"
@@ -40,14 +41,12 @@ def number_rows(df: DataFrame, order: Sequence[str], key_name: str, chunk: int =
     order, all ascending with NULL first; strings compare by code point.
     Identical rows are interchangeable, so ties among them are immaterial.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     columns = df.columns
     sort = ascending_nulls_first(complete_order(order, columns))
 
     distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
     ranged = distinct.orderBy(*sort).withColumn(_PART, F.spark_partition_id())
-    frozen = ranged.checkpoint(eager=True)
+    frozen = materialise(ranged, "numbering")
 
     rows_before = F.sum(_COPIES).over(
         Window.partitionBy(_PART).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,7 +1,7 @@
 """Running aggregates along a global order without a single-task window.
 
-Same scheme as `numbering`: range-partition on the order, freeze with a
-checkpoint, aggregate inside each partition with a per-partition window,
+Same scheme as `numbering`: range-partition on the order, freeze as Parquet
+in the shared checkpoint folder, aggregate inside each partition with a per-partition window,
 and combine with the aggregate of all earlier partitions from a table of
 one row per partition (broadcast, bounded by the partition count).
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import ascending_nulls_first
-from strata.settings import checkpoint_root
+from strata.operators.materialise import materialise
 
 
 def running_max_before(df: DataFrame, order: Sequence[str], value: str, out: str) -> DataFrame:
@@ -22,10 +22,8 @@ def running_max_before(df: DataFrame, order: Sequence[str], value: str, out: str
 
     `order` must be a total order on the rows (ties are broken arbitrarily).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     sort = ascending_nulls_first(order)
-    frozen = df.orderBy(*sort).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    frozen = materialise(df.orderBy(*sort).withColumn("_part", F.spark_partition_id()), "running-max")
     inside = F.max(value).over(Window.partitionBy("_part").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1))
     per_part = frozen.groupBy("_part").agg(F.max(value).alias("_part_max"))
     earlier = per_part.select(

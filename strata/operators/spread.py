@@ -1,0 +1,20 @@
+"""Spread a narrow input over all cores before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-repartition on all columns when `df` has fewer partitions than the session has cores.
+
+    A large Parquet row group is read by one task; the cleaning, joins and
+    writes after it would then run on one core. On a cluster, inputs have far
+    more splits than cores and this is a no-op, so it never adds a shuffle at
+    scale. Hashing whole rows is deterministic (a retried task gets the same
+    rows) and needs no sort, unlike a round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *df.columns)

@@ -1,8 +1,8 @@
 """The star schema (gold): customer and product dimensions around a sales fact.
 
 Dimensions are numbered with gap-free surrogate keys (see
-`strata.operators.numbering`) and frozen by a checkpoint, so the fact built
-in the same run sees exactly the keys the dimensions publish. Keys are
+`strata.operators.numbering`), whose numbering is deterministic, so the fact
+built in the same run sees exactly the keys the dimensions publish. Keys are
 positions in a total order, so they move when rows change: always rebuild
 the fact together with its dimensions.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import decode, text
-from strata.operators.lookup import left_lookup
+from strata.operators.lookup import broadcast_if_small, left_lookup
+from strata.operators.materialise import materialise
 from strata.operators.numbering import number_rows
 from strata.plans.silver import CLEAN_LAYER_CTES, read_clean_layer
 from strata.settings import STANDARD_AS_OF
@@ -79,7 +80,9 @@ def dim_products_from(products: DataFrame, categories: DataFrame) -> DataFrame:
     return number_rows(product_rows(products, categories), ["start_date", "product_number"], "product_key")
 
 
-def sales_lines(order_lines: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def sales_lines(
+    order_lines: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, measure: bool = False
+) -> DataFrame:
     """Every clean order line with its current product's and its customer's dimension columns.
 
     The product matches on product number (upper-cased, trailing spaces
@@ -87,6 +90,10 @@ def sales_lines(order_lines: DataFrame, dim_products: DataFrame, dim_customers:
     matches give NULL keys; several matches repeat the line. The fact is a
     projection of this; reports read the dimension columns from here instead
     of joining the fact back to the dimensions.
+
+    With measure (for materialised dimensions), each dimension projection
+    is broadcast only if its measured size is under the broadcast threshold;
+    otherwise the planner's own size checks decide.
     """
     products = dim_products.select(
         "product_key", "product_number", "product_name", "category", "subcategory", "cost", "product_line"
@@ -94,6 +101,8 @@ def sales_lines(order_lines: DataFrame, dim_products: DataFrame, dim_customers:
     customers = dim_customers.select(
         "customer_key", "customer_id", "country", "gender", "marital_status", "birth_date"
     )
+    if measure:
+        products, customers = broadcast_if_small(products), broadcast_if_small(customers)
     lines = order_lines.select(
         F.col("sls_ord_num").alias("order_number"),
         "sls_prd_key",
@@ -126,11 +135,23 @@ class Star:
         return fact_from(self.lines)
 
 
-def build_star(clean: dict[str, DataFrame]) -> Star:
-    """The star schema from the six clean tables of one run."""
+def build_star(clean: dict[str, DataFrame], write_once: bool = False) -> Star:
+    """The star schema from the six clean tables of one run.
+
+    With write_once, the numbered dimensions and the order lines are each
+    written once as Parquet under the session's spark.checkpoint.dir, as a
+    stored gold layer would be: reports then scan only the columns they need
+    instead of recomputing joins, and a lost executor costs a re-read, not a
+    rebuild.
+    """
     customers = dim_customers_from(clean["crm_cust_info"], clean["erp_loc_a101"], clean["erp_cust_az12"])
     products = dim_products_from(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
-    lines = sales_lines(clean["crm_sales_details"], products, customers)
+    if write_once:
+        customers = materialise(customers, "dim-customers")
+        products = materialise(products, "dim-products")
+    lines = sales_lines(clean["crm_sales_details"], products, customers, measure=write_once)
+    if write_once:
+        lines = materialise(lines, "sales-lines")
     return Star(customers=customers, products=products, lines=lines)
 
 
@@ -142,12 +163,12 @@ def star_for(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_
 
     With reuse, a star already built in this application for the same folder
     and as_of is returned, as a materialised gold layer would be; its
-    dimensions are checkpointed, so reuse costs no recomputation.
+    parts are written once, so reuse costs no recomputation.
     """
     token = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of)
     if reuse and token in _STARS:
         return _STARS[token]
-    star = build_star(read_clean_layer(spark, data_dir, as_of))
+    star = build_star(read_clean_layer(spark, data_dir, as_of), write_once=True)
     if reuse:
         _STARS[token] = star
     return star

@@ -169,6 +169,7 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str, as_of: _dt.dateti
 
 
 def read_clean_layer(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> dict[str, DataFrame]:
+    """The clean layer over the raw tables of `data_dir`."""
     return clean_layer(read_raw_tables(spark, data_dir), as_of)
 
 

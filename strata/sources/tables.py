@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.spread import spread
 from strata.sources.schemas import BRONZE_DDL, RAW_TABLES, schema
 
 EXTRACT_LINES_DDL = "batch_id bigint, received_at timestamp_ntz, source string, line_no int, line string"
 
+# Tables that grow with the business: their scans are spread over all cores
+# when a large row group would otherwise be read and processed by one task.
+LARGE_TABLES = ("crm_sales_details", "extract_lines")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table `name` under `data_dir`, read with its declared schema."""
     ddl = EXTRACT_LINES_DDL if name == "extract_lines" else BRONZE_DDL[name]
-    return spark.read.schema(schema(ddl)).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema(ddl)).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
