@@ -11,7 +11,8 @@ result never depends on the order or grouping in which batches arrive:
 - sales: repaired lines stored in one partition per batch.
 
 Applied batches are recorded (customers), carried on the rows (products) or
-present as partitions (sales), and skipped on the next run, so re-applying
+present as clean partitions (sales, written after their quarantine), and
+skipped on the next run, so re-applying
 a batch changes nothing. State tables are replaced through versioned
 storage (`strata.sources.storage`): a failed merge leaves the previous state.
 """
@@ -111,13 +112,17 @@ def current_product_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def split_extract_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows) of the accepted sales lines.
+    """(clean rows, quarantined rows) of the accepted sales lines."""
+    return split_accepted_sales(bronze_from_extracts(lines, "crm_sales_details"))
+
+
+def split_accepted_sales(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows) of accepted raw sales rows.
 
     A line holding an 8-digit date value that is no calendar date is
     quarantined; every other line is repaired by the clean order-line rules
     and keeps its batch_id and line_no.
     """
-    accepted = bronze_from_extracts(lines, "crm_sales_details")
     impossible = (
         dates.impossible_int_date("sls_order_dt")
         | dates.impossible_int_date("sls_ship_dt")
@@ -156,14 +161,20 @@ def append_sales_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -
     sales_path = wh.table_dir("silver", "extract_sales")
     quarantine_path = wh.table_dir("silver", "extract_sales_quarantine")
     new_lines = lines.join(_stored_batches(spark, sales_path), "batch_id", "left_anti")
-    clean, quarantined = split_extract_sales(new_lines)
-    for df, path in ((clean, sales_path), (quarantined, quarantine_path)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+    accepted = bronze_from_extracts(new_lines, "crm_sales_details").persist()
+    try:
+        clean, quarantined = split_accepted_sales(accepted)
+        # The quarantine goes first: the clean partitions mark a batch as
+        # applied, so they are written last, when everything else is in place.
+        for df, path in ((quarantined, quarantine_path), (clean, sales_path)):
+            (
+                df.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(path)
+            )
+    finally:
+        accepted.unpersist()
 
 
 def stored_extract_sales(spark: SparkSession, wh: Warehouse) -> DataFrame:

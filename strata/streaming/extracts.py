@@ -66,13 +66,21 @@ class ExtractIngest:
         return self.wh.table_dir("bronze", "extract_file_counts")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """Parse one micro-batch and write its rows, rejects and per-file counts."""
+        """Parse one micro-batch and write its rows, rejects and per-file counts.
+
+        Only the sources present in the micro-batch are parsed (their list is
+        at most six values). Every write replaces this epoch's partition, so a
+        replayed epoch leaves the same rows.
+        """
         batch.persist()
         cached = []
         try:
+            present = {r.source for r in batch.select("source").distinct().collect()}
             counts = None
             rejects = None
             for source in SOURCE_FILES:
+                if source.path not in present:
+                    continue
                 parsed = parse_file_lines(batch, source).persist()
                 cached.append(parsed)
                 accepted = parsed.where(F.col("reason").isNull()).select(
@@ -86,10 +94,13 @@ class ExtractIngest:
                     F.count("reason").alias("rejected"),
                 )
                 counts = c if counts is None else counts.unionByName(c)
-            write_epoch(rejects, self.quarantine, epoch_id)
+            if rejects is not None:
+                write_epoch(rejects, self.quarantine, epoch_id)
             files = batch.where(F.col("source").isin([s.path for s in SOURCE_FILES])).select(
                 "batch_id", "source"
             ).distinct()
+            if counts is None:
+                counts = files.select("batch_id", "source", F.lit(0).alias("accepted"), F.lit(0).alias("rejected"))
             per_file = files.join(counts, ["batch_id", "source"], "left").select(
                 "batch_id",
                 "source",
