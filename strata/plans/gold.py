@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import decode, text
+from strata.operators.columns import current_versions, project_rename
 from strata.operators.lookup import broadcast_if_small, left_lookup
 from strata.operators.materialise import materialise
 from strata.operators.numbering import number_rows
@@ -28,6 +29,32 @@ DIM_PRODUCTS_COLUMNS = column_names(GOLD_DDL["dim_products"])
 FACT_COLUMNS = column_names(GOLD_DDL["fact_sales"])
 
 
+# Business names of the dimension columns: {clean column: dimension column}.
+CUSTOMER_NAMES = {
+    "cst_id": "customer_id",
+    "cst_key": "customer_number",
+    "cst_firstname": "first_name",
+    "cst_lastname": "last_name",
+    "cntry": "country",
+    "cst_marital_status": "marital_status",
+    "_gender": "gender",
+    "bdate": "birth_date",
+    "cst_create_date": "create_date",
+}
+PRODUCT_NAMES = {
+    "prd_id": "product_id",
+    "prd_key": "product_number",
+    "prd_nm": "product_name",
+    "cat_id": "category_id",
+    "cat": "category",
+    "subcat": "subcategory",
+    "maintenance": "maintenance",
+    "prd_cost": "cost",
+    "prd_line": "product_line",
+    "prd_start_dt": "start_date",
+}
+
+
 def customer_rows(customers: DataFrame, locations: DataFrame, demographics: DataFrame) -> DataFrame:
     """Clean customers with ERP country, birth date and fallback gender (not yet numbered).
 
@@ -38,17 +65,8 @@ def customer_rows(customers: DataFrame, locations: DataFrame, demographics: Data
     demo = demographics.select(F.col("cid").alias("_demo_cid"), F.col("bdate"), F.col("gen"))
     joined = left_lookup(customers, loc, text.key("cst_key"), text.key("_loc_cid"))
     joined = left_lookup(joined, demo, text.key("cst_key"), text.key("_demo_cid"))
-    return joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
-        F.col("cst_marital_status").alias("marital_status"),
-        decode.prefer_source("cst_gndr", "gen").alias("gender"),
-        F.col("bdate").alias("birth_date"),
-        F.col("cst_create_date").alias("create_date"),
-    )
+    with_gender = joined.withColumn("_gender", decode.prefer_source("cst_gndr", "gen"))
+    return project_rename(with_gender, CUSTOMER_NAMES)
 
 
 def dim_customers_from(customers: DataFrame, locations: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -59,20 +77,8 @@ def dim_customers_from(customers: DataFrame, locations: DataFrame, demographics:
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Open product versions with category columns (not yet numbered)."""
     cat = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    current = products.where(F.col("prd_end_dt").isNull())
-    joined = left_lookup(current, cat, text.key("cat_id"), text.key("_cat_id"))
-    return joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
+    joined = left_lookup(current_versions(products, "prd_end_dt"), cat, text.key("cat_id"), text.key("_cat_id"))
+    return project_rename(joined, PRODUCT_NAMES)
 
 
 def dim_products_from(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def sales_lines(
         "product_key", "product_number", "product_name", "category", "subcategory", "cost", "product_line"
     )
     customers = dim_customers.select(
-        "customer_key", "customer_id", "country", "gender", "marital_status", "birth_date"
+        "customer_key", "customer_id", "country", "gender", "marital_status", "birth_date", "create_date"
     )
     if measure:
         products, customers = broadcast_if_small(products), broadcast_if_small(customers)
@@ -228,7 +234,7 @@ fact_sales AS (
   LEFT JOIN dim_customers dc ON dc.customer_id = sd.sls_cust_id),
 star AS (
   SELECT f.*, p.product_number, p.product_name, p.category, p.subcategory, p.cost, p.product_line,
-         c.customer_id, c.country, c.gender, c.marital_status, c.birth_date
+         c.customer_id, c.country, c.gender, c.marital_status, c.birth_date, c.create_date
   FROM fact_sales f
   LEFT JOIN dim_products p ON p.product_key = f.product_key
   LEFT JOIN dim_customers c ON c.customer_key = f.customer_key)

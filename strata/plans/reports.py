@@ -193,6 +193,38 @@ def heavy_customers(star: Star, k: int = 10) -> DataFrame:
     )
 
 
+def cohort_sales(star: Star) -> DataFrame:
+    """Sales per customer cohort (creation year) and order year."""
+    return star.lines.groupBy(
+        F.year("create_date").cast("int").alias("cohort_year"), F.year("order_date").cast("int").alias("order_year")
+    ).agg(_distinct("customer_key", "customers"), _lines(), _total("sales", "total_sales"))
+
+
+def repeat_purchases(star: Star) -> DataFrame:
+    """Per month of a customer's first dated order: customers, repeat customers and their share.
+
+    A repeat customer has dated orders in two or more calendar months. One
+    aggregate per customer (combined map-side, so a heavy account costs one
+    row per task), then one per first month.
+    """
+    per_customer = (
+        star.lines.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_key")
+        .agg(
+            F.min("order_date").alias("first_order"),
+            F.countDistinct(F.trunc("order_date", "month")).alias("months"),
+        )
+    )
+    return (
+        per_customer.groupBy(_month("first_order").alias("first_month"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("customers"),
+            F.count(F.when(F.col("months") >= 2, 1)).cast("bigint").alias("repeat_customers"),
+        )
+        .withColumn("repeat_rate", (F.col("repeat_customers") / F.col("customers")).cast("double"))
+    )
+
+
 # Queries over a data folder: build (or reuse) the star, then report.
 
 
@@ -262,6 +294,14 @@ def approx_top_customers(spark: SparkSession, data_dir: str, as_of: _dt.datetime
     return heavy_customers(star_for(spark, data_dir, as_of))
 
 
+def customer_cohort_sales(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    return cohort_sales(star_for(spark, data_dir, as_of))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    return repeat_purchases(star_for(spark, data_dir, as_of))
+
+
 # Reference SQL (DuckDB dialect) for the exact reports at the standard load time.
 
 SALES_BY_PRODUCT_LINE_SQL = f"""WITH {STAR_CTES}
@@ -351,3 +391,17 @@ SELECT category, count(*) AS lines, CAST(sum(sales) AS BIGINT) AS total_sales,
        CAST(sum(cost_of_sales) AS DECIMAL(38,2)) AS total_cost,
        CAST(CAST(sum(sales) AS DECIMAL(38,2)) - sum(cost_of_sales) AS DECIMAL(38,2)) AS margin
 FROM costed GROUP BY category"""
+
+CUSTOMER_COHORT_SALES_SQL = f"""WITH {STAR_CTES}
+SELECT CAST(year(create_date) AS INTEGER) AS cohort_year, CAST(year(order_date) AS INTEGER) AS order_year,
+       count(DISTINCT customer_key) AS customers, count(*) AS order_lines, CAST(sum(sales) AS BIGINT) AS total_sales
+FROM star GROUP BY 1, 2"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""WITH {STAR_CTES},
+per_customer AS (
+  SELECT customer_key, min(order_date) AS first_order, count(DISTINCT date_trunc('month', order_date)) AS months
+  FROM star WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_key)
+SELECT CAST(date_trunc('month', first_order) AS DATE) AS first_month, count(*) AS customers,
+       count(*) FILTER (WHERE months >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE months >= 2))::DOUBLE / count(*) AS repeat_rate
+FROM per_customer GROUP BY 1"""

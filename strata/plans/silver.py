@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import amounts, dates, decode, text
+from strata.operators.columns import drop_null_keys
 from strata.operators.dedup import latest_per_key
 from strata.operators.ordering import ascending_nulls_first
 from strata.operators.versions import derive_end
@@ -35,7 +36,7 @@ def clean_customers(raw: DataFrame, as_of: _dt.datetime = STANDARD_AS_OF) -> Dat
     order = [F.col("cst_create_date").desc_nulls_last()] + ascending_nulls_first(
         ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
     )
-    latest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), "cst_id", order)
+    latest = latest_per_key(drop_null_keys(raw, "cst_id"), "cst_id", order)
     return latest.select(
         "cst_id",
         "cst_key",

@@ -46,8 +46,14 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
 
-def create_layers(spark: SparkSession, wh: Warehouse) -> None:
-    """Create the three layer databases if absent (existing tables are kept)."""
+def create_layers(spark: SparkSession, wh: Warehouse, reset: bool = False) -> None:
+    """Create the three layer databases if absent (existing tables are kept).
+
+    With reset, the layers' catalog entries are dropped first; table files
+    stay where they are.
+    """
+    if reset:
+        drop_layers(spark, wh)
     for layer in LAYERS:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} LOCATION '{wh.root.rstrip('/')}/{layer}'"
@@ -110,6 +116,14 @@ def replace_table(
     return path
 
 
+def create_tables(spark: SparkSession, wh: Warehouse, layer: str, ddl: dict[str, str]) -> None:
+    """(Re)create every table of a layer, empty, with its declared schema."""
+    create_layers(spark, wh)
+    for table, columns in ddl.items():
+        empty = spark.createDataFrame([], columns)
+        point_table(spark, wh, layer, table, write_version(empty, wh, layer, table, "empty"))
+
+
 def scan(spark: SparkSession, wh: Warehouse, layer: str, table: str) -> DataFrame:
     """The current version of a stored table."""
     return spark.table(wh.qualified(layer, table))
