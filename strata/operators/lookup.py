@@ -47,3 +47,30 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFra
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """`left` LEFT JOIN `right` ON left_key = right_key (NULL keys never match)."""
     return left.join(right, left_key == right_key, "left")
+
+
+def split_hot_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    hot_keys: DataFrame,
+) -> DataFrame:
+    """`left` LEFT JOIN `right` on left_key = right_key, with hot keys joined apart.
+
+    `hot_keys` (one column `key`, a few values known to hold a large share of
+    `left`) is broadcast. Left rows with a hot key meet only the right rows of
+    those keys, broadcast as well (their size is measured first); all other
+    rows take an ordinary shuffled join whose partitions are no longer
+    dominated by the hot keys. The split is deterministic, so retried tasks
+    see the same rows, and nothing is dropped: rows with NULL keys go to the
+    ordinary join and find no match.
+    """
+    hot = F.broadcast(hot_keys.select(F.col("key").alias("_hot")).distinct())
+    left_hot = left.join(hot, F.col(left_key) == F.col("_hot"), "left_semi")
+    left_cold = left.join(hot, F.col(left_key) == F.col("_hot"), "left_anti")
+    right_hot = right.join(hot, F.col(right_key) == F.col("_hot"), "left_semi")
+    right_cold = right.join(hot, F.col(right_key) == F.col("_hot"), "left_anti")
+    joined_hot = left_lookup(left_hot, broadcast_if_small(right_hot), F.col(left_key), F.col(right_key))
+    joined_cold = left_lookup(left_cold, right_cold, F.col(left_key), F.col(right_key))
+    return joined_hot.unionByName(joined_cold)

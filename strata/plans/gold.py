@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import decode, text
 from strata.operators.columns import current_versions, project_rename
-from strata.operators.lookup import broadcast_if_small, left_lookup
+from strata.operators.lookup import broadcast_if_small, left_lookup, split_hot_lookup
+from strata.operators.sketches import heavy_hitters
 from strata.operators.materialise import materialise
 from strata.operators.numbering import number_rows
 from strata.plans.silver import CLEAN_LAYER_CTES, read_clean_layer
@@ -87,7 +88,11 @@ def dim_products_from(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def sales_lines(
-    order_lines: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, measure: bool = False
+    order_lines: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    measure: bool = False,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Every clean order line with its current product's and its customer's dimension columns.
 
@@ -97,9 +102,12 @@ def sales_lines(
     projection of this; reports read the dimension columns from here instead
     of joining the fact back to the dimensions.
 
-    With measure (for materialised dimensions), each dimension projection
-    is broadcast only if its measured size is under the broadcast threshold;
-    otherwise the planner's own size checks decide.
+    With measure (for materialised dimensions), a dimension projection is
+    broadcast only when its measured size is under the broadcast limit
+    (default spark.sql.autoBroadcastJoinThreshold). A customer dimension too
+    large to broadcast is joined with its heavy accounts split off
+    (`split_hot_lookup`), since one account may hold a large share of all
+    lines.
     """
     products = dim_products.select(
         "product_key", "product_number", "product_name", "category", "subcategory", "cost", "product_line"
@@ -107,8 +115,6 @@ def sales_lines(
     customers = dim_customers.select(
         "customer_key", "customer_id", "country", "gender", "marital_status", "birth_date", "create_date"
     )
-    if measure:
-        products, customers = broadcast_if_small(products), broadcast_if_small(customers)
     lines = order_lines.select(
         F.col("sls_ord_num").alias("order_number"),
         "sls_prd_key",
@@ -120,8 +126,31 @@ def sales_lines(
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    with_product = left_lookup(lines, products, text.key("sls_prd_key"), text.key("product_number"))
-    return left_lookup(with_product, customers, F.col("sls_cust_id"), F.col("customer_id"))
+    if not measure:
+        with_product = left_lookup(lines, products, text.key("sls_prd_key"), text.key("product_number"))
+        return left_lookup(with_product, customers, F.col("sls_cust_id"), F.col("customer_id"))
+    with_product = left_lookup(
+        lines, broadcast_if_small(products, broadcast_limit), text.key("sls_prd_key"), text.key("product_number")
+    )
+    small = broadcast_if_small(customers, broadcast_limit)
+    if small is not customers:
+        return left_lookup(with_product, small, F.col("sls_cust_id"), F.col("customer_id"))
+    return split_hot_lookup(with_product, customers, "sls_cust_id", "customer_id", heavy_customer_ids(order_lines))
+
+
+def heavy_customer_ids(order_lines: DataFrame, top: int = 64, share_of_partition: float = 2.0) -> DataFrame:
+    """Customer ids whose lines would overfill a shuffle partition (column `key`).
+
+    A one-pass heavy-hitter sketch proposes the `top` busiest ids; an id is
+    hot when its (lower-bound) count exceeds `share_of_partition` times the
+    average rows per shuffle partition.
+    """
+    spark = order_lines.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    total = order_lines.count()
+    threshold = share_of_partition * total / max(partitions, 1)
+    candidates = heavy_hitters(order_lines.where(F.col("sls_cust_id").isNotNull()), "sls_cust_id", top)
+    return candidates.where(F.col("estimate") > threshold).select(F.col("sls_cust_id").cast("int").alias("key"))
 
 
 def fact_from(lines: DataFrame) -> DataFrame:

@@ -139,3 +139,23 @@ def test_source_folder_load_and_failed_refresh(spark, tmp_path):
     assert scan(spark, wh, "bronze", "crm_sales_details").count() == 1
     quarantine = spark.read.parquet(wh.table_dir("bronze", "extract_quarantine"))
     assert quarantine.where("batch_id = 2").count() == 11
+
+
+def test_fact_with_hot_accounts_split_equals_plain_join(spark, data_root):
+    from strata.plans import gold, silver
+    from strata.operators.materialise import materialise
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        clean = silver.read_clean_layer(spark, data_dir)
+        star = gold.build_star(clean, write_once=True)
+        hot = gold.heavy_customer_ids(clean["crm_sales_details"]).collect()
+        assert 11000 in {r.key for r in hot}  # the wholesale account
+        split = gold.sales_lines(clean["crm_sales_details"], star.products, star.customers, measure=True,
+                                 broadcast_limit=0)
+        plain = gold.sales_lines(clean["crm_sales_details"], star.products, star.customers)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+        assert split.count() == materialise(star.lines, "t").count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
