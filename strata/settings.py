@@ -46,3 +46,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(largest_input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of `largest_input_bytes` (compressed Parquet).
+
+    Shuffle partitions are sized so that the largest shuffle (the order lines,
+    about three times their compressed size once decoded) lands near
+    `partition_bytes` per task; adaptive execution then coalesces small
+    partitions and splits skewed ones. Scan splits use the same size.
+    """
+    decoded = largest_input_bytes * 3
+    partitions = min(max(decoded // partition_bytes, 200), 200_000)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+    }
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
+    for k, v in conf.items():
+        spark.conf.set(k, v)
