@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.gold import dim_customers_from, dim_products_from, fact_from, sales_lines
+from strata.plans.gold import STAR_CTES, dim_customers_from, dim_products_from, fact_from, sales_lines
 from strata.plans.silver import CLEANERS
 from strata.settings import STANDARD_AS_OF, fresh_folder, resolve_as_of
 from strata.sources.schemas import GOLD_DDL, RAW_TABLES, SILVER_DDL, column_names
@@ -197,3 +197,29 @@ def publish_gold_views(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
     wh = _fresh_warehouse(spark, "gold-views")
     load_silver_layer(spark, read_raw_tables(spark, data_dir), wh, as_of)
     return publish_gold(spark, wh)
+
+
+# Reference SQL (DuckDB dialect) for the row counts the jobs report.
+
+_CLEAN_CTE_BY_TABLE = {
+    "crm_cust_info": "clean_customers",
+    "crm_prd_info": "clean_products",
+    "crm_sales_details": "clean_order_lines",
+    "erp_cust_az12": "clean_demographics",
+    "erp_loc_a101": "clean_locations",
+    "erp_px_cat_g1v2": "clean_categories",
+}
+
+LOAD_SILVER_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {cte}" for t, cte in _CLEAN_CTE_BY_TABLE.items()
+)
+
+REFRESH_WAREHOUSE_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(
+    [f"SELECT 'silver' AS layer, '{t}' AS table_name, count(*) AS rows FROM {cte}"
+     for t, cte in _CLEAN_CTE_BY_TABLE.items()]
+    + [f"SELECT 'gold', '{t}', count(*) FROM {t}" for t in GOLD_TABLES]
+)
+
+PUBLISH_GOLD_VIEWS_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(
+    f"SELECT 'gold.{t}' AS view_name, count(*) AS rows FROM {t}" for t in GOLD_TABLES
+)

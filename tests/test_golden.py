@@ -108,3 +108,13 @@ def test_overflow_raises(spark):
     bad = _df(spark, [["SOX", "R100", "1", None, None, None, None, "2", "2147483647"]], BRONZE_DDL["crm_sales_details"])
     with pytest.raises(Exception):
         silver.clean_order_lines(bad, fx.AS_OF).collect()
+
+
+def test_overflow_raises_without_ansi(spark):
+    bad = _df(spark, [["SOX", "R100", "1", None, None, None, None, "2", "2147483647"]], BRONZE_DDL["crm_sales_details"])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="overflow"):
+            silver.clean_order_lines(bad, fx.AS_OF).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

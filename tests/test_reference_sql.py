@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import audits, bronze, gold, reports, silver
+from strata.plans import audits, bronze, gold, reports, silver, warehouse
 from strata.sources import extracts
 from tests.compare import assert_same_rows
 
@@ -20,6 +20,9 @@ CASES = [
     (gold.fact_sales, gold.FACT_SALES_SQL),
     (bronze.extract_rejects, extracts.EXTRACT_REJECTS_SQL),
     (bronze.load_bronze, bronze.LOAD_BRONZE_SQL),
+    (warehouse.load_silver, warehouse.LOAD_SILVER_SQL),
+    (warehouse.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
+    (warehouse.publish_gold_views, warehouse.PUBLISH_GOLD_VIEWS_SQL),
 ]
 CASES += [(getattr(bronze, f"bronze_{t}"), sql) for t, sql in extracts.BRONZE_SQL.items()]
 for name in [
