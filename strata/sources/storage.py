@@ -49,21 +49,27 @@ class Warehouse:
 def create_layers(spark: SparkSession, wh: Warehouse, reset: bool = False) -> None:
     """Create the three layer databases if absent (existing tables are kept).
 
-    With reset, the layers' catalog entries are dropped first; table files
-    stay where they are.
+    Databases are placed in a catalog folder that holds no table data; every
+    table is external and points at its own version folder. With reset, the
+    layers' tables and views are unregistered first; no file is removed.
     """
     if reset:
-        drop_layers(spark, wh)
+        unregister_layers(spark, wh)
     for layer in LAYERS:
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} LOCATION '{wh.root.rstrip('/')}/{layer}'"
+            f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} LOCATION '{wh.root.rstrip('/')}/_catalog/{layer}'"
         )
 
 
-def drop_layers(spark: SparkSession, wh: Warehouse) -> None:
-    """Drop the layer databases and their catalog entries (table files are left in place)."""
+def unregister_layers(spark: SparkSession, wh: Warehouse) -> None:
+    """Remove every table and view of the layers from the catalog; their files stay in place."""
     for layer in LAYERS:
-        spark.sql(f"DROP DATABASE IF EXISTS {wh.database(layer)} CASCADE")
+        db = wh.database(layer)
+        if not spark.catalog.databaseExists(db):
+            continue
+        for t in spark.catalog.listTables(db):
+            kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS {db}.{t.name}")
 
 
 def completed_version(spark: SparkSession, wh: Warehouse, layer: str, table: str, token: str) -> str | None:

@@ -159,3 +159,18 @@ def test_fact_with_hot_accounts_split_equals_plain_join(spark, data_root):
         assert split.count() == materialise(star.lines, "t").count()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_layers_reset_keeps_files_and_tables_start_empty(spark):
+    from strata.sources.schemas import SILVER_DDL
+    from strata.sources.storage import create_layers, create_tables
+
+    wh = Warehouse(fresh_folder(spark, "test-layers"), prefix="t_layers_")
+    create_tables(spark, wh, "silver", SILVER_DDL)
+    assert scan(spark, wh, "silver", "crm_sales_details").count() == 0
+    assert scan(spark, wh, "silver", "crm_prd_info").columns[1] == "cat_id"
+    location = spark.sql("DESCRIBE TABLE EXTENDED t_layers_silver.crm_cust_info").where("col_name = 'Location'")
+    path = location.first().data_type
+    create_layers(spark, wh, reset=True)
+    assert not spark.catalog.tableExists("t_layers_silver.crm_cust_info")
+    assert spark.read.parquet(path).count() == 0  # the files are still there
