@@ -333,7 +333,7 @@ def late_extract_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_batches(read_extract_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the audits at the standard load time.
+# Specification SQL (DuckDB dialect) for the audits at the standard load time.
 
 
 RAW_NULL_PROFILE_SQL = " UNION ALL ".join(

@@ -2,7 +2,7 @@
 
 A delivery batch holds six files, loaded in a fixed order; a file with more
 than ten rejected lines fails and the rest of its batch is skipped. Batches
-are independent, so every verdict is a per-file aggregate joined back: no
+are independent, so every outcome is a per-file aggregate joined back: no
 step orders batches or sends a batch to one task.
 """
 
@@ -17,7 +17,7 @@ from strata.sources.extracts import (
     FILE_COUNTS_SQL,
     MAX_REJECTS,
     bronze_from_extracts,
-    file_verdicts,
+    file_outcomes,
     parse_file_lines,
     read_extract_file_lines,
     rejected_lines,
@@ -41,16 +41,16 @@ def batch_load_report(lines: DataFrame, max_rejects: int = MAX_REJECTS) -> DataF
     status is 'loaded' or 'failed' by the file's own rejects, and 'skipped'
     for files after the first failed file of the batch.
     """
-    verdicts = None
+    outcomes = None
     for source in SOURCE_FILES:
-        v = file_verdicts(parse_file_lines(lines, source), max_rejects)
-        verdicts = v if verdicts is None else verdicts.unionByName(v)
+        v = file_outcomes(parse_file_lines(lines, source), max_rejects)
+        outcomes = v if outcomes is None else outcomes.unionByName(v)
     files = (
         lines.where(load_order(F.col("source")).isNotNull())
         .groupBy("batch_id", "source")
         .agg(F.count(F.lit(1)).alias("_lines"))
     )
-    per_file = files.join(verdicts, ["batch_id", "source"], "left").select(
+    per_file = files.join(outcomes, ["batch_id", "source"], "left").select(
         "batch_id",
         "source",
         load_order(F.col("source")).alias("_order"),
@@ -110,7 +110,7 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_load_report(read_extract_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the load report.
+# Specification SQL (DuckDB dialect) for the load report.
 
 _ORDER_SQL = "CASE source " + " ".join(f"WHEN '{s.path}' THEN {i}" for i, s in enumerate(SOURCE_FILES)) + " END"
 

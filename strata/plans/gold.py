@@ -159,7 +159,7 @@ def fact_from(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """Dimensions (numbered and frozen) and the order lines that reference them."""
+    """Dimensions (numbered and frozen) and the order lines that point to them."""
 
     customers: DataFrame
     products: DataFrame
@@ -221,7 +221,7 @@ def fact_sales(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDAR
     return star_for(spark, data_dir, as_of).fact
 
 
-# Reference SQL (DuckDB dialect) for the star at the standard load time. A
+# Specification SQL (DuckDB dialect) for the star at the standard load time. A
 # plain global row_number() is the specification the distributed numbering
 # must reproduce.
 

@@ -208,7 +208,7 @@ def append_sales_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_extract_sales(spark, wh)
 
 
-# Reference SQL (DuckDB dialect): the merged results equal the clean rules
+# Specification SQL (DuckDB dialect): the merged results equal the clean rules
 # applied to the raw rows plus every accepted extract line.
 
 

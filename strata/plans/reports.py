@@ -302,7 +302,7 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str, as_of: _dt.datetime
     return repeat_purchases(star_for(spark, data_dir, as_of))
 
 
-# Reference SQL (DuckDB dialect) for the exact reports at the standard load time.
+# Specification SQL (DuckDB dialect) for the exact reports at the standard load time.
 
 SALES_BY_PRODUCT_LINE_SQL = f"""WITH {STAR_CTES}
 SELECT product_line, count(*) AS order_lines, CAST(sum(sales) AS BIGINT) AS total_sales,

@@ -174,7 +174,7 @@ def read_clean_layer(spark: SparkSession, data_dir: str, as_of: _dt.datetime = S
     return clean_layer(read_raw_tables(spark, data_dir), as_of)
 
 
-# Reference SQL (DuckDB dialect) for the clean tables at the standard load
+# Specification SQL (DuckDB dialect) for the clean tables at the standard load
 # time, over the raw tables registered under their own names. Tests compare
 # the DataFrame jobs with these.
 

@@ -199,7 +199,7 @@ def publish_gold_views(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
     return publish_gold(spark, wh)
 
 
-# Reference SQL (DuckDB dialect) for the row counts the jobs report.
+# Specification SQL (DuckDB dialect) for the row counts the jobs report.
 
 _CLEAN_CTE_BY_TABLE = {
     "crm_cust_info": "clean_customers",

@@ -14,7 +14,7 @@ keep their spaces. A line is rejected, with the first failing reason, for:
 
 A file with more than `max_rejects` (10) rejected lines contributes no rows.
 All of it is expressed with built-in column functions, so parsing runs in
-whole-stage generated code; file verdicts come from a small aggregate (one
+whole-stage generated code; file outcomes come from a small aggregate (one
 row per file) joined back without forcing a broadcast.
 """
 
@@ -53,8 +53,8 @@ def parse_file_lines(lines: DataFrame, source: SourceFile) -> DataFrame:
 
     Output: batch_id, source, line_no, line, reason (NULL when accepted) and
     the raw table's columns, meaningful only where reason is NULL. Raw
-    fields, typed fields and the verdict are separate projections, and the
-    typed columns do not depend on the verdict, so a later filter on a typed
+    fields, typed fields and the outcome are separate projections, and the
+    typed columns do not depend on the outcome, so a later filter on a typed
     column is pushed down without dragging every conversion along.
     """
     fields_schema = schema(BRONZE_DDL[source.table]).fields
@@ -88,15 +88,15 @@ def parse_file_lines(lines: DataFrame, source: SourceFile) -> DataFrame:
         .when(bad_conversion, F.lit("conversion"))
         .when(too_long, F.lit("too_long"))
     )
-    judged = typed.withColumn("reason", reason)
-    return judged.select(
+    checked = typed.withColumn("reason", reason)
+    return checked.select(
         *keys,
         "reason",
         *[F.col(f"_t{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(fields_schema)],
     )
 
 
-def file_verdicts(parsed: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
+def file_outcomes(parsed: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
     """One row per parsed file: batch_id, source, accepted, rejected, loaded (rejected <= max)."""
     return (
         parsed.groupBy("batch_id", "source")
@@ -114,7 +114,7 @@ def accepted_rows(lines: DataFrame, source: SourceFile, max_rejects: int = MAX_R
     Output: batch_id, line_no and the raw table's columns.
     """
     parsed = parse_file_lines(lines, source)
-    failed = file_verdicts(parsed, max_rejects).where(~F.col("loaded")).select("batch_id", "source")
+    failed = file_outcomes(parsed, max_rejects).where(~F.col("loaded")).select("batch_id", "source")
     columns = source.columns
     return (
         parsed.where(F.col("reason").isNull())
@@ -140,7 +140,7 @@ def bronze_from_extracts(lines: DataFrame, table: str, max_rejects: int = MAX_RE
     return accepted_rows(lines, source, max_rejects)
 
 
-# Reference SQL (DuckDB dialect) for parsing, over a view `extract_lines`.
+# Specification SQL (DuckDB dialect) for parsing, over a view `extract_lines`.
 
 
 def _sql_field_checks(source: SourceFile) -> tuple[str, str, list[str]]:

@@ -3,9 +3,9 @@
 Landed files are read with the file source (a Parquet folder of extract
 lines). Every micro-batch is parsed with the same rules as the batch loads;
 the results go to idempotent per-epoch sinks. A file may arrive split over
-several micro-batches, so its verdict (more than ten rejects fails it) is
+several micro-batches, so its outcome (more than ten rejects fails it) is
 taken over the sum of its per-epoch counts, and loaded raw rows are the
-accepted rows of files whose verdict is 'loaded'.
+accepted rows of files whose outcome is 'loaded'.
 
 Running totals and latest records use Structured Streaming aggregations in
 update mode: the state store keeps one row per (batch, order date) or per

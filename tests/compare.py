@@ -1,4 +1,4 @@
-"""Compare a DataFrame with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a DataFrame with specification SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every exact query against its reference SQL, run by DuckDB over the same tables."""
+"""Every exact query against its specification SQL, run by DuckDB over the same tables."""
 
 import os
 
@@ -42,6 +42,6 @@ for name in [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_specification_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(query(spark, data_dir), data_dir, sql)
