@@ -17,7 +17,7 @@ from strata.sources.extracts import (
     FILE_COUNTS_SQL,
     MAX_REJECTS,
     bronze_from_extracts,
-    file_outcomes,
+    file_counts,
     parse_file_lines,
     read_extract_file_lines,
     rejected_lines,
@@ -39,24 +39,17 @@ def batch_load_report(lines: DataFrame, max_rejects: int = MAX_REJECTS) -> DataF
     """One row per delivered (batch_id, source): status, rows_loaded, rows_rejected.
 
     status is 'loaded' or 'failed' by the file's own rejects, and 'skipped'
-    for files after the first failed file of the batch.
+    for files after the first failed file of the batch. All files are parsed
+    and counted in one pass over the lines; the batch rule is a window over
+    the per-file counts (six rows per batch).
     """
-    outcomes = None
-    for source in SOURCE_FILES:
-        v = file_outcomes(parse_file_lines(lines, source), max_rejects)
-        outcomes = v if outcomes is None else outcomes.unionByName(v)
-    files = (
-        lines.where(load_order(F.col("source")).isNotNull())
-        .groupBy("batch_id", "source")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-    )
-    per_file = files.join(outcomes, ["batch_id", "source"], "left").select(
+    per_file = file_counts(lines).select(
         "batch_id",
         "source",
         load_order(F.col("source")).alias("_order"),
-        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-        F.coalesce("loaded", F.lit(True)).alias("loaded"),
+        "accepted",
+        "rejected",
+        (F.col("rejected") <= max_rejects).alias("loaded"),
     )
     first_failed = F.min(F.when(~F.col("loaded"), F.col("_order"))).over(Window.partitionBy("batch_id"))
     with_first = per_file.withColumn("_first_failed", first_failed)

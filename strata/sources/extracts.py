@@ -14,7 +14,8 @@ keep their spaces. A line is rejected, with the first failing reason, for:
 
 A file with more than `max_rejects` (10) rejected lines contributes no rows.
 All of it is expressed with built-in column functions, so parsing runs in
-whole-stage generated code; file outcomes come from a small aggregate (one
+whole-stage generated code. Jobs over several file types parse all of them
+in one pass (`parse_lines`); file outcomes come from a small aggregate (one
 row per file) joined back without forcing a broadcast.
 """
 
@@ -48,52 +49,87 @@ def _typed(raw: Column, kind: str, data_type) -> Column:
     raise ValueError(f"unknown field kind {kind}")
 
 
-def parse_file_lines(lines: DataFrame, source: SourceFile) -> DataFrame:
-    """Every data line of `source` files with its typed fields and reject reason.
+def parse_lines(lines: DataFrame, sources=SOURCE_FILES, keep_headers: bool = False) -> DataFrame:
+    """Every line of the given file types, parsed in one pass over `lines`.
 
-    Output: batch_id, source, line_no, line, reason (NULL when accepted) and
-    the raw table's columns, meaningful only where reason is NULL. Raw
-    fields, typed fields and the outcome are separate projections, and the
-    typed columns do not depend on the outcome, so a later filter on a typed
-    column is pushed down without dragging every conversion along.
+    Output: batch_id, source, line_no, line, `_layout` (position of the file
+    type in `sources`), `_header` (line 1), reason (NULL when accepted or for
+    a header) and, per field position and kind, the converted candidate
+    `_<kind><i>` (`_text<i>` for raw text). Headers are dropped unless
+    keep_headers. Raw fields, conversions and the outcome are separate
+    projections, so each conversion is generated once, is attempted only for
+    the layouts that have that kind at that position, and a later filter on a
+    converted column does not drag every other conversion along.
     """
-    fields_schema = schema(BRONZE_DDL[source.table]).fields
-    expected = len(source.kinds)
+    sources = list(sources)
     keys = ["batch_id", "source", "line_no", "line"]
-    data = lines.where((F.col("source") == source.path) & (F.col("line_no") > 1))
-    parts = data.select(*keys, F.split(F.col("line"), ",", -1).alias("_f"))
+    width = max(len(s.kinds) for s in sources)
+    layout = None
+    for k, s in enumerate(sources):
+        cond = F.col("source") == s.path
+        layout = F.when(cond, F.lit(k)) if layout is None else layout.when(cond, F.lit(k))
+    tagged = lines.select(*keys, layout.alias("_layout")).where(F.col("_layout").isNotNull())
+    if not keep_headers:
+        tagged = tagged.where(F.col("line_no") > 1)
+    parts = tagged.select(
+        *keys, "_layout", (F.col("line_no") == 1).alias("_header"), F.split(F.col("line"), ",", -1).alias("_f")
+    )
     raw = parts.select(
-        *keys,
-        F.size("_f").alias("_n"),
-        *[F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(f"_r{i}") for i in range(expected)],
+        *keys, "_layout", "_header", F.size("_f").alias("_n"),
+        *[F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(f"_text{i}") for i in range(width)],
     )
-    typed = raw.select(
-        *keys,
-        "_n",
-        *[F.col(f"_r{i}") for i in range(expected)],
+    # Which layouts have which kind at each position.
+    kinds: dict[tuple[str, int], list[int]] = {}
+    decimal_types = {}
+    for k, s in enumerate(sources):
+        fields = schema(BRONZE_DDL[s.table]).fields
+        for i, kind in enumerate(s.kinds):
+            if kind != "text":
+                kinds.setdefault((kind, i), []).append(k)
+                decimal_types[(kind, i)] = fields[i].dataType
+    converted = raw.select(
+        "*",
         *[
-            _typed(F.col(f"_r{i}"), kind, fields_schema[i].dataType).alias(f"_t{i}")
-            for i, kind in enumerate(source.kinds)
+            F.when(F.col("_layout").isin(ks), _typed(F.col(f"_text{i}"), kind, decimal_types[(kind, i)])).alias(
+                f"_{kind}{i}"
+            )
+            for (kind, i), ks in sorted(kinds.items(), key=lambda x: (x[0][1], x[0][0]))
         ],
     )
-    bad_conversion = F.lit(False)
-    too_long = F.lit(False)
-    for i, kind in enumerate(source.kinds):
-        if kind == "text":
-            too_long = too_long | F.coalesce(F.length(F.col(f"_r{i}")) > source.text_limits[i], F.lit(False))
-        else:
-            bad_conversion = bad_conversion | (F.col(f"_r{i}").isNotNull() & F.col(f"_t{i}").isNull())
-    reason = (
-        F.when(F.col("_n") != expected, F.lit("field_count"))
-        .when(bad_conversion, F.lit("conversion"))
-        .when(too_long, F.lit("too_long"))
-    )
-    checked = typed.withColumn("reason", reason)
-    return checked.select(
-        *keys,
-        "reason",
-        *[F.col(f"_t{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(fields_schema)],
-    )
+    reason = None
+    for k, s in enumerate(sources):
+        bad, long = F.lit(False), F.lit(False)
+        for i, kind in enumerate(s.kinds):
+            if kind == "text":
+                long = long | F.coalesce(F.length(F.col(f"_text{i}")) > s.text_limits[i], F.lit(False))
+            else:
+                bad = bad | (F.col(f"_text{i}").isNotNull() & F.col(f"_{kind}{i}").isNull())
+        outcome_k = (
+            F.when(F.col("_n") != len(s.kinds), F.lit("field_count"))
+            .when(bad, F.lit("conversion"))
+            .when(long, F.lit("too_long"))
+        )
+        cond = F.col("_layout") == k
+        reason = F.when(cond, outcome_k) if reason is None else reason.when(cond, outcome_k)
+    return converted.withColumn("reason", F.when(~F.col("_header"), reason))
+
+
+def typed_columns(source: SourceFile) -> list[Column]:
+    """The raw table's columns of `source`, taken from the parsed candidates."""
+    fields = schema(BRONZE_DDL[source.table]).fields
+    return [
+        F.col(f"_{kind}{i}").cast(fields[i].dataType).alias(fields[i].name) for i, kind in enumerate(source.kinds)
+    ]
+
+
+def parse_file_lines(lines: DataFrame, source: SourceFile) -> DataFrame:
+    """Every data line of `source` files with its typed fields and reject reason.
+
+    Output: batch_id, source, line_no, line, reason (NULL when accepted) and
+    the raw table's columns, meaningful only where reason is NULL.
+    """
+    parsed = parse_lines(lines, [source])
+    return parsed.select("batch_id", "source", "line_no", "line", "reason", *typed_columns(source))
 
 
 def file_outcomes(parsed: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
@@ -124,14 +160,22 @@ def accepted_rows(lines: DataFrame, source: SourceFile, max_rejects: int = MAX_R
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Quarantine: every rejected data line of all six files with its reason."""
-    out = None
-    for source in SOURCE_FILES:
-        part = parse_file_lines(lines, source).where(F.col("reason").isNotNull()).select(
-            "batch_id", "source", "line_no", "reason", "line"
+    """Quarantine: every rejected data line of all six file types, with its reason (one pass)."""
+    return parse_lines(lines).where(F.col("reason").isNotNull()).select(
+        "batch_id", "source", "line_no", "reason", "line"
+    )
+
+
+def file_counts(lines: DataFrame) -> DataFrame:
+    """Accepted and rejected data lines of every delivered file, in one pass (header-only files too)."""
+    return (
+        parse_lines(lines, keep_headers=True)
+        .groupBy("batch_id", "source")
+        .agg(
+            F.count(F.when(~F.col("_header") & F.col("reason").isNull(), 1)).cast("bigint").alias("accepted"),
+            F.count("reason").cast("bigint").alias("rejected"),
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+    )
 
 
 def bronze_from_extracts(lines: DataFrame, table: str, max_rejects: int = MAX_REJECTS) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import amounts, dates
 from strata.plans.silver import clean_customers
-from strata.sources.extracts import MAX_REJECTS, parse_file_lines
+from strata.sources.extracts import MAX_REJECTS, parse_file_lines, parse_lines, typed_columns
 from strata.sources.schemas import BRONZE_DDL, SOURCE_BY_TABLE, SOURCE_FILES, schema
 from strata.sources.storage import Warehouse, create_layers, replace_table
 from strata.sources.tables import EXTRACT_LINES_DDL
@@ -66,52 +66,34 @@ class ExtractIngest:
         return self.wh.table_dir("bronze", "extract_file_counts")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """Parse one micro-batch and write its rows, rejects and per-file counts.
+        """Parse one micro-batch once and write its rows, rejects and per-file counts.
 
-        Only the sources present in the micro-batch are parsed (their list is
-        at most six values). Every write replaces this epoch's partition, so a
-        replayed epoch leaves the same rows.
+        Only the file types present in the micro-batch are parsed (their list
+        has at most six values). Every write replaces this epoch's partition,
+        so a replayed epoch leaves the same rows.
         """
-        batch.persist()
-        cached = []
+        present = {r.source for r in batch.select("source").distinct().collect()}
+        sources = [s for s in SOURCE_FILES if s.path in present]
+        if not sources:
+            return
+        parsed = parse_lines(batch, sources, keep_headers=True).persist()
         try:
-            present = {r.source for r in batch.select("source").distinct().collect()}
-            counts = None
-            rejects = None
-            for source in SOURCE_FILES:
-                if source.path not in present:
-                    continue
-                parsed = parse_file_lines(batch, source).persist()
-                cached.append(parsed)
-                accepted = parsed.where(F.col("reason").isNull()).select(
-                    "batch_id", "source", "line_no", *source.columns
-                )
+            for k, source in enumerate(sources):
+                accepted = parsed.where(
+                    (F.col("_layout") == k) & ~F.col("_header") & F.col("reason").isNull()
+                ).select("batch_id", "source", "line_no", *typed_columns(source))
                 write_epoch(accepted, self.history(source.table), epoch_id)
-                bad = parsed.where(F.col("reason").isNotNull()).select("batch_id", "source", "line_no", "reason", "line")
-                rejects = bad if rejects is None else rejects.unionByName(bad)
-                c = parsed.groupBy("batch_id", "source").agg(
-                    F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-                    F.count("reason").alias("rejected"),
-                )
-                counts = c if counts is None else counts.unionByName(c)
-            if rejects is not None:
-                write_epoch(rejects, self.quarantine, epoch_id)
-            files = batch.where(F.col("source").isin([s.path for s in SOURCE_FILES])).select(
-                "batch_id", "source"
-            ).distinct()
-            if counts is None:
-                counts = files.select("batch_id", "source", F.lit(0).alias("accepted"), F.lit(0).alias("rejected"))
-            per_file = files.join(counts, ["batch_id", "source"], "left").select(
-                "batch_id",
-                "source",
-                F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-                F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+            rejects = parsed.where(F.col("reason").isNotNull()).select(
+                "batch_id", "source", "line_no", "reason", "line"
+            )
+            write_epoch(rejects, self.quarantine, epoch_id)
+            per_file = parsed.groupBy("batch_id", "source").agg(
+                F.count(F.when(~F.col("_header") & F.col("reason").isNull(), 1)).cast("bigint").alias("accepted"),
+                F.count("reason").cast("bigint").alias("rejected"),
             )
             write_epoch(per_file, self.file_counts, epoch_id)
         finally:
-            for df in cached:
-                df.unpersist()
-            batch.unpersist()
+            parsed.unpersist()
 
     def start(self, lines: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
         return _start(lines.writeStream.foreachBatch(self.process), checkpoint_dir, available_now)
