@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,15 @@ from strata.plans.silver import CLEANERS
 from strata.settings import STANDARD_AS_OF, fresh_folder, resolve_as_of
 from strata.sources.schemas import GOLD_DDL, RAW_TABLES, SILVER_DDL, column_names
 from strata.sources.storage import (
+    TableLoadError,
     Warehouse,
+    completed_version,
     create_layers,
+    point_table,
     publish_view,
     replace_table,
     scan,
+    write_version,
 )
 from strata.sources.tables import read_raw_tables
 
@@ -43,6 +48,22 @@ def _rows(spark: SparkSession, wh: Warehouse, layer: str, table: str) -> int:
     return scan(spark, wh, layer, table).count()
 
 
+def _stage_all(staging: dict[str, callable]) -> dict[str, object]:
+    """Run independent staging writes concurrently (Spark runs jobs from several threads at once).
+
+    Returns, per name, the staged path or the exception it raised.
+    """
+    results: dict[str, object] = {}
+    with ThreadPoolExecutor(max_workers=len(staging)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in staging.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:  # reported in order by the caller
+                results[name] = exc
+    return results
+
+
 def load_silver_layer(
     spark: SparkSession,
     raw: dict[str, DataFrame],
@@ -52,17 +73,35 @@ def load_silver_layer(
 ) -> list[tuple[str, int]]:
     """Refresh the six clean tables in order, all stamped with one as_of.
 
-    Returns (table_name, rows) per table. Stops at the first failure with a
-    TableLoadError naming the table; that table and all later ones keep
-    their previous versions.
+    The six tables are independent, so their new versions are staged
+    concurrently; the catalog then switches to them one by one in the fixed
+    order. At the first table whose staging failed a TableLoadError naming
+    it is raised: that table and all later ones keep their previous
+    versions. Returns (table_name, rows) per table.
     """
     as_of = resolve_as_of(as_of)
     create_layers(spark, wh)
     token = run_token(raw, as_of)
+
+    def stage(name: str):
+        def run() -> str:
+            existing = completed_version(spark, wh, "silver", name, token) if reuse else None
+            if existing:
+                return existing
+            clean = CLEANERS[name](raw[name], as_of).select(*column_names(SILVER_DDL[name]))
+            return write_version(clean, wh, "silver", name, token)
+
+        return run
+
+    staged = _stage_all({name: stage(name) for name in RAW_TABLES})
     counts = []
     for name in RAW_TABLES:
-        clean = CLEANERS[name](raw[name], as_of).select(*column_names(SILVER_DDL[name]))
-        replace_table(clean, wh, "silver", name, token, reuse=reuse)
+        result = staged[name]
+        if isinstance(result, BaseException):
+            if isinstance(result, TableLoadError):
+                raise result
+            raise TableLoadError(wh.qualified("silver", name), result) from result
+        point_table(spark, wh, "silver", name, result)
         counts.append((name, _rows(spark, wh, "silver", name)))
         log.info("silver.%s refreshed: %d rows", name, counts[-1][1])
     return counts
@@ -71,17 +110,36 @@ def load_silver_layer(
 def materialise_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool = False) -> list[tuple[str, int]]:
     """Write the three star tables from the stored clean layer.
 
-    The fact is built from the dimension versions just stored (or adopted),
-    so its keys always agree with the published dimensions.
+    The two dimensions are staged concurrently; the fact is built from the
+    dimension versions just stored (or adopted), so its keys always agree
+    with the published dimensions.
     """
 
     def silver(name: str) -> DataFrame:
         return scan(spark, wh, "silver", name)
 
-    customers = dim_customers_from(silver("crm_cust_info"), silver("erp_loc_a101"), silver("erp_cust_az12"))
-    replace_table(customers.select(*column_names(GOLD_DDL["dim_customers"])), wh, "gold", "dim_customers", token, reuse)
-    products = dim_products_from(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
-    replace_table(products.select(*column_names(GOLD_DDL["dim_products"])), wh, "gold", "dim_products", token, reuse)
+    def dimension(name: str, build):
+        def run() -> str:
+            existing = completed_version(spark, wh, "gold", name, token) if reuse else None
+            if existing:
+                return existing
+            return write_version(build().select(*column_names(GOLD_DDL[name])), wh, "gold", name, token)
+
+        return run
+
+    staged = _stage_all({
+        "dim_customers": dimension(
+            "dim_customers",
+            lambda: dim_customers_from(silver("crm_cust_info"), silver("erp_loc_a101"), silver("erp_cust_az12")),
+        ),
+        "dim_products": dimension(
+            "dim_products", lambda: dim_products_from(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
+        ),
+    })
+    for name in ("dim_customers", "dim_products"):
+        if isinstance(staged[name], BaseException):
+            raise staged[name]
+        point_table(spark, wh, "gold", name, staged[name])
     fact = fact_from(
         sales_lines(silver("crm_sales_details"), scan(spark, wh, "gold", "dim_products"),
                     scan(spark, wh, "gold", "dim_customers"))
