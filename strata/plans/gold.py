@@ -19,6 +19,7 @@ from strata.functions import decode, text
 from strata.operators.columns import current_versions, project_rename
 from strata.operators.lookup import broadcast_if_small, left_lookup, split_hot_lookup
 from strata.operators.sketches import heavy_hitters
+from strata.plans.concurrent import results_or_raise, run_all
 from strata.operators.materialise import materialise
 from strata.operators.numbering import number_rows
 from strata.plans.silver import CLEAN_LAYER_CTES, read_clean_layer
@@ -179,11 +180,17 @@ def build_star(clean: dict[str, DataFrame], write_once: bool = False) -> Star:
     instead of recomputing joins, and a lost executor costs a re-read, not a
     rebuild.
     """
-    customers = dim_customers_from(clean["crm_cust_info"], clean["erp_loc_a101"], clean["erp_cust_az12"])
-    products = dim_products_from(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
-    if write_once:
-        customers = materialise(customers, "dim-customers")
-        products = materialise(products, "dim-products")
+    def customers_dim() -> DataFrame:
+        built = dim_customers_from(clean["crm_cust_info"], clean["erp_loc_a101"], clean["erp_cust_az12"])
+        return materialise(built, "dim-customers") if write_once else built
+
+    def products_dim() -> DataFrame:
+        built = dim_products_from(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
+        return materialise(built, "dim-products") if write_once else built
+
+    # The dimensions are independent: build (and write) them at the same time.
+    dims = results_or_raise(run_all({"customers": customers_dim, "products": products_dim}))
+    customers, products = dims["customers"], dims["products"]
     lines = sales_lines(clean["crm_sales_details"], products, customers, measure=write_once)
     if write_once:
         lines = materialise(lines, "sales-lines")

@@ -11,10 +11,10 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans.concurrent import run_all
 from strata.plans.gold import STAR_CTES, dim_customers_from, dim_products_from, fact_from, sales_lines
 from strata.plans.silver import CLEANERS
 from strata.settings import STANDARD_AS_OF, fresh_folder, resolve_as_of
@@ -48,22 +48,6 @@ def _rows(spark: SparkSession, wh: Warehouse, layer: str, table: str) -> int:
     return scan(spark, wh, layer, table).count()
 
 
-def _stage_all(staging: dict[str, callable]) -> dict[str, object]:
-    """Run independent staging writes concurrently (Spark runs jobs from several threads at once).
-
-    Returns, per name, the staged path or the exception it raised.
-    """
-    results: dict[str, object] = {}
-    with ThreadPoolExecutor(max_workers=len(staging)) as pool:
-        futures = {name: pool.submit(fn) for name, fn in staging.items()}
-        for name, future in futures.items():
-            try:
-                results[name] = future.result()
-            except Exception as exc:  # reported in order by the caller
-                results[name] = exc
-    return results
-
-
 def load_silver_layer(
     spark: SparkSession,
     raw: dict[str, DataFrame],
@@ -93,7 +77,7 @@ def load_silver_layer(
 
         return run
 
-    staged = _stage_all({name: stage(name) for name in RAW_TABLES})
+    staged = run_all({name: stage(name) for name in RAW_TABLES})
     counts = []
     for name in RAW_TABLES:
         result = staged[name]
@@ -127,7 +111,7 @@ def materialise_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool
 
         return run
 
-    staged = _stage_all({
+    staged = run_all({
         "dim_customers": dimension(
             "dim_customers",
             lambda: dim_customers_from(silver("crm_cust_info"), silver("erp_loc_a101"), silver("erp_cust_az12")),
