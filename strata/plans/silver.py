@@ -58,9 +58,7 @@ def decoded_products(raw: DataFrame) -> DataFrame:
     version ends 24 hours before the next one starts. The source end date
     is ignored.
     """
-    order = ascending_nulls_first(
-        ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
-    )
+    order = ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
     versions = derive_end(raw, text.key("prd_key"), "prd_start_dt", order, "_derived_end")
     return versions.select(
         "prd_id",

@@ -174,3 +174,24 @@ def test_layers_reset_keeps_files_and_tables_start_empty(spark):
     create_layers(spark, wh, reset=True)
     assert not spark.catalog.tableExists("t_layers_silver.crm_cust_info")
     assert spark.read.parquet(path).count() == 0  # the files are still there
+
+
+def test_lead_in_group_with_a_hot_group(spark):
+    from strata.operators.versions import lead_in_group
+
+    rnd = random.Random(12)
+    rows = [(("hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", None, "c"])), rnd.randint(0, 30), i)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, t int, id int").repartition(9)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r.id: r.nxt for r in lead_in_group(df, F.col("g"), ["t", "id"], "t", "nxt").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    groups = {}
+    for g, t, i in rows:
+        groups.setdefault(g, []).append((t, i))
+    for members in groups.values():
+        members.sort()
+        for (t, i), nxt in zip(members, members[1:] + [None]):
+            assert got[i] == (None if nxt is None else nxt[0])
