@@ -3,9 +3,10 @@
 Each job keeps the raw-level state it needs to re-derive clean rows, so the
 result never depends on the order or grouping in which batches arrive:
 
-- customers: the newest raw record per cst_id. The clean pick is a maximum
-  under a total order, so best(best(A) + B) = best(A + B) and merging a
-  batch only needs the current state and the batch;
+- customers: the newest raw record per cst_id, bucketed by a hash of the
+  id. The clean pick is a maximum under a total order, so
+  best(best(A) + B) = best(A + B): a merge reads and rewrites only the
+  buckets its batch touches;
 - products: every raw version with the batch it came from; end dates are
   re-derived over the version history;
 - sales: repaired lines stored in one partition per batch.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import amounts, dates
 from strata.operators.dedup import latest_per_key
+from strata.operators.materialise import materialise
 from strata.operators.ordering import ascending_nulls_first
 from strata.plans.silver import CLEAN_CUSTOMERS_SQL, CLEAN_PRODUCTS_SQL, clean_customers, decoded_products
 from strata.settings import STANDARD_AS_OF, fresh_folder
@@ -57,32 +59,71 @@ def newest_customer_records(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows.select(*CUSTOMER_COLUMNS).where(F.col("cst_id").isNotNull()), "cst_id", order)
 
 
-def init_customer_state(spark: SparkSession, wh: Warehouse, raw_customers: DataFrame) -> None:
-    """Start the customer state from the raw customer table, with no batch applied."""
+CUSTOMER_BUCKETS = 64
+
+
+def _customer_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("cst_id")), F.lit(buckets)).cast("int")
+
+
+def _customer_state_path(wh: Warehouse) -> str:
+    return wh.table_dir("silver", "customer_records")
+
+
+def init_customer_state(
+    spark: SparkSession, wh: Warehouse, raw_customers: DataFrame, buckets: int = CUSTOMER_BUCKETS
+) -> None:
+    """Start the customer state from the raw customer table, with no batch applied.
+
+    The state holds the newest raw record per cst_id, partitioned into
+    `buckets` by a hash of the id, so a merge rewrites only the buckets its
+    batch touches.
+    """
     create_layers(spark, wh)
-    replace_table(newest_customer_records(raw_customers), wh, "silver", "customer_records", _token())
+    newest = newest_customer_records(raw_customers).withColumn("bucket", _customer_bucket(buckets))
+    newest.write.mode("overwrite").partitionBy("bucket").parquet(_customer_state_path(wh))
     replace_table(spark.createDataFrame([], "batch_id bigint"), wh, "silver", "customer_batches", _token())
 
 
-def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
+def merge_customer_batches(
+    spark: SparkSession, wh: Warehouse, lines: DataFrame, buckets: int = CUSTOMER_BUCKETS
+) -> None:
     """Merge every customer file of `lines` whose batch is not yet applied.
 
-    The state is replaced first and the batch list second; if a run stops in
-    between, re-merging the same batch picks the same records again.
+    Only the state buckets that receive incoming ids are read (partition
+    pruning through the join on the bucket column) and rewritten (dynamic
+    partition overwrite). A merge that stops half-way is simply redone: the
+    newest record of a set does not change when records are added twice. The
+    batch list is replaced after the state.
     """
     applied = scan(spark, wh, "silver", "customer_batches")
     new_lines = lines.where(F.col("source") == CUSTOMER_FILE).join(applied, "batch_id", "left_anti")
-    incoming = bronze_from_extracts(new_lines, "crm_cust_info")
-    state = scan(spark, wh, "silver", "customer_records")
-    merged = newest_customer_records(state.unionByName(incoming.select(*CUSTOMER_COLUMNS)))
-    replace_table(merged, wh, "silver", "customer_records", _token())
+    incoming = (
+        bronze_from_extracts(new_lines, "crm_cust_info")
+        .select(*CUSTOMER_COLUMNS)
+        .where(F.col("cst_id").isNotNull())
+        .withColumn("bucket", _customer_bucket(buckets))
+    ).persist()
+    try:
+        touched = incoming.select("bucket").distinct()
+        state = spark.read.parquet(_customer_state_path(wh)).join(touched, "bucket", "left_semi")
+        merged = newest_customer_records(state.unionByName(incoming)).withColumn("bucket", _customer_bucket(buckets))
+        staged = materialise(merged, "customer-merge")
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(_customer_state_path(wh))
+        )
+    finally:
+        incoming.unpersist()
     batches = applied.unionByName(new_lines.select("batch_id")).distinct()
     replace_table(batches, wh, "silver", "customer_batches", _token())
 
 
 def current_customers(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    """The clean customer table derived from the merged state."""
-    return clean_customers(scan(spark, wh, "silver", "customer_records"), as_of)
+    """The clean customer table derived from the merged state (one record per id already)."""
+    return clean_customers(spark.read.parquet(_customer_state_path(wh)).select(*CUSTOMER_COLUMNS), as_of)
 
 
 # Products ------------------------------------------------------------------
