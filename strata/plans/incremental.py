@@ -7,13 +7,13 @@ result never depends on the order or grouping in which batches arrive:
   id. The clean pick is a maximum under a total order, so
   best(best(A) + B) = best(A + B): a merge reads and rewrites only the
   buckets its batch touches;
-- products: every raw version with the batch it came from; end dates are
+- products: every raw version, one partition per batch; end dates are
   re-derived over the version history;
 - sales: repaired lines stored in one partition per batch.
 
-Applied batches are recorded (customers), carried on the rows (products) or
-present as clean partitions (sales, written after their quarantine), and
-skipped on the next run, so re-applying
+Applied batches are recorded (customers) or present as partitions
+(products; sales, written after their quarantine), and skipped on the next
+run, so re-applying
 a batch changes nothing. State tables are replaced through versioned
 storage (`strata.sources.storage`): a failed merge leaves the previous state.
 """
@@ -129,24 +129,50 @@ def current_customers(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime =
 # Products ------------------------------------------------------------------
 
 
+def _product_paths(wh: Warehouse) -> tuple[str, str]:
+    root = wh.table_dir("silver", "product_versions")
+    return f"{root}/base", f"{root}/batches"
+
+
 def init_product_state(spark: SparkSession, wh: Warehouse, raw_products: DataFrame) -> None:
+    """Start the version history from the raw product table."""
     create_layers(spark, wh)
-    state = raw_products.select(*PRODUCT_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"))
-    replace_table(state, wh, "silver", "product_versions", _token())
+    base, _ = _product_paths(wh)
+    raw_products.select(*PRODUCT_COLUMNS).write.mode("overwrite").parquet(base)
 
 
 def merge_product_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
-    """Add the versions of every product file whose batch is not yet in the state."""
-    state = scan(spark, wh, "silver", "product_versions")
-    applied = state.where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
-    incoming = bronze_from_extracts(lines.join(applied, "batch_id", "left_anti"), "crm_prd_info")
-    merged = state.unionByName(incoming.select(*PRODUCT_COLUMNS, "batch_id"))
-    replace_table(merged, wh, "silver", "product_versions", _token())
+    """Add the versions of every product file whose batch is not yet stored.
+
+    Each batch's versions go to their own partition with dynamic partition
+    overwrite: a merge costs the size of its batches, and writing a batch
+    again replaces exactly its partition.
+    """
+    _, batches = _product_paths(wh)
+    new_lines = lines.join(_stored_batches(spark, batches), "batch_id", "left_anti")
+    incoming = bronze_from_extracts(new_lines, "crm_prd_info")
+    (
+        incoming.select(*PRODUCT_COLUMNS, "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(batches)
+    )
+
+
+def product_versions(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every stored raw product version: the initial table plus every merged batch."""
+    base, batches = _product_paths(wh)
+    rows = spark.read.parquet(base).select(*PRODUCT_COLUMNS)
+    try:
+        return rows.unionByName(spark.read.parquet(batches).select(*PRODUCT_COLUMNS))
+    except AnalysisException:
+        return rows
 
 
 def current_product_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Clean product history over every stored version, end dates re-derived."""
-    return decoded_products(scan(spark, wh, "silver", "product_versions").select(*PRODUCT_COLUMNS))
+    return decoded_products(product_versions(spark, wh))
 
 
 # Sales ---------------------------------------------------------------------
