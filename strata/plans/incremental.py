@@ -59,7 +59,9 @@ def newest_customer_records(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows.select(*CUSTOMER_COLUMNS).where(F.col("cst_id").isNotNull()), "cst_id", order)
 
 
-CUSTOMER_BUCKETS = 64
+def _default_buckets(spark: SparkSession) -> int:
+    """State buckets sized like a shuffle of the session."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
 def _customer_bucket(buckets: int) -> F.Column:
@@ -71,23 +73,26 @@ def _customer_state_path(wh: Warehouse) -> str:
 
 
 def init_customer_state(
-    spark: SparkSession, wh: Warehouse, raw_customers: DataFrame, buckets: int = CUSTOMER_BUCKETS
+    spark: SparkSession, wh: Warehouse, raw_customers: DataFrame, buckets: int | None = None
 ) -> None:
     """Start the customer state from the raw customer table, with no batch applied.
 
     The state holds the newest raw record per cst_id, partitioned into
-    `buckets` by a hash of the id, so a merge rewrites only the buckets its
-    batch touches.
+    `buckets` (default: the session's shuffle partitions) by a hash of the
+    id, so a merge rewrites only the buckets its batch touches. The bucket
+    count is stored with the state.
     """
     create_layers(spark, wh)
+    buckets = buckets or _default_buckets(spark)
+    replace_table(
+        spark.createDataFrame([(buckets,)], "buckets int"), wh, "silver", "customer_buckets", _token()
+    )
     newest = newest_customer_records(raw_customers).withColumn("bucket", _customer_bucket(buckets))
     newest.write.mode("overwrite").partitionBy("bucket").parquet(_customer_state_path(wh))
     replace_table(spark.createDataFrame([], "batch_id bigint"), wh, "silver", "customer_batches", _token())
 
 
-def merge_customer_batches(
-    spark: SparkSession, wh: Warehouse, lines: DataFrame, buckets: int = CUSTOMER_BUCKETS
-) -> None:
+def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
     """Merge every customer file of `lines` whose batch is not yet applied.
 
     Only the state buckets that receive incoming ids are read (partition
@@ -96,6 +101,7 @@ def merge_customer_batches(
     newest record of a set does not change when records are added twice. The
     batch list is replaced after the state.
     """
+    buckets = scan(spark, wh, "silver", "customer_buckets").first().buckets
     applied = scan(spark, wh, "silver", "customer_batches")
     new_lines = lines.where(F.col("source") == CUSTOMER_FILE).join(applied, "batch_id", "left_anti")
     incoming = (
