@@ -59,9 +59,13 @@ def newest_customer_records(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows.select(*CUSTOMER_COLUMNS).where(F.col("cst_id").isNotNull()), "cst_id", order)
 
 
-def _default_buckets(spark: SparkSession) -> int:
-    """State buckets sized like a shuffle of the session."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+ROWS_PER_BUCKET = 250_000
+
+
+def _default_buckets(spark: SparkSession, rows: int) -> int:
+    """About ROWS_PER_BUCKET records per bucket, at most the session's shuffle partitions."""
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    return max(1, min(most, -(-rows // ROWS_PER_BUCKET)))
 
 
 def _customer_bucket(buckets: int) -> F.Column:
@@ -78,17 +82,20 @@ def init_customer_state(
     """Start the customer state from the raw customer table, with no batch applied.
 
     The state holds the newest raw record per cst_id, partitioned into
-    `buckets` (default: the session's shuffle partitions) by a hash of the
-    id, so a merge rewrites only the buckets its batch touches. The bucket
-    count is stored with the state.
+    `buckets` by a hash of the id (default: about 250,000 records per
+    bucket, at most the session's shuffle partitions), so a merge rewrites
+    only the buckets its batch touches. The bucket count is stored with the
+    state.
     """
     create_layers(spark, wh)
-    buckets = buckets or _default_buckets(spark)
+    newest = materialise(newest_customer_records(raw_customers), "customer-state")
+    buckets = buckets or _default_buckets(spark, newest.count())
     replace_table(
         spark.createDataFrame([(buckets,)], "buckets int"), wh, "silver", "customer_buckets", _token()
     )
-    newest = newest_customer_records(raw_customers).withColumn("bucket", _customer_bucket(buckets))
-    newest.write.mode("overwrite").partitionBy("bucket").parquet(_customer_state_path(wh))
+    newest.withColumn("bucket", _customer_bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        _customer_state_path(wh)
+    )
     replace_table(spark.createDataFrame([], "batch_id bigint"), wh, "silver", "customer_batches", _token())
 
 

@@ -63,3 +63,16 @@ def test_sales_append_quarantines_impossible_dates_once(spark, data_root):
     assert stored.count() + quarantine.count() == accepted.count()
     assert stored.groupBy("batch_id", "line_no").count().where("count > 1").count() == 0
     assert quarantine.count() > 0
+
+
+def test_customer_merge_with_many_buckets(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = read_extract_lines(spark, data_dir)
+    raw = read_table(spark, data_dir, "crm_cust_info")
+    everything = raw.unionByName(bronze_from_extracts(lines, "crm_cust_info").drop("batch_id", "line_no"))
+    expected = silver.clean_customers(everything).drop("dwh_create_date")
+    wh = Warehouse(fresh_folder(spark, "test-buckets"))
+    inc.init_customer_state(spark, wh, raw, buckets=13)
+    inc.merge_customer_batches(spark, wh, lines.where(F.col("batch_id") <= 4))
+    inc.merge_customer_batches(spark, wh, lines)
+    _same(inc.current_customers(spark, wh).drop("dwh_create_date"), expected)
