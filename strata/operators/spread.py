@@ -14,7 +14,11 @@ def spread(df: DataFrame) -> DataFrame:
     scale. Hashing whole rows is deterministic (a retried task gets the same
     rows) and needs no sort, unlike a round-robin repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API: leave the plan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *df.columns)
