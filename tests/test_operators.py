@@ -195,3 +195,31 @@ def test_lead_in_group_with_a_hot_group(spark):
         members.sort()
         for (t, i), nxt in zip(members, members[1:] + [None]):
             assert got[i] == (None if nxt is None else nxt[0])
+
+
+def test_csv_delivery_round_trip(spark, data_root, tmp_path):
+    """Raw tables written as delivery files load back unchanged."""
+    from strata.sources.schemas import SOURCE_FILES
+    from strata.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    folder = tmp_path / "delivery"
+    for source in SOURCE_FILES:
+        raw = read_table(spark, data_dir, source.table)
+        texts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in source.columns]
+        body = raw.select(F.concat_ws(",", *texts).alias("value"))
+        header = spark.createDataFrame([(",".join(source.columns),)], "value string")
+        header.unionByName(body).coalesce(1).write.text(str(folder / source.path))
+    wh = Warehouse(fresh_folder(spark, "test-roundtrip"), prefix="t_roundtrip_")
+    report = {r.source: r for r in load_source_folder(spark, str(folder), wh).collect()}
+    for source in SOURCE_FILES:
+        # An empty field means NULL in a delivery file, so '' cannot survive the trip.
+        raw = read_table(spark, data_dir, source.table).select(
+            *[F.nullif(F.col(c), F.lit("")).alias(c) if k == "text" else F.col(c)
+              for c, k in zip(source.columns, source.kinds)]
+        )
+        loaded = scan(spark, wh, "bronze", source.table)
+        # Raw rows with a text field over the delivery width are rejected on the way in.
+        assert report[source.path].rows_loaded + report[source.path].rows_rejected == raw.count()
+        assert loaded.exceptAll(raw).count() == 0
+        assert raw.exceptAll(loaded).count() == report[source.path].rows_rejected
