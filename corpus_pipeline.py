@@ -9,12 +9,19 @@ of each document in the mix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import decontamination, exact_dedup, mixing, near_dedup
+from strata.llm import decontamination, exact_dedup, mixing, near_dedup, quality
 from strata.llm.tables import read_table
 from strata.operators.materialise import materialise
 
 
+def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    model = quality.train_on_labels(docs, read_table(spark, folder, "labels"))
+    return quality.score(docs, model).filter(F.col("score") >= quality.ACCEPTED_FROM).select("doc.*")
+
+
 def keep_last_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of identical texts."""
     return exact_dedup.drop_copies(docs)
@@ -39,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality", keep_good_quality),
     ("exact deduplication", keep_last_copies),
     ("near deduplication", keep_first_near_copies),
     ("benchmark decontamination", keep_uncontaminated),

@@ -15,21 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import ascii_lower, broadcast_within, packed, read_table, saved
+from strata.llm.tables import broadcast_within, count_words, packed, read_table, saved, split_words
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-
-def words(text: Column) -> Column:
-    """Runs of digits, letters and non-ASCII characters, A-Z in lower case. Null has none."""
-    return F.coalesce(F.regexp_extract_all(ascii_lower(text), F.lit(f"({_WORD})"), F.lit(1)), F.array().cast("array<string>"))
-
-
-def count_words(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(_ANY_CASE_WORD)), F.lit(0)).cast("long")
 
 
 def _hash(row_words: Column, at: Column, width: int) -> Column:
@@ -41,7 +30,7 @@ def item_windows(items: DataFrame, id_column: str = "item_id", text_column: str
 
     An item with fewer words is one window; one without words has none.
     """
-    split = items.select(F.col(id_column).alias("item"), words(F.col(text_column)).alias("w")).filter(F.size("w") > 0)
+    split = items.select(F.col(id_column).alias("item"), split_words(F.col(text_column)).alias("w")).filter(F.size("w") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - (WINDOW_WORDS - 1), F.lit(1)))
     return (
         split.select("item", "w", F.explode(starts).alias("start"))
@@ -53,7 +42,7 @@ def item_windows(items: DataFrame, id_column: str = "item_id", text_column: str
 
 def _positions(docs: DataFrame, width: int) -> DataFrame:
     """A row for every shingle of `width` words in `docs` (`id`, `text`, `same`), with its hash."""
-    split = docs.select("id", "same", words(F.col("text")).alias("w"))
+    split = docs.select("id", "same", split_words(F.col("text")).alias("w"))
     return split.select("id", "same", "w", F.posexplode("w").alias("at", "word")).filter(F.col("at") <= F.size("w") - width).withColumn("key", _hash(F.col("w"), F.col("at"), width))
 
 

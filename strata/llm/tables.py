@@ -11,6 +11,10 @@ from strata.settings import checkpoint_root
 #: Tables up to this measured size may be broadcast.
 BROADCAST_BYTES = 64 << 20
 
+#: Words are runs of digits, letters and non-ASCII characters. The other characters are listed one by one:
+#: Java's regular expressions look those up in a table, which is many times as fast as testing ranges.
+NO_WORD = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -38,3 +42,12 @@ def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, every other character as it is."""
     plain = F.octet_length(text) == F.char_length(text)
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
+
+
+def split_words(text: Column) -> Column:
+    """Array of the words of a text, A-Z in lower case. Null has none."""
+    return F.coalesce(F.array_remove(F.split(ascii_lower(text), f"[{NO_WORD}]+"), ""), F.array().cast("array<string>"))
+
+
+def count_words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(f"[^{NO_WORD}]+")), F.lit(0)).cast("long")
