@@ -18,8 +18,9 @@ from strata.llm.tables import saved
 def connected_components(links: DataFrame) -> DataFrame:
     """(`a`, `b`) links as (`node`, `component`), where component is the smallest node reachable.
 
-    Links may repeat, run in either direction or join a node to itself. Nodes
-    without a link to another node get no row. Links with a null end are ignored.
+    The smallest node of a component gets no row, nor does a node without a link
+    to another one. Links may repeat, run in either direction or join a node to
+    itself. Links with a null end are ignored.
     """
     edges = saved(
         links.filter(F.col("a") != F.col("b"))

@@ -16,8 +16,9 @@ from __future__ import annotations
 from heapq import heappop, heappush
 from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.llm.tables import packed, read_table
 
@@ -25,8 +26,8 @@ from strata.llm.tables import packed, read_table
 FRAME = 1000
 #: Characters in a block.
 BLOCK_CHARS = 100_000
-#: About so many documents are put in order by one task.
-BUCKET_ROWS = 50_000
+#: About so many documents are put in order at once.
+BUCKET_ROWS = 20_000
 
 
 def frame_slots(weights: dict[str | None, float], frame: int = FRAME) -> dict[str | None, int]:
@@ -55,18 +56,24 @@ def schedule(slots: dict[str | None, int]) -> list[tuple[str | None, int]]:
     return placed
 
 
-def source_sizes(docs: DataFrame, text_column: str = "text", source_column: str = "source") -> list[Row]:
+def _chars(docs: DataFrame, size_column: str, column: Column) -> Column:
+    """The length of a text, or the length that a column of numbers holds; 0 for null."""
+    is_text = isinstance(docs.schema[size_column].dataType, StringType)
+    return F.coalesce(F.length(column) if is_text else column, F.lit(0)).cast("long")
+
+
+def source_sizes(docs: DataFrame, size_column: str = "text", source_column: str = "source") -> list[Row]:
     """(`source`, `rows`, `chars`) of every source; raises if there are more than fit into a frame."""
-    source, chars = F.col(source_column).alias("source"), F.length(text_column)
-    found = docs.groupBy(source).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(chars), F.lit(0)).alias("chars")).limit(FRAME + 1).collect()
+    rows = docs.select(F.col(source_column).alias("source"), _chars(docs, size_column, F.col(size_column)).alias("chars"))
+    found = rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), F.sum("chars").alias("chars")).limit(FRAME + 1).collect()
     if len(found) > FRAME:
         raise ValueError(f"there are more than {FRAME} sources; group them first")
-    return found
+    return sorted(found, key=lambda r: (r["source"] is None, r["source"] or ""))
 
 
 def tempered_weights(sizes: list[Row], exponent: float) -> dict[str | None, float]:
     """Weights that follow the sources' sizes to the power `exponent`: 1 keeps their shares, 0 makes them equal."""
-    return {r["source"]: max(r["chars"], 1) ** exponent for r in sorted(sizes, key=lambda r: (r["source"] is None, r["source"] or ""))}
+    return {r["source"]: max(r["chars"], 1) ** exponent for r in sizes}
 
 
 def mix(
@@ -74,7 +81,7 @@ def mix(
     weights: dict[str | None, float],
     sizes: list[Row],
     id_column: str = "doc_id",
-    text_column: str = "text",
+    size_column: str = "text",
     source_column: str = "source",
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
@@ -90,37 +97,33 @@ def mix(
     if missing := [r["source"] for r in sizes if weights.get(r["source"], 0) <= 0]:
         raise ValueError(f"sources without a positive weight: {missing}")
     slots = frame_slots({r["source"]: weights[r["source"]] for r in sizes})
+    numbers = {r["source"]: i for i, r in enumerate(sizes)}
     spark = docs.sparkSession
-    of_source = spark.createDataFrame([(r["source"], ceil(r["rows"] / BUCKET_ROWS), slots[r["source"]]) for r in sizes], "name string, buckets int, share int")
-    frame = spark.createDataFrame([(s, k, slot) for slot, (s, k) in enumerate(schedule(slots))], "slot_source string, turn long, in_frame long")
+    of_source = spark.createDataFrame(
+        [(r["source"], numbers[r["source"]], ceil(r["rows"] / BUCKET_ROWS), slots[r["source"]]) for r in sizes], "name string, number int, buckets int, share int"
+    )
+    frame = spark.createDataFrame([(numbers[s], k, slot) for slot, (s, k) in enumerate(schedule(slots))], "number int, turn long, in_frame long")
 
-    row_id, text = F.col(f"doc.`{id_column}`"), F.col(f"doc.`{text_column}`")
+    row_id = F.col(f"doc.`{id_column}`")
     rows = packed(docs).select(
-        "doc", F.col(f"doc.`{source_column}`").alias("source"), F.coalesce(F.length(text), F.lit(0)).cast("long").alias("chars"), F.xxhash64(row_id).alias("order")
+        "doc", F.col(f"doc.`{source_column}`").alias("source"), _chars(docs, size_column, F.col(f"doc.`{size_column}`")).alias("chars"), F.xxhash64(row_id).alias("order")
     )
     rows = rows.join(F.broadcast(of_source), F.col("source").eqNullSafe(F.col("name")))
     # Buckets are ranges of the order, so a source of any size is put in order by many tasks.
     rows = rows.withColumn("bucket", F.floor((F.col("order") / 2.0**64 + 0.5) * F.col("buckets")))
     before = (Window.unboundedPreceding, -1)
-    totals = rows.groupBy("source", "bucket").agg(F.sum("chars").alias("total"))
-    bases = totals.select(
-        F.col("source").alias("base_source"),
-        F.col("bucket").alias("base_bucket"),
-        F.coalesce(F.sum("total").over(Window.partitionBy("source").orderBy("bucket").rowsBetween(*before)), F.lit(0)).alias("base"),
-    )
-    ahead = F.sum("chars").over(Window.partitionBy("source", "bucket").orderBy("order", row_id).rowsBetween(*before))
-    placed = rows.withColumn("ahead", F.coalesce(ahead, F.lit(0))).join(
-        F.broadcast(bases),  # a row for each BUCKET_ROWS documents
-        F.col("source").eqNullSafe(F.col("base_source")) & (F.col("bucket") == F.col("base_bucket")),
-    )
-    placed = placed.withColumn("place", F.col("base") + F.col("ahead")).withColumn("block", F.floor(F.col("place") / block_chars))
-    return placed.join(F.broadcast(frame), F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") % F.col("share") == F.col("turn"))).select(
+    bases = rows.groupBy("number", "bucket").agg(F.sum("chars").alias("total"))
+    bases = bases.select("number", "bucket", F.sum("total").over(Window.partitionBy("number").orderBy("bucket").rowsBetween(*before)).alias("base"))
+    ahead = F.sum("chars").over(Window.partitionBy("number", "bucket").orderBy("order", row_id).rowsBetween(*before))
+    placed = rows.withColumn("ahead", ahead).join(bases, ["number", "bucket"])
+    placed = placed.withColumn("place", F.coalesce("base", F.lit(0)) + F.coalesce("ahead", F.lit(0))).withColumn("block", F.floor(F.col("place") / block_chars))
+    return placed.withColumn("turn", F.col("block") % F.col("share")).join(F.broadcast(frame), ["number", "turn"]).select(
         "doc", "source", "block", (F.floor(F.col("block") / F.col("share")) * FRAME + F.col("in_frame")).alias("slot"), "place"
     )
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's slot in a mix whose source weights follow the square root of the sources' sizes."""
-    docs = read_table(spark, folder, "documents")
-    sizes = source_sizes(docs)
-    return mix(docs, tempered_weights(sizes, 0.5), sizes).select("doc.doc_id", "source", "block", "slot", "place")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", F.length("text").alias("chars"))
+    sizes = source_sizes(docs, "chars")
+    return mix(docs, tempered_weights(sizes, 0.5), sizes, size_column="chars").select("doc.doc_id", "source", "block", "slot", "place")
