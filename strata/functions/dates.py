@@ -51,10 +51,15 @@ def impossible_int_date(c: Column | str) -> Column:
     return F.coalesce(int_date_shape_ok(v) & _calendar_date(v).isNull(), F.lit(False))
 
 
+def load_time(as_of: _dt.datetime) -> Column:
+    """`as_of` as a timestamp without time zone, the same in every session time zone."""
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def null_future_date(c: Column | str, as_of: _dt.datetime) -> Column:
     """NULL when the date's midnight is later than as_of; no lower bound."""
     d = _c(c)
-    return F.when(d.cast("timestamp_ntz") > F.lit(as_of).cast("timestamp_ntz"), F.lit(None).cast("date")).otherwise(d)
+    return F.when(d.cast("timestamp_ntz") > load_time(as_of), F.lit(None).cast("date")).otherwise(d)
 
 
 def whole_years_between(earlier: Column | str, later: Column | str) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import load_time
+
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select columns under new names, in the mapping's order ({source: target})."""
@@ -26,4 +28,4 @@ def current_versions(df: DataFrame, end: str) -> DataFrame:
 
 def stamp_load_time(df: DataFrame, as_of: _dt.datetime, column: str = "dwh_create_date") -> DataFrame:
     """Add the run's load time to every row."""
-    return df.withColumn(column, F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn(column, load_time(as_of))

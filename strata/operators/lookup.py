@@ -8,6 +8,8 @@ adaptive execution splits a hot left-side key across tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -30,6 +32,12 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["rows"]) * (fixed + 16) + sum(int(row[f"s{i}"]) for i in range(len(sizes)))
 
 
+def _bytes(setting: str) -> int:
+    """A size setting such as 10485760, 10MB or 1g in bytes."""
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) << {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}[unit]
+
+
 def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """`df` marked for broadcast when its measured size is within the limit.
 
@@ -37,8 +45,7 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFra
     when that is negative).
     """
     if limit_bytes is None:
-        conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        limit_bytes = int(conf.rstrip("b").rstrip("B")) if conf.rstrip("bB").lstrip("-").isdigit() else 10485760
+        limit_bytes = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
     if limit_bytes < 0:
         return df
     return F.broadcast(df) if measured_bytes(df) <= limit_bytes else df

@@ -1,51 +1,24 @@
-"""Heavy-hitter sketch: the most frequent keys in one pass with bounded memory.
+"""Heavy hitters: the most frequent keys, named by a sketch and then counted.
 
-Each partition keeps a Misra-Gries summary of at most `capacity` counters
-(vectorised with pandas over Arrow batches); the summaries, one small table
-per partition, are added up by key. Every estimate is a lower bound of the
-true count and undercounts by at most total_rows / (capacity + 1), so a
-capacity of 4095 keeps the error under 0.025% of the rows. Memory per task
-is O(capacity + batch size) however many distinct keys there are, and only
-capacity rows per partition are shuffled.
+Spark's `approx_top_k` keeps a mergeable summary of at most `capacity` items per
+task, however many different keys there are. Its counts may be too high, so the few
+keys that it names are counted exactly in a second pass over one column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            keys = batch["item"].dropna()
-            if keys.empty:
-                continue
-            counts = keys.value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter
-                # and drop the ones that reach zero.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({"item": counters.index.astype("int64"), "count": counters.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 4095) -> DataFrame:
-    """Up to `k` most frequent non-NULL values of an integral `column` with count estimates.
+def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 4096) -> DataFrame:
+    """Up to `k` most frequent non-NULL values of `column`, each with its rows as `estimate`.
 
-    Output: `column` and `estimate`, estimates never above the true counts.
+    A value can be missed only if it is about as frequent as the last one listed:
+    the sketch is off by a few rows in `capacity` at most.
     """
-    items = df.select(F.col(column).cast("bigint").alias("item"))
-    summaries = items.mapInPandas(_misra_gries(capacity), "item bigint, count bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col("item").asc()).limit(k).select(
-        F.col("item").alias(column), F.col("estimate")
-    )
+    keys = df.select(column).where(F.col(column).isNotNull())
+    named = keys.agg(F.expr(f"approx_top_k(`{column}`, {2 * k}, {max(2 * k, capacity)})").alias("top"))
+    named = F.broadcast(named.select(F.inline("top")).select(F.col("item").alias(column)))
+    counted = keys.join(named, column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("estimate"))
+    return counted.orderBy(F.desc("estimate"), column).limit(k)

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import dates, decode
 from strata.functions.amounts import repair_price, repair_sales
 from strata.functions.text import key
 from strata.operators.numbering import number_rows
-from strata.operators.prefix import running_max_before
 from strata.operators.profile import null_profile
 from strata.plans.gold import STAR_CTES, star_for
 from strata.plans.silver import (
@@ -233,30 +232,29 @@ def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame
 def late_batches(lines: DataFrame) -> DataFrame:
     """Batches overtaken by a batch with a greater id that landed strictly earlier.
 
-    With batches ranked 1..n by id, a batch b can only be overtaken by ranks
-    in (rank_b, hi_b], where hi_b is the greatest rank that landed strictly
-    before b (a distributed running max in landing order). Each batch
-    expands to that candidate range, which is empty for on-time batches, and
-    the candidates are counted with an equi-join on rank: the work follows
-    the lateness, with no comparison of all pairs.
+    Batches are ranked by id. A greater rank has the same leading binary digits
+    as a smaller one, then a 1 where that has a 0. So for every digit, batches are
+    grouped by the digits before it, and each batch with a 0 counts the earlier
+    landings with a 1. That takes one row per batch and digit whatever the order of
+    landing. The groups hold one narrow row for each delivery, never its lines.
     """
     batches = lines.groupBy("batch_id").agg(
         F.min("received_at").alias("landed_at"), F.count(F.lit(1)).cast("bigint").alias("lines")
     )
     ranked = number_rows(batches, ["batch_id"], "_rank")
-    # Within equal landing times lower ranks come first, so a tie never
-    # widens the candidate range (ties never overtake).
-    with_hi = running_max_before(ranked, ["landed_at", "_rank"], "_rank", "_hi")
-    candidates = with_hi.where(F.col("_hi") > F.col("_rank")).select(
-        "batch_id", "landed_at", "lines", "_rank",
-        F.explode(F.sequence(F.col("_rank") + 1, F.col("_hi"))).alias("_other"),
-    )
-    others = ranked.select(F.col("_rank").alias("_other"), F.col("landed_at").alias("_other_landed"))
+    digits = F.explode(F.sequence(F.lit(0), F.length(F.bin(F.lit(ranked.count()))) - 1))
+    split = ranked.select("*", digits.alias("_digit")).withColumns({
+        "_before": F.expr("shiftright(_rank, _digit + 1)"),
+        "_one": F.expr("shiftright(_rank, _digit) & 1"),
+        "_micros": F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("landed_at")),
+    })
+    earlier = Window.partitionBy("_digit", "_before").orderBy("_micros").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        candidates.join(others, "_other")
-        .where(F.col("_other_landed") < F.col("landed_at"))
+        split.withColumn("_overtaking", F.sum("_one").over(earlier))
+        .where("_one = 0")
         .groupBy("batch_id", "landed_at", "lines")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("overtaken_by"))
+        .agg(F.sum("_overtaking").cast("bigint").alias("overtaken_by"))
+        .where("overtaken_by > 0")
         .select("batch_id", "landed_at", "overtaken_by", "lines")
     )
 

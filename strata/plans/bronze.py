@@ -9,10 +9,14 @@ step orders batches or sends a batch to one task.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.materialise import materialise
+from strata.plans.concurrent import results_or_raise, run_all
+from strata.settings import fresh_folder
 from strata.sources.extracts import (
     FILE_COUNTS_SQL,
     MAX_REJECTS,
@@ -23,7 +27,7 @@ from strata.sources.extracts import (
     rejected_lines,
 )
 from strata.sources.schemas import SOURCE_FILES, SourceFile
-from strata.sources.storage import TableLoadError, Warehouse, create_layers, replace_table
+from strata.sources.storage import TableLoadError, Warehouse, create_layers, replace_table, scan
 from strata.sources.tables import read_extract_lines
 
 
@@ -96,11 +100,38 @@ def bronze_erp_px_cat_g1v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_lines(read_extract_lines(spark, data_dir))
+    """The rejected lines, as stored in the quarantine table."""
+    wh = Warehouse(fresh_folder(spark, "quarantine"))
+    create_layers(spark, wh)
+    replace_table(rejected_lines(read_extract_lines(spark, data_dir)), wh, "bronze", "rejected_lines", uuid.uuid4().hex[:12])
+    return scan(spark, wh, "bronze", "rejected_lines")
+
+
+def load_batches(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """Load every delivered batch into the raw tables of `wh`; returns the load report.
+
+    A raw table is replaced by each file that loads, so it ends with the rows of
+    the last batch, by id, whose file did. Only those are written. A table
+    without any loaded file keeps its previous rows. Rejected lines of all
+    files go to the quarantine table.
+    """
+    create_layers(spark, wh)
+    token = uuid.uuid4().hex[:12]
+    report = materialise(batch_load_report(lines), "load-report")
+    last = report.where("status = 'loaded'").groupBy("source").agg(F.max("batch_id").alias("batch_id"))
+    batch_of = {r.source: r.batch_id for r in last.collect()}  # one row per raw table
+
+    def load(source: SourceFile) -> str:
+        delivered = lines.where((F.col("batch_id") == batch_of[source.path]) & (F.col("source") == source.path))
+        return replace_table(bronze_from_extracts(delivered, source.table).select(*source.columns), wh, "bronze", source.table, token)
+
+    loads = {s.table: partial(load, s) for s in SOURCE_FILES if s.path in batch_of}
+    results_or_raise(run_all(loads | {"rejected_lines": lambda: replace_table(rejected_lines(lines), wh, "bronze", "rejected_lines", token)}))
+    return report
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch_load_report(read_extract_lines(spark, data_dir))
+    return load_batches(spark, read_extract_lines(spark, data_dir), Warehouse(fresh_folder(spark, "load-bronze")))
 
 
 # Specification SQL (DuckDB dialect) for the load report.
@@ -160,7 +191,10 @@ def load_source_folder(
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"), F.count("reason").alias("rejected")
             ).first()
             rejects = parsed.where(F.col("reason").isNotNull()).select("batch_id", "source", "line_no", "reason", "line")
-            rejects.write.mode("append").parquet(wh.table_dir("bronze", "extract_quarantine"))
+            # One partition per file, so a repeated load replaces its own rejects.
+            rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "source").parquet(
+                wh.table_dir("bronze", "extract_quarantine")
+            )
             if counts.rejected > max_rejects:
                 report.append((batch_id, source.path, "failed", 0, counts.rejected))
                 raise TableLoadError(

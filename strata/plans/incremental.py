@@ -11,10 +11,8 @@ result never depends on the order or grouping in which batches arrive:
   re-derived over the version history;
 - sales: repaired lines stored in one partition per batch.
 
-Applied batches are recorded (customers) or present as partitions
-(products; sales, written after their quarantine), and skipped on the next
-run, so re-applying
-a batch changes nothing. State tables are replaced through versioned
+Applied batches are recorded once their rows are in place, and skipped on
+the next run, so re-applying a batch changes nothing. State tables are replaced through versioned
 storage (`strata.sources.storage`): a failed merge leaves the previous state.
 """
 
@@ -23,7 +21,6 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +32,7 @@ from strata.plans.silver import CLEAN_CUSTOMERS_SQL, CLEAN_PRODUCTS_SQL, clean_c
 from strata.settings import STANDARD_AS_OF, fresh_folder
 from strata.sources.extracts import BRONZE_SQL, bronze_from_extracts
 from strata.sources.schemas import BRONZE_DDL, column_names
-from strata.sources.storage import Warehouse, create_layers, replace_table, scan
+from strata.sources.storage import Warehouse, create_layers, read_if_written, replace_table, scan
 from strata.sources.tables import read_extract_lines, read_table
 
 CUSTOMER_COLUMNS = column_names(BRONZE_DDL["crm_cust_info"])
@@ -93,20 +90,37 @@ def init_customer_state(
     replace_table(
         spark.createDataFrame([(buckets,)], "buckets int"), wh, "silver", "customer_buckets", _token()
     )
-    newest.withColumn("bucket", _customer_bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-        _customer_state_path(wh)
-    )
+    _switch_customer_buckets(spark, wh, newest.withColumn("bucket", _customer_bucket(buckets)), None)
     replace_table(spark.createDataFrame([], "batch_id bigint"), wh, "silver", "customer_batches", _token())
 
 
+def _switch_customer_buckets(spark: SparkSession, wh: Warehouse, records: DataFrame, current: DataFrame | None) -> None:
+    """Write new versions of the buckets in `records`, then make them the current ones.
+
+    Files of earlier versions stay untouched, so a stop at any point leaves the
+    previous state whole. `current` is the table of (bucket, version) so far.
+    """
+    version = f"v{_token()}"
+    records.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "bucket").parquet(_customer_state_path(wh))
+    switched = records.select("bucket").distinct().withColumn("version", F.lit(version))
+    if current is not None:
+        switched = switched.unionByName(current.join(switched, "bucket", "left_anti"))
+    replace_table(switched, wh, "silver", "customer_versions", _token())
+
+
+def _customer_state(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The current version of every bucket. There is one row per bucket in the version table."""
+    current = scan(spark, wh, "silver", "customer_versions")
+    return spark.read.parquet(_customer_state_path(wh)).join(F.broadcast(current), ["version", "bucket"], "left_semi")
+
+
 def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
     """Merge every customer file of `lines` whose batch is not yet applied.
 
-    Only the state buckets that receive incoming ids are read (partition
-    pruning through the join on the bucket column) and rewritten (dynamic
-    partition overwrite). A merge that stops half-way is simply redone: the
-    newest record of a set does not change when records are added twice. The
-    batch list is replaced after the state.
+    Only the state buckets that receive incoming ids are read and written
+    again, as new versions. A merge that stops half-way leaves the old state and
+    is simply redone: the newest record of a set does not change when records
+    are added twice. The batch list is replaced after the state.
     """
     buckets = scan(spark, wh, "silver", "customer_buckets").first().buckets
     applied = scan(spark, wh, "silver", "customer_batches")
@@ -119,15 +133,10 @@ def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame)
     ).persist()
     try:
         touched = incoming.select("bucket").distinct()
-        state = spark.read.parquet(_customer_state_path(wh)).join(touched, "bucket", "left_semi")
+        state = _customer_state(spark, wh).drop("version").join(touched, "bucket", "left_semi")
         merged = newest_customer_records(state.unionByName(incoming)).withColumn("bucket", _customer_bucket(buckets))
         staged = materialise(merged, "customer-merge")
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(_customer_state_path(wh))
-        )
+        _switch_customer_buckets(spark, wh, staged, scan(spark, wh, "silver", "customer_versions"))
     finally:
         incoming.unpersist()
     batches = applied.unionByName(new_lines.select("batch_id")).distinct()
@@ -136,7 +145,7 @@ def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame)
 
 def current_customers(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
     """The clean customer table derived from the merged state (one record per id already)."""
-    return clean_customers(spark.read.parquet(_customer_state_path(wh)).select(*CUSTOMER_COLUMNS), as_of)
+    return clean_customers(_customer_state(spark, wh).select(*CUSTOMER_COLUMNS), as_of)
 
 
 # Products ------------------------------------------------------------------
@@ -162,7 +171,7 @@ def merge_product_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame)
     again replaces exactly its partition.
     """
     _, batches = _product_paths(wh)
-    new_lines = lines.join(_stored_batches(spark, batches), "batch_id", "left_anti")
+    new_lines = lines.join(_applied_batches(spark, wh, "product"), "batch_id", "left_anti")
     incoming = bronze_from_extracts(new_lines, "crm_prd_info")
     (
         incoming.select(*PRODUCT_COLUMNS, "batch_id")
@@ -171,16 +180,14 @@ def merge_product_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame)
         .partitionBy("batch_id")
         .parquet(batches)
     )
+    _record_batches(wh, "product", new_lines)
 
 
 def product_versions(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Every stored raw product version: the initial table plus every merged batch."""
     base, batches = _product_paths(wh)
-    rows = spark.read.parquet(base).select(*PRODUCT_COLUMNS)
-    try:
-        return rows.unionByName(spark.read.parquet(batches).select(*PRODUCT_COLUMNS))
-    except AnalysisException:
-        return rows
+    merged = read_if_written(spark, batches, BRONZE_DDL["crm_prd_info"] + ", batch_id bigint")
+    return spark.read.parquet(base).select(*PRODUCT_COLUMNS).unionByName(merged.select(*PRODUCT_COLUMNS))
 
 
 def current_product_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -225,11 +232,14 @@ def split_accepted_sales(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def _stored_batches(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select("batch_id").distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], "batch_id bigint")
+def _applied_batches(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
+    """Batches that a merge has finished, those that added no rows included."""
+    return read_if_written(spark, wh.table_dir("silver", f"{kind}_batches"), "batch_id bigint")
+
+
+def _record_batches(wh: Warehouse, kind: str, lines: DataFrame) -> None:
+    """Note the batches of `lines` as applied. Called last, when their rows are in place."""
+    materialise(lines.select("batch_id").distinct(), f"{kind}-batches").write.mode("append").parquet(wh.table_dir("silver", f"{kind}_batches"))
 
 
 def append_sales_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
@@ -240,12 +250,10 @@ def append_sales_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -
     """
     sales_path = wh.table_dir("silver", "extract_sales")
     quarantine_path = wh.table_dir("silver", "extract_sales_quarantine")
-    new_lines = lines.join(_stored_batches(spark, sales_path), "batch_id", "left_anti")
+    new_lines = lines.join(_applied_batches(spark, wh, "sales"), "batch_id", "left_anti")
     accepted = bronze_from_extracts(new_lines, "crm_sales_details").persist()
     try:
         clean, quarantined = split_accepted_sales(accepted)
-        # The quarantine goes first: the clean partitions mark a batch as
-        # applied, so they are written last, when everything else is in place.
         for df, path in ((quarantined, quarantine_path), (clean, sales_path)):
             (
                 df.write.mode("overwrite")
@@ -253,13 +261,14 @@ def append_sales_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -
                 .partitionBy("batch_id")
                 .parquet(path)
             )
+        _record_batches(wh, "sales", new_lines)
     finally:
         accepted.unpersist()
 
 
 def stored_extract_sales(spark: SparkSession, wh: Warehouse) -> DataFrame:
     rows = spark.read.parquet(wh.table_dir("silver", "extract_sales"))
-    return rows.select("batch_id", "line_no", *SALES_COLUMNS)
+    return rows.select(F.col("batch_id").cast("bigint"), "line_no", *SALES_COLUMNS)
 
 
 # Queries over a data folder: start from the raw tables in a fresh folder

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import whole_years_between
 from strata.functions.text import key
 from strata.operators.sketches import heavy_hitters
-from strata.plans.gold import STAR_CTES, Star, star_for
+from strata.plans.gold import STAR_CTES, Star, dim_customers, star_for
 from strata.settings import STANDARD_AS_OF
 
 
@@ -124,8 +124,8 @@ def gender_marital_sales(star: Star) -> DataFrame:
     )
 
 
-def customers_by_month(star: Star) -> DataFrame:
-    return star.customers.groupBy(_month("create_date")).agg(_distinct("customer_id", "customers"))
+def customers_by_month(customers: DataFrame) -> DataFrame:
+    return customers.groupBy(_month("create_date")).agg(_distinct("customer_id", "customers"))
 
 
 def order_totals(star: Star) -> DataFrame:
@@ -267,7 +267,7 @@ def sales_by_gender_and_marital_status(
 
 
 def new_customers_by_month(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    return customers_by_month(star_for(spark, data_dir, as_of))
+    return customers_by_month(dim_customers(spark, data_dir, as_of))
 
 
 def order_summary(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:

@@ -9,6 +9,7 @@ keyed window, hence one shuffle each. Every row carries the run's load time
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from strata.operators.columns import drop_null_keys
 from strata.operators.dedup import latest_per_key
 from strata.operators.ordering import ascending_nulls_first
 from strata.operators.versions import derive_end
-from strata.settings import STANDARD_AS_OF
+from strata.settings import STANDARD_AS_OF, fresh_folder
 from strata.sources.schemas import RAW_TABLES
+from strata.sources.storage import Warehouse, create_layers, replace_table, scan
 from strata.sources.tables import read_raw_tables, read_table
 
 
 def _stamp(as_of: _dt.datetime):
-    return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
+    return dates.load_time(as_of).alias("dwh_create_date")
 
 
 def clean_customers(raw: DataFrame, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
@@ -140,31 +142,40 @@ def clean_layer(raw: dict[str, DataFrame], as_of: _dt.datetime = STANDARD_AS_OF)
     return {name: CLEANERS[name](raw[name], as_of) for name in RAW_TABLES}
 
 
-# Queries over a data folder: each reads its raw table and returns the clean rows.
+def load_clean_table(spark: SparkSession, data_dir: str, name: str, as_of: _dt.datetime) -> DataFrame:
+    """Clean one raw table, store it as a new clean table and return the stored rows."""
+    wh = Warehouse(fresh_folder(spark, name))
+    create_layers(spark, wh)
+    clean = CLEANERS[name](read_table(spark, data_dir, name), as_of)
+    replace_table(clean, wh, "silver", name, uuid.uuid4().hex[:12])
+    return scan(spark, wh, "silver", name)
+
+
+# Queries over a data folder: each reads its raw table, stores the clean table and returns it.
 
 
 def silver_crm_cust_info(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    return clean_customers(read_table(spark, data_dir, "crm_cust_info"), as_of)
+    return load_clean_table(spark, data_dir, "crm_cust_info", as_of)
 
 
 def silver_crm_prd_info(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    return clean_products(read_table(spark, data_dir, "crm_prd_info"), as_of)
+    return load_clean_table(spark, data_dir, "crm_prd_info", as_of)
 
 
 def silver_crm_sales_details(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    return clean_order_lines(read_table(spark, data_dir, "crm_sales_details"), as_of)
+    return load_clean_table(spark, data_dir, "crm_sales_details", as_of)
 
 
 def silver_erp_cust_az12(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    return clean_demographics(read_table(spark, data_dir, "erp_cust_az12"), as_of)
+    return load_clean_table(spark, data_dir, "erp_cust_az12", as_of)
 
 
 def silver_erp_loc_a101(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    return clean_locations(read_table(spark, data_dir, "erp_loc_a101"), as_of)
+    return load_clean_table(spark, data_dir, "erp_loc_a101", as_of)
 
 
 def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    return clean_categories(read_table(spark, data_dir, "erp_px_cat_g1v2"), as_of)
+    return load_clean_table(spark, data_dir, "erp_px_cat_g1v2", as_of)
 
 
 def read_clean_layer(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> dict[str, DataFrame]:

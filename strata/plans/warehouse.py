@@ -14,8 +14,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.concurrent import run_all
-from strata.plans.gold import STAR_CTES, dim_customers_from, dim_products_from, fact_from, sales_lines
+from strata.plans.concurrent import results_or_raise, run_all
+from strata.plans.gold import (
+    CUSTOMER_NAMES,
+    PRODUCT_NAMES,
+    STAR_CTES,
+    customer_rows_sql,
+    dim_customers_from,
+    dim_products_from,
+    fact_from,
+    fact_rows_sql,
+    product_rows_sql,
+    sales_lines,
+)
 from strata.plans.silver import CLEANERS
 from strata.settings import STANDARD_AS_OF, fresh_folder, resolve_as_of
 from strata.sources.schemas import GOLD_DDL, RAW_TABLES, SILVER_DDL, column_names
@@ -26,11 +37,10 @@ from strata.sources.storage import (
     create_layers,
     point_table,
     publish_view,
-    replace_table,
     scan,
     write_version,
 )
-from strata.sources.tables import read_raw_tables
+from strata.sources.tables import files_identity, read_raw_tables
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +48,9 @@ GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
 def run_token(raw: dict[str, DataFrame], as_of: _dt.datetime) -> str:
-    """Identity of a run: its load time and the exact raw files it reads."""
+    """Identity of a run: its load time and the raw files it reads, with their lengths and modification times."""
     files = sorted(f for name in RAW_TABLES for f in raw[name].inputFiles())
-    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()[:10]
+    digest = hashlib.sha1(files_identity(raw[RAW_TABLES[0]].sparkSession, files).encode()).hexdigest()[:10]
     return f"{as_of.strftime('%Y%m%dT%H%M%S')}-{digest}"
 
 
@@ -92,43 +102,46 @@ def load_silver_layer(
 
 
 def materialise_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool = False) -> list[tuple[str, int]]:
-    """Write the three star tables from the stored clean layer.
+    """Write the three star tables from the stored clean layer and publish them together.
 
-    The two dimensions are staged concurrently; the fact is built from the
-    dimension versions just stored (or adopted), so its keys always agree
-    with the published dimensions.
+    The two dimensions are staged concurrently, and the fact is built from the
+    staged versions. The catalog switches to the new tables only once all three
+    are complete: after a failure, readers keep the old star with matching keys.
+    A TableLoadError names the table that failed.
     """
 
     def silver(name: str) -> DataFrame:
         return scan(spark, wh, "silver", name)
 
-    def dimension(name: str, build):
+    def version(name: str, build):
         def run() -> str:
             existing = completed_version(spark, wh, "gold", name, token) if reuse else None
             if existing:
                 return existing
-            return write_version(build().select(*column_names(GOLD_DDL[name])), wh, "gold", name, token)
+            try:
+                built = build().select(*column_names(GOLD_DDL[name]))
+            except Exception as exc:  # numbering runs jobs of its own
+                raise TableLoadError(wh.qualified("gold", name), exc) from exc
+            return write_version(built, wh, "gold", name, token)
 
         return run
 
     staged = run_all({
-        "dim_customers": dimension(
+        "dim_customers": version(
             "dim_customers",
             lambda: dim_customers_from(silver("crm_cust_info"), silver("erp_loc_a101"), silver("erp_cust_az12")),
         ),
-        "dim_products": dimension(
+        "dim_products": version(
             "dim_products", lambda: dim_products_from(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
         ),
     })
-    for name in ("dim_customers", "dim_products"):
-        if isinstance(staged[name], BaseException):
-            raise staged[name]
+    staged = results_or_raise(staged)
+    products, customers = (spark.read.parquet(staged[name]) for name in ("dim_products", "dim_customers"))
+    staged |= results_or_raise(run_all({"fact_sales": version(
+        "fact_sales", lambda: fact_from(sales_lines(silver("crm_sales_details"), products, customers, measure=True))
+    )}))
+    for name in GOLD_TABLES:
         point_table(spark, wh, "gold", name, staged[name])
-    fact = fact_from(
-        sales_lines(silver("crm_sales_details"), scan(spark, wh, "gold", "dim_products"),
-                    scan(spark, wh, "gold", "dim_customers"))
-    )
-    replace_table(fact, wh, "gold", "fact_sales", token, reuse)
     return [(name, _rows(spark, wh, "gold", name)) for name in GOLD_TABLES]
 
 
@@ -153,58 +166,32 @@ def refresh(
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
 
-def gold_view_sql(wh: Warehouse) -> dict[str, str]:
-    """SQL of the three gold views over the clean tables.
+def _numbered_view(key: str, first: list[str], names: dict[str, str], bucket: str, rows: str) -> str:
+    """SQL that numbers `rows` without a window over all of them.
 
-    Surrogate keys are numbered without a global window: rows are bucketed
-    by a value monotone in the key order (customer id / 4096, start day), a
-    small per-bucket count table gives each bucket's offset, and
-    row_number() runs within buckets.
+    `bucket` rises with the order of the keys. A count for each bucket gives its
+    first key, and row_number() runs within buckets.
     """
-    s = wh.database("silver")
-    g = wh.database("gold")
-    customers = f"""
-WITH customer_rows AS (
-  SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number, ci.cst_firstname AS first_name,
-         ci.cst_lastname AS last_name, la.cntry AS country, ci.cst_marital_status AS marital_status,
-         CASE WHEN upper(rtrim(ci.cst_gndr)) <> 'N/A' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'n/a') END AS gender,
-         ca.bdate AS birth_date, ci.cst_create_date AS create_date,
-         floor(ci.cst_id / 4096) AS bucket
-  FROM {s}.crm_cust_info ci
-  LEFT JOIN {s}.erp_loc_a101 la ON upper(rtrim(ci.cst_key)) = upper(rtrim(la.cid))
-  LEFT JOIN {s}.erp_cust_az12 ca ON upper(rtrim(ci.cst_key)) = upper(rtrim(ca.cid))),
-sizes AS (SELECT bucket, count(*) AS n FROM customer_rows GROUP BY bucket),
-offsets AS (SELECT bucket, coalesce(sum(n) OVER (ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-              AS first_key FROM sizes)
-SELECT CAST(o.first_key + row_number() OVER (PARTITION BY r.bucket ORDER BY customer_id, customer_number, first_name,
-         last_name, country, marital_status, gender, birth_date, create_date) AS BIGINT) AS customer_key,
-       customer_id, customer_number, first_name, last_name, country, marital_status, gender, birth_date, create_date
-FROM customer_rows r JOIN offsets o ON r.bucket <=> o.bucket"""
-    products = f"""
-WITH product_rows AS (
-  SELECT pm.prd_id AS product_id, pm.prd_key AS product_number, pm.prd_nm AS product_name,
-         pm.cat_id AS category_id, pc.cat AS category, pc.subcat AS subcategory, pc.maintenance,
-         pm.prd_cost AS cost, pm.prd_line AS product_line, pm.prd_start_dt AS start_date,
-         CAST(pm.prd_start_dt AS DATE) AS bucket
-  FROM {s}.crm_prd_info pm
-  LEFT JOIN {s}.erp_px_cat_g1v2 pc ON upper(rtrim(pm.cat_id)) = upper(rtrim(pc.id))
-  WHERE pm.prd_end_dt IS NULL),
-sizes AS (SELECT bucket, count(*) AS n FROM product_rows GROUP BY bucket),
-offsets AS (SELECT bucket, coalesce(sum(n) OVER (ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-              AS first_key FROM sizes)
-SELECT CAST(o.first_key + row_number() OVER (PARTITION BY r.bucket ORDER BY start_date, product_number, product_id,
-         product_name, category_id, category, subcategory, maintenance, cost, product_line) AS BIGINT) AS product_key,
-       product_id, product_number, product_name, category_id, category, subcategory, maintenance, cost,
-       product_line, start_date
-FROM product_rows r JOIN offsets o ON r.bucket <=> o.bucket"""
-    fact = f"""
-SELECT sd.sls_ord_num AS order_number, dp.product_key, dc.customer_key, sd.sls_order_dt AS order_date,
-       sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date, sd.sls_sales AS sales,
-       sd.sls_quantity AS quantity, sd.sls_price AS price
-FROM {s}.crm_sales_details sd
-LEFT JOIN {g}.dim_products dp ON upper(rtrim(sd.sls_prd_key)) = upper(rtrim(dp.product_number))
-LEFT JOIN {g}.dim_customers dc ON dc.customer_id = sd.sls_cust_id"""
-    return {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
+    columns = list(names.values())
+    return f"""
+WITH bucketed AS (SELECT *, {bucket} AS bucket FROM ({rows})),
+starts AS (SELECT bucket, sum(size) OVER (ORDER BY bucket) - size AS start
+           FROM (SELECT bucket, count(*) AS size FROM bucketed GROUP BY bucket))
+SELECT CAST(start + row_number() OVER (PARTITION BY r.bucket ORDER BY {", ".join(dict.fromkeys([*first, *columns]))}) AS BIGINT) AS {key},
+       {", ".join(columns)}
+FROM bucketed r JOIN starts s ON r.bucket <=> s.bucket"""
+
+
+def gold_view_sql(wh: Warehouse) -> dict[str, str]:
+    """SQL of the three gold views over the clean tables."""
+    silver, gold = (lambda name: wh.qualified("silver", name)), (lambda name: wh.qualified("gold", name))
+    customers = customer_rows_sql(silver("crm_cust_info"), silver("erp_loc_a101"), silver("erp_cust_az12"))
+    products = product_rows_sql(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
+    return {
+        "dim_customers": _numbered_view("customer_key", ["customer_id"], CUSTOMER_NAMES, "floor(customer_id / 4096)", customers),
+        "dim_products": _numbered_view("product_key", ["start_date", "product_number"], PRODUCT_NAMES, "CAST(start_date AS DATE)", products),
+        "fact_sales": fact_rows_sql(silver("crm_sales_details"), gold("dim_products"), gold("dim_customers")),
+    }
 
 
 def publish_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -28,10 +28,15 @@ from strata.sources.schemas import BRONZE_DDL, SOURCE_FILES, SourceFile, schema
 
 MAX_REJECTS = 10
 
-_INT = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-_DECIMAL = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
+_INT = r"-?[0-9]+"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_DECIMAL = r"-?[0-9]{1,8}(\.[0-9]{1,2})?"
+
+
+def _is(raw: Column, pattern: str) -> Column:
+    """Whether the whole text has the form; a line break at its end does not."""
+    return raw.rlike(rf"^(?:{pattern})\z")
 
 
 def _typed(raw: Column, kind: str, data_type) -> Column:
@@ -39,13 +44,13 @@ def _typed(raw: Column, kind: str, data_type) -> Column:
     if kind == "text":
         return raw
     if kind == "int":
-        return F.when(raw.rlike(_INT), raw.try_cast("int"))
+        return F.when(_is(raw, _INT), raw.try_cast("int"))
     if kind == "date":
-        return F.when(raw.rlike(_DATE), raw.try_cast("date"))
+        return F.when(_is(raw, _DATE), raw.try_cast("date"))
     if kind == "timestamp":
-        return F.when(raw.rlike(_TIMESTAMP), raw.try_cast("timestamp_ntz"))
+        return F.when(_is(raw, _TIMESTAMP), raw.try_cast("timestamp_ntz"))
     if kind == "decimal":
-        return F.when(raw.rlike(_DECIMAL), raw.try_cast(data_type.simpleString()))
+        return F.when(_is(raw, _DECIMAL), raw.try_cast(data_type.simpleString()))
     raise ValueError(f"unknown field kind {kind}")
 
 
@@ -198,13 +203,13 @@ def _sql_field_checks(source: SourceFile) -> tuple[str, str, list[str]]:
             typed.append(f"{raw} AS {name}")
             continue
         if kind == "int":
-            conv = f"CASE WHEN regexp_full_match({raw}, '{_INT[1:-1]}') THEN try_cast({raw} AS INTEGER) END"
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_INT}') THEN try_cast({raw} AS INTEGER) END"
         elif kind == "date":
-            conv = f"CASE WHEN regexp_full_match({raw}, '{_DATE[1:-1]}') THEN try_cast({raw} AS DATE) END"
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_DATE}') THEN try_cast({raw} AS DATE) END"
         elif kind == "timestamp":
-            conv = f"CASE WHEN regexp_full_match({raw}, '{_TIMESTAMP[1:-1]}') THEN try_cast({raw} AS TIMESTAMP) END"
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_TIMESTAMP}') THEN try_cast({raw} AS TIMESTAMP) END"
         else:
-            conv = f"CASE WHEN regexp_full_match({raw}, '{_DECIMAL[1:-1]}') THEN try_cast({raw} AS DECIMAL(10,2)) END"
+            conv = f"CASE WHEN regexp_full_match({raw}, '{_DECIMAL}') THEN try_cast({raw} AS DECIMAL(10,2)) END"
         bad.append(f"({raw} IS NOT NULL AND ({conv}) IS NULL)")
         typed.append(f"{conv} AS {name}")
     return " OR ".join(bad) or "false", " OR ".join(long) or "false", typed

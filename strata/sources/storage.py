@@ -11,12 +11,12 @@ interrupted run already completed, because every job here is deterministic.
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -73,15 +73,24 @@ def unregister_layers(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def completed_version(spark: SparkSession, wh: Warehouse, layer: str, table: str, token: str) -> str | None:
-    """Folder of a committed version written under `token`, if any."""
-    pattern = f"{wh.table_dir(layer, table)}/{token}-*/_SUCCESS"
+    """Folder of a version completed under `token`, if any."""
+    found = read_if_written(spark, _finished(wh, layer, table, token), "path string").agg(F.min("path")).first()
+    return found[0]
+
+
+def _finished(wh: Warehouse, layer: str, table: str, token: str) -> str:
+    """Where the folders of versions completed under `token` are listed."""
+    return f"{wh.root.rstrip('/')}/finished/{layer}/{table}/{token}"
+
+
+def read_if_written(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at `path`, or an empty one if nothing has been written there."""
     try:
-        markers = spark.read.format("binaryFile").load(pattern).select("path").collect()
-    except AnalysisException:
-        return None
-    if not markers:
-        return None
-    return posixpath.dirname(sorted(r.path for r in markers)[0])
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
 
 
 def write_version(df: DataFrame, wh: Warehouse, layer: str, table: str, token: str) -> str:
@@ -89,6 +98,8 @@ def write_version(df: DataFrame, wh: Warehouse, layer: str, table: str, token: s
     path = f"{wh.table_dir(layer, table)}/{token}-{uuid.uuid4().hex[:12]}"
     try:
         df.write.mode("errorifexists").parquet(path)
+        done = df.sparkSession.createDataFrame([(path,)], "path string").coalesce(1)
+        done.write.mode("append").parquet(_finished(wh, layer, table, token))
     except Exception as exc:
         raise TableLoadError(wh.qualified(layer, table), exc) from exc
     return path

@@ -7,10 +7,11 @@ own partition, so nothing is counted twice and nothing is lost.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.sources.storage import read_if_written
+
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     (
@@ -24,10 +25,7 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 def read_epochs(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """All epochs written to `path` (an empty table before the first epoch)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl + ", epoch bigint")
+    return read_if_written(spark, path, ddl + ", epoch bigint")
 
 
 def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:

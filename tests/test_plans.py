@@ -3,7 +3,7 @@
 import os
 
 from strata.operators.numbering import number_rows
-from strata.plans import gold, silver
+from strata.plans import audits, gold, silver
 from strata.sources.schemas import BRONZE_DDL, schema
 from strata.settings import STANDARD_AS_OF
 
@@ -13,7 +13,6 @@ def _plan(df) -> str:
 
 
 def _raw(spark, data_dir, name):
-    # Read without spreading, as a scan with many splits would be on a cluster.
     return spark.read.schema(schema(BRONZE_DDL[name])).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
@@ -49,3 +48,9 @@ def test_numbering_plan_gathers_only_partition_sizes(spark):
     plan = _plan(number_rows(df, ["a"], "k"))
     assert plan.count("Exchange SinglePartition") == 2  # one per branch of the expansion
     assert "RangePartitioning" not in plan  # the range sort ran once, before the freeze
+
+
+def test_late_batches_read_two_columns(spark, data_root):
+    lines = audits.read_extract_lines(spark, os.path.join(data_root, "sf0.01"))
+    plan = _plan(lines.groupBy("batch_id").agg({"received_at": "min"}))
+    assert "ReadSchema: struct<batch_id:bigint,received_at:timestamp_ntz>" in plan
