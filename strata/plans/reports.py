@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import whole_years_between
 from strata.functions.text import key
+from strata.operators.materialise import materialise
+from strata.operators.numbering import number_rows
 from strata.operators.sketches import heavy_hitters
 from strata.plans.gold import STAR_CTES, Star, dim_customers, star_for
 from strata.settings import STANDARD_AS_OF
@@ -200,6 +202,30 @@ def cohort_sales(star: Star) -> DataFrame:
     ).agg(_distinct("customer_key", "customers"), _lines(), _total("sales", "total_sales"))
 
 
+def customer_segments(star: Star, as_of: _dt.datetime) -> DataFrame:
+    """Recency, frequency and sales of each customer, with a quartile from 1 (worst) to 4 (best) for each.
+
+    A quartile follows from the number of customers with a strictly worse value,
+    so equal values share one. Positions come from the distributed numbering.
+    """
+    day = F.lit(as_of.date())
+    customers = materialise(
+        star.lines.where(F.col("customer_key").isNotNull() & (F.col("order_date") <= day)).groupBy("customer_key").agg(
+            F.date_diff(day, F.max("order_date")).alias("recency_days"),
+            _distinct("order_number", "frequency"),
+            F.coalesce(_total("sales", "s"), F.lit(0)).cast("bigint").alias("monetary"),
+        ),
+        "customer-measures",
+    )
+    total, result = customers.count(), customers
+    for name, worst_first in (("recency", -F.col("recency_days")), ("frequency", F.col("frequency")), ("monetary", F.col("monetary"))):
+        value = worst_first.cast("bigint")
+        worse = number_rows(customers.select(value.alias("_value")), ["_value"], "_place").groupBy("_value").agg((F.min("_place") - 1).alias("_worse"))
+        quartile = (F.floor(F.col("_worse") * 4 / F.lit(max(total, 1))) + 1).cast("int")
+        result = result.withColumn("_value", value).join(worse, "_value").withColumn(f"{name}_quartile", quartile).drop("_value", "_worse")
+    return result
+
+
 def repeat_purchases(star: Star) -> DataFrame:
     """Per month of a customer's first dated order: customers, repeat customers and their share.
 
@@ -298,6 +324,10 @@ def customer_cohort_sales(spark: SparkSession, data_dir: str, as_of: _dt.datetim
     return cohort_sales(star_for(spark, data_dir, as_of))
 
 
+def rfm_segments(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    return customer_segments(star_for(spark, data_dir, as_of), as_of)
+
+
 def repeat_purchase_rate(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
     return repeat_purchases(star_for(spark, data_dir, as_of))
 
@@ -397,6 +427,16 @@ SELECT CAST(year(create_date) AS INTEGER) AS cohort_year, CAST(year(order_date)
        count(DISTINCT customer_key) AS customers, count(*) AS order_lines, CAST(sum(sales) AS BIGINT) AS total_sales
 FROM star GROUP BY 1, 2"""
 
+RFM_SEGMENTS_SQL = f"""WITH {STAR_CTES},
+measures AS (
+  SELECT customer_key, CAST(DATE '{STANDARD_AS_OF.date()}' - max(order_date) AS INTEGER) AS recency_days,
+         count(DISTINCT order_number) AS frequency, CAST(coalesce(sum(sales), 0) AS BIGINT) AS monetary
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date <= DATE '{STANDARD_AS_OF.date()}' GROUP BY customer_key)
+SELECT *, CAST(1 + 4 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_quartile,
+       CAST(1 + 4 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS INTEGER) AS frequency_quartile,
+       CAST(1 + 4 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS INTEGER) AS monetary_quartile
+FROM measures"""
+
 REPEAT_PURCHASE_RATE_SQL = f"""WITH {STAR_CTES},
 per_customer AS (
   SELECT customer_key, min(order_date) AS first_order, count(DISTINCT date_trunc('month', order_date)) AS months

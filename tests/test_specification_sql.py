@@ -29,7 +29,7 @@ for name in [
     "sales_by_product_line", "monthly_sales", "sales_by_country", "sales_by_category", "customer_sales_summary",
     "top_products_by_category", "shipping_performance", "sales_by_age_band", "sales_by_gender_and_marital_status",
     "new_customers_by_month", "order_summary", "yearly_category_growth", "gross_margin_by_category",
-    "customer_cohort_sales", "repeat_purchase_rate",
+    "customer_cohort_sales", "repeat_purchase_rate", "rfm_segments",
 ]:
     CASES.append((getattr(reports, name), getattr(reports, name.upper() + "_SQL")))
 for name in [
