@@ -45,6 +45,21 @@ def _token() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def applied_batches(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
+    """Batches that a merge has finished, those that added no rows included."""
+    return read_if_written(spark, wh.table_dir("silver", f"{kind}_batches"), "batch_id bigint")
+
+
+def record_batches(wh: Warehouse, kind: str, lines: DataFrame) -> None:
+    """Note the batches of `lines` as applied. Called last, when their rows are in place."""
+    materialise(lines.select("batch_id").distinct(), f"{kind}-batches").write.mode("append").parquet(wh.table_dir("silver", f"{kind}_batches"))
+
+
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Store rows in one partition for each batch_id. A batch written again replaces its own partition only."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 # Customers -----------------------------------------------------------------
 
 
@@ -171,16 +186,9 @@ def merge_product_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame)
     again replaces exactly its partition.
     """
     _, batches = _product_paths(wh)
-    new_lines = lines.join(_applied_batches(spark, wh, "product"), "batch_id", "left_anti")
-    incoming = bronze_from_extracts(new_lines, "crm_prd_info")
-    (
-        incoming.select(*PRODUCT_COLUMNS, "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(batches)
-    )
-    _record_batches(wh, "product", new_lines)
+    new_lines = lines.join(applied_batches(spark, wh, "product"), "batch_id", "left_anti")
+    write_batches(bronze_from_extracts(new_lines, "crm_prd_info").select(*PRODUCT_COLUMNS, "batch_id"), batches)
+    record_batches(wh, "product", new_lines)
 
 
 def product_versions(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -232,16 +240,6 @@ def split_accepted_sales(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def _applied_batches(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
-    """Batches that a merge has finished, those that added no rows included."""
-    return read_if_written(spark, wh.table_dir("silver", f"{kind}_batches"), "batch_id bigint")
-
-
-def _record_batches(wh: Warehouse, kind: str, lines: DataFrame) -> None:
-    """Note the batches of `lines` as applied. Called last, when their rows are in place."""
-    materialise(lines.select("batch_id").distinct(), f"{kind}-batches").write.mode("append").parquet(wh.table_dir("silver", f"{kind}_batches"))
-
-
 def append_sales_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
     """Append clean lines of not-yet-stored batches, one partition per batch.
 
@@ -250,18 +248,13 @@ def append_sales_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -
     """
     sales_path = wh.table_dir("silver", "extract_sales")
     quarantine_path = wh.table_dir("silver", "extract_sales_quarantine")
-    new_lines = lines.join(_applied_batches(spark, wh, "sales"), "batch_id", "left_anti")
+    new_lines = lines.join(applied_batches(spark, wh, "sales"), "batch_id", "left_anti")
     accepted = bronze_from_extracts(new_lines, "crm_sales_details").persist()
     try:
         clean, quarantined = split_accepted_sales(accepted)
-        for df, path in ((quarantined, quarantine_path), (clean, sales_path)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
-        _record_batches(wh, "sales", new_lines)
+        write_batches(quarantined, quarantine_path)
+        write_batches(clean, sales_path)
+        record_batches(wh, "sales", new_lines)
     finally:
         accepted.unpersist()
 
@@ -301,23 +294,23 @@ def append_sales_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 # applied to the raw rows plus every accepted extract line.
 
 
-_ALL_CUSTOMER_ROWS = (
+ALL_CUSTOMER_ROWS_SQL = (
     f"(SELECT {', '.join(CUSTOMER_COLUMNS)} FROM crm_cust_info UNION ALL "
     f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM ({BRONZE_SQL['crm_cust_info']}) b)"
 )
 UPSERT_CUSTOMERS_FROM_EXTRACTS_SQL = (
     "SELECT * EXCLUDE (dwh_create_date) FROM ("
-    + CLEAN_CUSTOMERS_SQL.replace("FROM crm_cust_info", f"FROM {_ALL_CUSTOMER_ROWS} all_rows")
+    + CLEAN_CUSTOMERS_SQL.replace("FROM crm_cust_info", f"FROM {ALL_CUSTOMER_ROWS_SQL} all_rows")
     + ") merged"
 )
 
-_ALL_PRODUCT_ROWS = (
+ALL_PRODUCT_ROWS_SQL = (
     f"(SELECT {', '.join(PRODUCT_COLUMNS)} FROM crm_prd_info UNION ALL "
     f"SELECT {', '.join(PRODUCT_COLUMNS)} FROM ({BRONZE_SQL['crm_prd_info']}) b)"
 )
 MERGE_PRODUCT_VERSIONS_SQL = (
     "SELECT * EXCLUDE (dwh_create_date) FROM ("
-    + CLEAN_PRODUCTS_SQL.replace("FROM crm_prd_info", f"FROM {_ALL_PRODUCT_ROWS} all_rows")
+    + CLEAN_PRODUCTS_SQL.replace("FROM crm_prd_info", f"FROM {ALL_PRODUCT_ROWS_SQL} all_rows")
     + ") merged"
 )
 

@@ -103,4 +103,4 @@ def test_batches_without_rows_are_applied_once(spark):
         [(7, dt.datetime(2024, 1, 1), "source_crm/sales_details.csv", 1, "header")], "batch_id long, received_at timestamp_ntz, source string, line_no int, line string"
     )
     incremental.append_sales_batches(spark, wh, lines)
-    assert [r.batch_id for r in incremental._applied_batches(spark, wh, "sales").collect()] == [7]
+    assert [r.batch_id for r in incremental.applied_batches(spark, wh, "sales").collect()] == [7]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import audits, bronze, gold, reports, silver, warehouse
+from strata.plans import audits, baskets, bronze, deliveries, gold, history, reports, silver, warehouse
 from strata.sources import extracts
 from tests.compare import assert_same_rows
 
@@ -23,6 +23,11 @@ CASES = [
     (warehouse.load_silver, warehouse.LOAD_SILVER_SQL),
     (warehouse.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
     (warehouse.publish_gold_views, warehouse.PUBLISH_GOLD_VIEWS_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (history.dim_customers_history, history.DIM_CUSTOMERS_HISTORY_SQL),
+    (history.sales_at_product_version, history.SALES_AT_PRODUCT_VERSION_SQL),
+    (history.restated_months, history.RESTATED_MONTHS_SQL),
+    (deliveries.update_star_from_deliveries, deliveries.UPDATE_STAR_FROM_DELIVERIES_SQL),
 ]
 CASES += [(getattr(bronze, f"bronze_{t}"), sql) for t, sql in extracts.BRONZE_SQL.items()]
 for name in [
