@@ -31,6 +31,8 @@ from strata.llm.tables import packed, read_table, saved
 BITS = 64
 #: A bucket with more fingerprints than this resolves its links through half-way points, which costs 65 rows each.
 CROWDED = 64
+#: A group with more than this share of all rows counts as frequent; there are fewer such groups than the inverse.
+FREQUENT_SHARE = 1e-4
 #: Shingles hashed at once; bounds memory on very long texts.
 CHUNK = 1 << 16
 
@@ -162,21 +164,40 @@ def linked_prints(prints: DataFrame, max_distance: int) -> DataFrame:
     return pairs.union(met.select(F.explode("around").alias("a"), F.array_min("around").alias("b")))
 
 
+def frequent(groups: DataFrame, size: str) -> DataFrame:
+    """The groups that hold more than FREQUENT_SHARE of all rows, for a broadcast. Column `size` counts each group's rows."""
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    return groups.filter(F.col(size) > max(1, FREQUENT_SHARE * total))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Every row with its group's columns. Rows of frequent groups stay where they are, so that no task gets a large group."""
+    large = frequent(groups, size)
+    rest = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(large), key).union(rest.join(groups, key))
+
+
 def print_classes(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Every fingerprint of (`id`, `print`) with `class_id`, the smallest id reachable, and `leads`.
+    """Every fingerprint of (`id`, `print`) with `copies`, `first_id`, `class_id` and `leads`.
 
-    One fingerprint of each class leads: that of the smallest id. Null ids count
-    as larger than all others; a class with null ids only has a null class_id.
+    `copies` counts its rows and `first_id` is their smallest id; `class_id` is the
+    smallest id reachable. One fingerprint of each class leads: that of the smallest
+    id. Null ids count as larger than all others; a class with null ids only has a
+    null class_id.
     """
     order = F.struct(F.col("id").isNull().alias("missing"), F.col("id"), F.col("print"))
-    first = saved(prints.groupBy("print").agg(F.min(order).alias("first")))
+    first = saved(prints.groupBy("print").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies")))
     components = connected_components(linked_prints(first.select("print"), max_distance))
-    named = first.join(components.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component")
-    )
-    lowest = named.groupBy("component").agg(F.min("first").alias("lowest"))
-    return named.join(lowest, "component").select(
-        "print", F.col("lowest.id").alias("class_id"), (F.col("lowest.print") == F.col("print")).alias("leads")
+    named = saved(first.join(components.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print")))
+    lowest = saved(named.groupBy("component").agg(F.min("first").alias("lowest"), F.count(F.lit(1)).alias("members")))
+    return saved(
+        join_groups(named, lowest, "component", "members").select(
+            "print",
+            "copies",
+            F.col("first.id").alias("first_id"),
+            F.col("lowest.id").alias("class_id"),
+            (F.col("lowest.print") == F.col("print")).alias("leads"),
+        )
     )
 
 
@@ -187,16 +208,24 @@ def label_near_copies(docs: DataFrame, shingle_words: int, max_distance: int, id
     are linked like any other. Repeated rows each get a row.
     """
     prints = saved(docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("print")))
-    return prints.join(print_classes(prints, max_distance).select("print", "class_id"), "print").select("id", "print", "class_id")
+    return join_groups(prints, print_classes(prints, max_distance), "print", "copies").select("id", "print", "class_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row of `docs` from each class of near copies, that with the smallest id, with all its columns."""
+    """One row of `docs` from each class of near copies, that with the smallest id, with all its columns.
+
+    Rows with a null id are kept only if their class has no other, and of rows
+    that repeat the smallest id one is kept. Copies of a frequent fingerprint are
+    dropped where they are read.
+    """
     prints = saved(docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("print")))
+    classes, row_id = print_classes(prints, max_distance), F.col(f"doc.`{id_column}`")
     rows = packed(docs).select("doc", fingerprint_column(F.col(f"doc.`{text_column}`"), shingle_words).alias("print"))
-    first = Window.partitionBy("print").orderBy(F.asc_nulls_last(F.col(f"doc.`{id_column}`")))
-    alone = rows.withColumn("place", F.row_number().over(first)).filter("place = 1")
-    return alone.join(print_classes(prints, max_distance).filter("not leads"), "print", "left_anti").select("doc.*")
+    large = F.broadcast(frequent(classes, "copies").select("print", "first_id", "copies"))
+    rows = rows.join(large, "print", "left").filter(F.col("copies").isNull() | row_id.eqNullSafe(F.col("first_id")))
+    order = Window.partitionBy("print").orderBy(F.asc_nulls_last(row_id))
+    alone = rows.withColumn("place", F.row_number().over(order)).filter("place = 1")
+    return alone.join(classes.filter("not leads").select("print"), "print", "left_anti").select("doc.*")
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:

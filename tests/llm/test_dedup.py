@@ -1,6 +1,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from strata.llm import components, exact_dedup, near_dedup
 from tests.llm.rows import ODD, SCHEMA, documents
@@ -82,6 +83,21 @@ def test_near_copies_match_a_search_over_all_pairs(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(set(expected.values()))
 
 
+def test_one_row_stays_of_a_group_with_repeated_and_null_ids(spark):
+    rows = [(7, "a b"), (7, "A  b"), (None, "a b"), (9, "a b"), (None, "c d e"), (None, "c d e"), (3, "f g h")]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in rows], SCHEMA)
+    left = [(r["doc_id"], r["text"].lower().split()) for r in near_dedup.drop_near_copies(docs, 3, 2).collect()]
+    assert len(left) == 3 and (7, ["a", "b"]) in left and (None, ["c", "d", "e"]) in left and (3, ["f", "g", "h"]) in left
+
+
+def test_rows_of_frequent_and_rare_groups_find_their_group(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 20000, 0, id) AS key")
+    groups = rows.groupBy("key").agg(F.count("id").alias("size"), F.min("id").alias("first"))
+    assert [tuple(r) for r in near_dedup.frequent(groups, "size").collect()] == [(0, 20_000, 0)]
+    joined = near_dedup.join_groups(rows, groups, "key", "size")
+    assert joined.filter("first = key").select("id").distinct().count() == joined.count() == 30_000
+
+
 def test_thresholds_leave_no_pair_out(spark):
     prints = spark.createDataFrame([(draw,) for draw in {random.Random(i).getrandbits(64) - 2**63 for i in range(500)}], "print long")
     total, both = near_dedup.bit_statistics(prints)
