@@ -1,11 +1,14 @@
 """URL filter: rules first, then templates learnt from labelled pages.
 
-The paths of each host form a tree of segments. Most segments vary from page to
-page and become wildcards. A segment keeps a branch of its own only if many pages
-have it and its pages are blocked clearly more or less often than its siblings';
-all other branches are merged into the wildcard. Each path of the tree is a
-template, and the share of blocked pages among its labelled ones, smoothed,
-decides on the pages without a rule.
+The paths of each host form a tree of segments. A template is a section of it, the
+path without the page's name, at any depth and of any size. Only its own labels
+speak for it: a section without labels is not judged by the sections beside it.
+
+Segments with a digit, such as years and article numbers, are values rather than
+names. Sections that differ only in values count as alike as far as their labels
+agree: each labelled one is a single vote on those with few labels or none. In the
+same way each path is one vote in its section, however many pages share it, and
+has a template of its own for those pages.
 """
 
 from __future__ import annotations
@@ -15,13 +18,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.tables import ascii_lower, broadcast_within, read_table, saved
 
-#: Path segments that a template tells apart; what follows them is one wildcard.
-DEPTH = 3
-#: A segment needs so many pages, and this share of its parent's, for a branch of its own.
-BRANCH_PAGES, BRANCH_SHARE = 20, 0.05
-#: Standard errors between the blocked shares of a branch and of its siblings.
-APART = 2.0
-#: Pages are taken for blocked at this share, before any label, with the weight of so many labels.
+#: A segment with a digit.
+_VALUE = "(?<=/)[^/0-9]*+[0-9][^/]*+"
+#: Pages are taken for blocked at this share, before any label, with the weight of so many labels or votes.
 PRIOR_SHARE, PRIOR_LABELS = 0.1, 2.0
 BLOCKED_FROM = 0.5
 
@@ -57,53 +56,51 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
-def _own_branches(pages: DataFrame) -> DataFrame:
-    """(`host`, `node`, `segment`) of the segments that differ from their siblings."""
-    sums = [F.sum(c).alias(c) for c in ("pages", "labels", "blocked")]
-    children = pages.groupBy("host", "node", "segment").agg(*sums)
-    parents = children.groupBy("host", "node").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "labels", "blocked")])
-    rest, pooled = F.col("all_labels") - F.col("labels"), F.col("all_blocked") / F.col("all_labels")
-    gap = F.abs(F.col("blocked") / F.col("labels") - (F.col("all_blocked") - F.col("blocked")) / rest)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labels") + 1 / rest))
-    return (
-        children.filter(F.col("pages") >= BRANCH_PAGES)
-        .join(parents, ["host", "node"])
-        .filter((F.col("pages") >= BRANCH_SHARE * F.col("all_pages")) & (F.col("labels") > 0) & (rest > 0))
-        .filter(gap > APART * error)
-        .select("host", "node", "segment")
-    )
-
+def section_of(path: Column) -> Column:
+    """The path without the page's name. A slash after a value ends the name; after a word it ends a section."""
+    return F.regexp_replace(F.regexp_replace(path, f"({_VALUE})/+$", "$1"), "/[^/]*$", "")
 
-def with_templates(pages: DataFrame) -> DataFrame:
-    """`pages` (`id`, `host`, `path`, `is_blocked`, ...) with the `template` of each page.
 
-    `is_blocked` is a page's label: true, false, or null for none.
-    """
-    pages = pages.withColumns({
-        "segments": F.split(F.regexp_replace("path", "^/", ""), "/"),
-        "node": F.lit(""),
-        "pages": F.lit(1),
-        "labels": F.col("is_blocked").isNotNull().cast("int"),
-        "blocked": F.coalesce(F.col("is_blocked").cast("int"), F.lit(0)),
-    })
-    for depth in range(DEPTH):
-        pages = pages.withColumn("segment", F.coalesce(F.get("segments", F.lit(depth)), F.lit("")))
-        own = broadcast_within(saved(_own_branches(pages).withColumn("own", F.lit(True))))
-        step = F.when(F.col("own"), F.col("segment")).otherwise("*")
-        pages = pages.join(own, ["host", "node", "segment"], "left").withColumn("node", F.concat("node", F.lit("/"), step)).drop("own", "segment")
-    return pages.withColumn("template", F.concat("host", "node")).drop("segments", "node", "pages")
+def _smoothed(blocked: Column, number: Column, before: Column | float) -> Column:
+    """The share of `blocked` among `number` labels or votes, none for null, drawn towards the share `before`."""
+    none = F.lit(0)
+    return (F.coalesce(blocked, none) + before * PRIOR_LABELS) / (F.coalesce(number, none) + PRIOR_LABELS)
 
 
 def judge(pages: DataFrame) -> DataFrame:
     """`pages` with the `template` of each, the template's `blocked_share` and the `verdict`, allow or block.
 
-    Templates without labelled pages have the prior share, so their pages are allowed.
+    `pages` has `id`, `host`, `path` and `is_blocked`, a page's label: true, false, or
+    null for none. A label decides on its own page, and the template on all others.
+    Templates without any evidence have the prior share, so their pages are allowed.
     """
-    pages = with_templates(pages)
-    share = (F.sum("blocked") + PRIOR_SHARE * PRIOR_LABELS) / (F.sum("labels") + PRIOR_LABELS)
-    shares = broadcast_within(saved(pages.groupBy("template").agg(share.alias("blocked_share"))))
-    verdict = F.when(F.col("blocked_share") >= BLOCKED_FROM, "block").otherwise("allow")
-    return pages.drop("labels", "blocked").join(shares, "template").withColumn("verdict", verdict)
+    pages = pages.withColumn("section", section_of(F.col("path"))).withColumn("shape", F.regexp_replace("section", _VALUE, "*"))
+    label = F.col("is_blocked").cast("int")
+    paths = saved(
+        pages.groupBy("host", "shape", "section", "path")
+        .agg(F.count(label).alias("labels"), F.sum(label).alias("blocked"), F.count(F.lit(1)).alias("pages"))
+        .filter("labels > 0")
+    )
+    votes = lambda share: (F.count(F.lit(1)).alias("votes"), F.sum(share).alias("for_block"))
+    sections = saved(paths.groupBy("host", "shape", "section").agg(*votes(F.col("blocked") / F.col("labels"))))
+    shapes = sections.filter("shape != section").groupBy("host", "shape").agg(*votes(F.col("for_block") / F.col("votes")))
+    shapes = saved(shapes.select("host", "shape", _smoothed(F.col("for_block"), F.col("votes"), PRIOR_SHARE).alias("shape_share")))
+    sections = sections.select("host", "section", "votes", "for_block")
+    # The label of a path's only page decides already.
+    shared = saved(paths.filter("pages > labels").select("host", "path", "labels", "blocked"))
+
+    pages = pages.join(broadcast_within(shapes), ["host", "shape"], "left")
+    pages = pages.join(broadcast_within(sections), ["host", "section"], "left").join(broadcast_within(shared), ["host", "path"], "left")
+    own_path, own_section = F.col("labels").isNotNull(), F.col("votes").isNotNull() | F.col("shape_share").isNull()
+    share = _smoothed(F.col("for_block"), F.col("votes"), F.coalesce("shape_share", F.lit(PRIOR_SHARE)))
+    share = F.when(own_path, _smoothed(F.col("blocked"), F.col("labels"), share)).otherwise(share)
+    # The page's name and what may follow it.
+    section = F.concat(F.when(own_section, F.col("section")).otherwise(F.col("shape")), F.lit("/*/*"))
+    return pages.withColumns({
+        "template": F.concat("host", F.when(own_path, F.col("path")).otherwise(section)),
+        "blocked_share": share,
+        "verdict": F.when(F.coalesce("is_blocked", share >= BLOCKED_FROM), "block").otherwise("allow"),
+    }).drop("section", "shape", "shape_share", "votes", "for_block", "labels", "blocked")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
