@@ -32,11 +32,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Hexadecimal digests of MD5, SHA-1 and SHA-2; UUIDs; names and numbers joined by separators.
+#: Hexadecimal digests of MD5, SHA-1 and SHA-2; UUIDs; numbers joined by separators.
 _KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*|[+/_=-]+.*)"
+    r"|[0-9+/_=-]*)"
 )
 
 
@@ -56,8 +56,9 @@ def find_secrets(text: str | None, tokenizer: tiktoken.Encoding) -> list[tuple[s
     for run in _RUN.finditer(text):  # keys and digests lie within such runs
         start, end = run.span()
         inside = [("access", *m.span()) for m in ACCESS.finditer(text, start, end)] + [("hex", *m.span()) for m in HEX.finditer(text, start, end)]
-        if not inside and not _KNOWN.fullmatch(run[0]) and end - start < RANDOM_BELOW * len(tokenizer.encode_ordinary(run[0])):
-            inside.append(("random", start, end))
+        value = run[0].lstrip("+/_=-")
+        if not inside and len(value) > 18 and not _KNOWN.fullmatch(value) and len(value) < RANDOM_BELOW * len(tokenizer.encode_ordinary(value)):
+            inside.append(("random", end - len(value), end))
         found += inside
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
