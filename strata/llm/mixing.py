@@ -1,59 +1,69 @@
-"""Mixing sources to target weights with a Pfair schedule.
-
-Every source is cut into blocks of about equal length. With a weight of w, block
-k of a source is released at k/w and due at (k+1)/w (rounded outwards), and of the
-released blocks the one due earliest comes next. Each source then stays less than
-one block away from its weight in every prefix of the mix.
-
-Weights are whole slots in a frame, so the schedule repeats frame by frame. Only
-one frame is scheduled, whatever the size of the corpus: the place of any block
-follows from its number. Once a source is used up, its slots fall away and the
-others go on at their own weights. No document is dropped or repeated.
+"""Mixing sources to target weights with Pfair schedules of two.
+
+Every source is cut into blocks of about equal length. The two lightest sources
+form a group, which takes their place, and so on until one group holds all. Each
+group deals its slots to its two members by their exact weights: block k of a member
+with the share p comes at (k + 1/2) / p, so a member is never more than half a block
+away from its share. Over all groups, each source stays less than two blocks away
+from its weight in every prefix of the mix, however long.
+
+The place of any block follows from its number, whatever the size of the corpus and
+the number of sources. Once a source is used up, its slots fall away and the others
+go on at their own weights. No document is dropped or repeated.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from strata.llm.tables import packed, read_table
+from strata.llm.tables import broadcast_within, packed, read_table
 
-#: Slots in one frame; weights are rounded to so many parts.
-FRAME = 1000
+#: A member's share of its group in whole parts, as fine as floating-point weights are.
+PARTS = 10**15
+MOST_SOURCES = 1000
 #: Characters in a block.
 BLOCK_CHARS = 100_000
 #: About so many documents are put in order at once.
 BUCKET_ROWS = 20_000
 
 
-def frame_slots(weights: dict[str | None, float], frame: int = FRAME) -> dict[str | None, int]:
-    """Slots of each source, `frame` in all, as near to the weights as whole slots get; each source has one at least."""
-    if len(weights) > frame:
-        raise ValueError(f"{len(weights)} sources do not fit into a frame of {frame} slots")
-    exact = {s: w / sum(weights.values()) * frame for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    while weights and sum(slots.values()) < frame:
-        slots[max(slots, key=lambda s: exact[s] - slots[s])] += 1
-    while sum(slots.values()) > frame:
-        slots[max((s for s in slots if slots[s] > 1), key=lambda s: slots[s] - exact[s])] -= 1
-    return slots
-
-
-def schedule(slots: dict[str | None, int]) -> list[tuple[str | None, int]]:
-    """(source, number of its block) in each slot of one frame, earliest deadline first among released blocks."""
-    frame, names = sum(slots.values()), list(slots)
-    blocks = sorted((k * frame // slots[s], ceil((k + 1) * frame / slots[s]), i, k) for i, s in enumerate(names) for k in range(slots[s]))
-    ready, placed = [], []
-    for slot in range(frame):
-        while blocks and blocks[0][0] <= slot:
-            heappush(ready, blocks.pop(0)[1:])
-        _, i, k = heappop(ready)
-        placed.append((names[i], k))
-    return placed
+def group_shares(weights: dict[str | None, float]) -> dict[str | None, list[tuple[int, bool]]]:
+    """For each source, its share in PARTS of the group it is in, then that group's share of the next, up to all.
+
+    The flag tells the two members of a group apart.
+    """
+    names = list(weights)
+    heap = [(weights[s], i) for i, s in enumerate(names)]
+    heapify(heap)
+    above: dict[int, tuple[int, int, bool]] = {}  # by member: its group, share and flag
+    for group in range(len(names), 2 * len(names) - 1):
+        (light, a), (heavy, b) = heappop(heap), heappop(heap)
+        share = min(max(round(light / (light + heavy) * PARTS), 1), PARTS - 1)
+        above[a], above[b] = (group, share, True), (group, PARTS - share, False)
+        heappush(heap, (light + heavy, group))
+    shares = {}
+    for member, name in enumerate(names):
+        shares[name] = []
+        while member in above:
+            member, share, first = above[member]
+            shares[name].append((share, first))
+    return shares
+
+
+def slot_of(block: Column, shares: Column) -> Column:
+    """The slot in the mix of a source's block, by the source's `group_shares` as an array of (`share`, `first`)."""
+
+    def in_group(slot: Column, member: Column) -> Column:
+        middle = (2 * slot + 1).cast("decimal(20,0)") * F.lit(PARTS).cast("decimal(16,0)")
+        # Of a slot that both members reach exactly, the first has the one before.
+        return F.call_function("div", middle - member["first"].cast("int").cast("decimal(1,0)"), (2 * member["share"]).cast("decimal(17,0)"))
+
+    return F.aggregate(shares, block.cast("long"), in_group)
 
 
 def _chars(docs: DataFrame, size_column: str, column: Column) -> Column:
@@ -63,11 +73,11 @@ def _chars(docs: DataFrame, size_column: str, column: Column) -> Column:
 
 
 def source_sizes(docs: DataFrame, size_column: str = "text", source_column: str = "source") -> list[Row]:
-    """(`source`, `rows`, `chars`) of every source; raises if there are more than fit into a frame."""
+    """(`source`, `rows`, `chars`) of every source; raises if there are more than MOST_SOURCES."""
     rows = docs.select(F.col(source_column).alias("source"), _chars(docs, size_column, F.col(size_column)).alias("chars"))
-    found = rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), F.sum("chars").alias("chars")).limit(FRAME + 1).collect()
-    if len(found) > FRAME:
-        raise ValueError(f"there are more than {FRAME} sources; group them first")
+    found = rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), F.sum("chars").alias("chars")).limit(MOST_SOURCES + 1).collect()
+    if len(found) > MOST_SOURCES:
+        raise ValueError(f"there are more than {MOST_SOURCES} sources; group them first")
     return sorted(found, key=lambda r: (r["source"] is None, r["source"] or ""))
 
 
@@ -96,19 +106,19 @@ def mix(
     """
     if missing := [r["source"] for r in sizes if weights.get(r["source"], 0) <= 0]:
         raise ValueError(f"sources without a positive weight: {missing}")
-    slots = frame_slots({r["source"]: weights[r["source"]] for r in sizes})
+    shares = group_shares({r["source"]: weights[r["source"]] for r in sizes})
     numbers = {r["source"]: i for i, r in enumerate(sizes)}
     spark = docs.sparkSession
     of_source = spark.createDataFrame(
-        [(r["source"], numbers[r["source"]], ceil(r["rows"] / BUCKET_ROWS), slots[r["source"]]) for r in sizes], "name string, number int, buckets int, share int"
+        [(r["source"], numbers[r["source"]], ceil(r["rows"] / BUCKET_ROWS), shares[r["source"]]) for r in sizes],
+        "name string, number int, buckets int, shares array<struct<share:long,first:boolean>>",
     )
-    frame = spark.createDataFrame([(numbers[s], k, slot) for slot, (s, k) in enumerate(schedule(slots))], "number int, turn long, in_frame long")
 
     row_id = F.col(f"doc.`{id_column}`")
     rows = packed(docs).select(
         "doc", F.col(f"doc.`{source_column}`").alias("source"), _chars(docs, size_column, F.col(f"doc.`{size_column}`")).alias("chars"), F.xxhash64(row_id).alias("order")
     )
-    rows = rows.join(F.broadcast(of_source), F.col("source").eqNullSafe(F.col("name")))
+    rows = rows.join(broadcast_within(of_source), F.col("source").eqNullSafe(F.col("name")))
     # Buckets are ranges of the order, so a source of any size is put in order by many tasks.
     rows = rows.withColumn("bucket", F.floor((F.col("order") / 2.0**64 + 0.5) * F.col("buckets")))
     before = (Window.unboundedPreceding, -1)
@@ -117,9 +127,7 @@ def mix(
     ahead = F.sum("chars").over(Window.partitionBy("number", "bucket").orderBy("order", row_id).rowsBetween(*before))
     placed = rows.withColumn("ahead", ahead).join(bases, ["number", "bucket"])
     placed = placed.withColumn("place", F.coalesce("base", F.lit(0)) + F.coalesce("ahead", F.lit(0))).withColumn("block", F.floor(F.col("place") / block_chars))
-    return placed.withColumn("turn", F.col("block") % F.col("share")).join(F.broadcast(frame), ["number", "turn"]).select(
-        "doc", "source", "block", (F.floor(F.col("block") / F.col("share")) * FRAME + F.col("in_frame")).alias("slot"), "place"
-    )
+    return placed.select("doc", "source", "block", slot_of(F.col("block"), F.col("shares")).alias("slot"), "place")
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm import mixing
@@ -6,14 +7,27 @@ from tests.llm.rows import ODD, documents
 
 
 @pytest.mark.parametrize("weights", [{"a": 5, "b": 3, None: 2}, {"a": 1}, {f"s{i}": 1 / (i + 1) for i in range(40)}, {"a": 1e9, "b": 1e-9}])
-def test_every_prefix_stays_within_a_block_of_the_weights(weights):
-    slots = mixing.frame_slots(weights)
-    assert sum(slots.values()) == mixing.FRAME and min(slots.values()) > 0
-    done = dict.fromkeys(slots, 0)
-    for slot, (source, block) in enumerate(mixing.schedule(slots), 1):
+def test_every_prefix_stays_within_a_block_of_the_weights(spark, weights):
+    blocks = scheduled(spark, weights, range(1000)).filter("slot < 1000").orderBy("slot").collect()
+    assert [r["slot"] for r in blocks] == list(range(1000))
+    done = dict.fromkeys(weights, 0)
+    for slot, (source, block, _) in enumerate(blocks, 1):
         assert block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - slot * n / mixing.FRAME) < 1 for s, n in slots.items())
+        assert all(abs(done[s] - slot * w / sum(weights.values())) < 1 for s, w in weights.items())
+
+
+def scheduled(spark, weights, blocks):
+    """(`source`, `block`, `slot`) of the given blocks of each source."""
+    rows = [(s, k, shares) for s, shares in mixing.group_shares(weights).items() for k in blocks]
+    table = spark.createDataFrame(rows, "source string, block long, shares array<struct<share:long,first:boolean>>")
+    return table.select("source", "block", mixing.slot_of(F.col("block"), F.col("shares")).alias("slot"))
+
+
+def test_long_mixes_follow_the_exact_weights(spark):
+    weights = {f"s{i}": (i + 1) ** 0.5 for i in range(20)} | {"rare": 1e-4}
+    for source, block, slot in scheduled(spark, weights, [10**3, 10**6, 10**9]).collect():
+        assert abs(slot * weights[source] / sum(weights.values()) - block) < 2
 
 
 def test_mix_keeps_every_row_and_follows_the_weights(spark, monkeypatch):
