@@ -25,7 +25,6 @@ from strata.llm.tables import broadcast_within, packed, read_table
 
 #: A member's share of its group in whole parts, as fine as floating-point weights are.
 PARTS = 10**15
-MOST_SOURCES = 1000
 #: Characters in a block.
 BLOCK_CHARS = 100_000
 #: About so many documents are put in order at once.
@@ -73,11 +72,9 @@ def _chars(docs: DataFrame, size_column: str, column: Column) -> Column:
 
 
 def source_sizes(docs: DataFrame, size_column: str = "text", source_column: str = "source") -> list[Row]:
-    """(`source`, `rows`, `chars`) of every source; raises if there are more than MOST_SOURCES."""
+    """(`source`, `rows`, `chars`) of every source."""
     rows = docs.select(F.col(source_column).alias("source"), _chars(docs, size_column, F.col(size_column)).alias("chars"))
-    found = rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), F.sum("chars").alias("chars")).limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"there are more than {MOST_SOURCES} sources; group them first")
+    found = rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), F.sum("chars").alias("chars")).collect()
     return sorted(found, key=lambda r: (r["source"] is None, r["source"] or ""))
 
 

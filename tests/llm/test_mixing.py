@@ -44,6 +44,13 @@ def test_mix_keeps_every_row_and_follows_the_weights(spark, monkeypatch):
     assert all(abs(start.count(s) - 50 * w) <= 20 for s, w in weights.items())
 
 
+def test_any_number_of_sources(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.format_string("site%d.net", F.col("id") % 1500).alias("source"), F.lit("text").alias("text"))
+    sizes = mixing.source_sizes(docs)
+    mixed = mixing.mix(docs, mixing.tempered_weights(sizes, 0.5), sizes)
+    assert mixed.agg(F.count("doc"), F.count_distinct("slot")).first() == (3000, 1500)
+
+
 def test_odd_rows_and_missing_weights(spark):
     docs = documents(spark, *ODD)
     sizes = mixing.source_sizes(docs)
