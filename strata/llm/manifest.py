@@ -79,8 +79,8 @@ class OpenTree:
         self._add(level + 1, hashlib.sha256("".join(digests).encode()).hexdigest(), nodes[0][1])
 
 
-def _append_all(block: pa.Table) -> tuple[OpenTree, str]:
-    tree = OpenTree(min(BLOCK_LEVELS, block["levels"][0].as_py()))
+def _append_all(block: pa.Table, levels: int) -> tuple[OpenTree, str]:
+    tree = OpenTree(min(levels, block["levels"][0].as_py()))
     for node in block["node"].to_pylist():
         tree.append(node)
     return tree, tree.close()
@@ -99,7 +99,7 @@ def append_rounds(nodes: DataFrame) -> list[DataFrame]:
     def root(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
         levels = max(block["levels"][0].as_py() - BLOCK_LEVELS, 0)
-        return pa.table({"tree": block["tree"][:1], "place": block["block"][:1], "levels": pa.array([levels], pa.int32()), "node": [_append_all(block)[1]]})
+        return pa.table({"tree": block["tree"][:1], "place": block["block"][:1], "levels": pa.array([levels], pa.int32()), "node": [_append_all(block, BLOCK_LEVELS)[1]]})
 
     rounds = [nodes]
     while len(rounds) == 1 or rounds[-1].agg(F.max("levels")).first()[0]:
@@ -118,7 +118,7 @@ def extend_witnesses(nodes: DataFrame, above: DataFrame) -> DataFrame:
     def extend(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
         kind = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
-        return block.append_column("witness", pa.array(_append_all(block)[0].witnesses, kind))
+        return block.append_column("witness", pa.array(_append_all(block, BLOCK_LEVELS)[0].witnesses, kind))
 
     above = saved(above.drop("levels", "node").withColumnsRenamed({"place": "block", "witness": "above"}))
     size = above.agg(F.sum(F.octet_length(F.to_json("above")))).first()[0] or 0
