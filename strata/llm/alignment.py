@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ BLOCK_CHARS = 1 << 22
 #: New words are aligned together, so many at once.
 WORDS_AT_ONCE = 20_000
 #: Words whose alignments a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 #: Where a word with a blank before it starts. Longer white space stays with the word before it.
 _WORD = re.compile(r"(?<=\S)(?= \S)")
@@ -76,13 +77,11 @@ def align(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int, int,
         i, j = after_a[end], after_b[end]
 
 
-def links(a_ends: list[int], b_ends: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Places of the tokens of A and B in a group that share a byte."""
-    i, a_to, j, b_to = group
-    while i < a_to and j < b_to:
-        yield i, j
-        step = a_ends[i] - b_ends[j]
-        i, j = i + (step <= 0), j + (step >= 0)
+def ends_of(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ends that tokens of both have, and those that tokens of either have."""
+    of_a, of_b = np.zeros((2, a_ends[-1] + 1), bool)
+    of_a[a_ends] = of_b[b_ends] = True
+    return np.flatnonzero(of_a & of_b), np.flatnonzero(of_a | of_b)
 
 
 class Words:
@@ -97,8 +96,8 @@ class Words:
         #: Words that white space begins or ends, so that a blank beside them doesn't part them from the next.
         self.joined: set[str] = set()
         self.groups: list[str] = [""]
-        self.pairs: list[list[int]] = [[]]
-        self.counts: list[tuple[int, int, int]] = [(0, 0, 0)]
+        #: For each word its tokens of A and of B, groups and links; and the links' pairs of ids, word after word.
+        self.counts, self.pairs = np.zeros((1, 4), np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
         self.joined.update(w for w in words if not w or w[0].isspace() or w[-1].isspace())
@@ -123,24 +122,27 @@ class Words:
         if encoded is None:
             return False
         a, a_ends, b, b_ends = encoded
-        groups = align(a_ends, b_ends)
-        end = 0
-        for word in words:
-            end += 1 + len(word.encode())
-            texts, pairs, a_from, b_from = [], [], None, None
-            for group in groups:
-                i, a_to, j, b_to = group
-                a_from, b_from = (i, j) if a_from is None else (a_from, b_from)
-                texts.append(f"{','.join(map(str, a[i:a_to]))}|{','.join(map(str, b[j:b_to]))}")
-                pairs += [a[x] << 16 | b[y] for x, y in links(a_ends, b_ends, group)]
-                if a_ends[a_to - 1] == end:
-                    break
-            self.numbers[word] = len(self.groups)
-            self.groups.append(";".join(texts))
-            self.pairs.append(pairs)
-            self.counts.append((a_to - a_from, b_to - b_from, len(texts)))
+        parts = []
+        for i, a_to, j, b_to in align(a_ends, b_ends):
+            parts.append(f"{a[i]}|{b[j]}" if a_to - i == b_to - j == 1 else f"{','.join(map(str, a[i:a_to]))}|{','.join(map(str, b[j:b_to]))}")
+        a_ends, b_ends = np.array(a_ends), np.array(b_ends)
+        of_both, of_either = ends_of(a_ends, b_ends)
+        ends = np.cumsum([1 + len(word.encode()) for word in words])
+        through = np.stack([np.searchsorted(found, ends, "right") for found in (a_ends, b_ends, of_both, of_either)], axis=1)
+        self.numbers.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += [";".join(parts[i:j]) for i, j in zip([0, *through[:-1, 2].tolist()], through[:, 2].tolist())]
+        self.counts = np.concatenate([self.counts, np.diff(through, axis=0, prepend=0)])
+        # At every end of a token, the tokens that hold the byte before it are linked.
+        linked = np.array(a)[np.searchsorted(a_ends, of_either)] << 16 | np.array(b)[np.searchsorted(b_ends, of_either)]
+        self.pairs = np.concatenate([self.pairs, linked])
         return True
 
+    def pairs_of(self, words: np.ndarray) -> np.ndarray:
+        """The linked pairs of ids of each word in turn, A's id in the upper bits."""
+        size = self.counts[:, 3]
+        start, own = np.cumsum(size) - size, size[words]
+        return self.pairs[np.repeat(start[words] - np.cumsum(own) + own, own) + np.arange(own.sum())]
+
     def number(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's words. Null and empty texts, and those that can't be aligned, have none."""
         if len(self.groups) > REMEMBERED:
@@ -165,10 +167,20 @@ def _words(folder: str) -> Words:
     return Words(Tokenizers(folder))
 
 
+def _stored(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype(np.int32).tobytes())
+
+
+def _restored(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int32)
+
+
 def _blocks(docs: DataFrame, id_column: str, text_column: str, folder: str | None) -> DataFrame:
-    """One row for each block of texts: their `ids`, `lengths` in words, the `words` by their places in the lists
-    `groups`, `a`, `b`, `parts` (numbers of tokens and groups) and `size` (of links), and the links' `places` in
-    the list of different `pairs`, each with its `uses` in the block.
+    """One row for each block of texts, with their `ids` and `lengths` in words.
+
+    Compressed: `words`, each word's place in a list of the different ones; that list's
+    `groups` and `counts`; and its links by `places` in the list of different `pairs`. `pairs`
+    and their `uses` in the block are plain lists.
     """
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,15 +190,12 @@ def _blocks(docs: DataFrame, id_column: str, text_column: str, folder: str | Non
 
         def row() -> pd.DataFrame:
             numbers = known.number(texts)
-            lengths = np.fromiter(map(len, numbers), np.int32, len(numbers))
             words, at, times = np.unique(np.concatenate(numbers), return_inverse=True, return_counts=True)
-            counts = np.array([known.counts[w] for w in words], np.int32).reshape(-1, 3)
-            size = np.array([len(known.pairs[w]) for w in words], np.int32)
-            every = np.fromiter((p for w in words for p in known.pairs[w]), np.int64, int(size.sum()))
-            pairs, places = np.unique(every, return_inverse=True)
-            uses = np.bincount(places, np.repeat(times, size), len(pairs)).astype(np.int64)
-            lists = [[known.groups[w] for w in words], counts[:, 0], counts[:, 1], counts[:, 2], size, places.astype(np.int32), pairs, uses]
-            return pd.DataFrame([[block, ids, lengths, at.astype(np.int32), *lists]], columns=names)
+            counts = known.counts[words]
+            pairs, places = np.unique(known.pairs_of(words), return_inverse=True)
+            uses = np.bincount(places, np.repeat(times, counts[:, 3]), len(pairs)).astype(np.int64)
+            groups = zstandard.compress("\n".join([known.groups[w] for w in words.tolist()]).encode())
+            return pd.DataFrame([[block, ids, list(map(len, numbers)), _stored(at), groups, _stored(counts), _stored(places), pairs, uses]], columns=names)
 
         for batch in batches:
             for key, text in zip(batch["id"], batch["text"]):
@@ -200,10 +209,9 @@ def _blocks(docs: DataFrame, id_column: str, text_column: str, folder: str | Non
         if ids:
             yield row()
 
-    names = ["block", "ids", "lengths", "words", "groups", "a", "b", "parts", "size", "places", "pairs", "uses"]
+    names = ["block", "ids", "lengths", "words", "groups", "counts", "places", "pairs", "uses"]
     kind = docs.schema[id_column].dataType.simpleString()
-    numbers = ", ".join(f"{name} array<int>" for name in ("a", "b", "parts", "size", "places"))
-    schema = f"block long, ids array<{kind}>, lengths array<int>, words array<int>, groups array<string>, {numbers}, pairs array<long>, uses array<long>"
+    schema = f"block long, ids array<{kind}>, lengths array<int>, words binary, groups binary, counts binary, places binary, pairs array<long>, uses array<long>"
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(store, schema)
 
 
@@ -232,21 +240,17 @@ def align_tokenizers(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     def restore(block: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        groups = list(row["groups"])
-        size, places = np.asarray(row["size"], np.int64), np.asarray(row["places"], np.int64)
-        word_of = np.repeat(np.arange(len(size)), size)
-        by_word = [np.asarray(row[name], np.int64) for name in ("a", "b", "parts")] + [size]
-        for name in ("best", "totals"):
-            sums = np.zeros(len(size), np.int64)
-            if len(places):
-                np.add.at(sums, word_of, np.asarray(row[name], np.int64)[places])
-            by_word.append(sums)
-        by_word, words = np.stack(by_word, axis=1), np.asarray(row["words"], np.int64)
-        ends = np.cumsum(np.asarray(row["lengths"], np.int64))
-        found = []
-        for key, start, end in zip(row["ids"], [0, *ends[:-1]], ends):
-            own = words[start:end]
-            found.append((key, *by_word[own].sum(axis=0).tolist(), ";".join([groups[w] for w in own])))
+        groups = zstandard.decompress(row["groups"]).decode().split("\n")
+        counts, places, words = _restored(row["counts"]).reshape(-1, 4).astype(np.int64), _restored(row["places"]), _restored(row["words"])
+        last = np.cumsum(counts[:, 3])
+        rated = [np.zeros(0, np.int64) if row[name] is None else np.asarray(row[name]).astype(np.int64) for name in ("best", "totals")]
+        sums = [np.concatenate([[0], np.cumsum(values[places])]) for values in rated]
+        by_word = np.column_stack([counts, *[total[last] - total[last - counts[:, 3]] for total in sums]])
+        found, start = [], 0
+        for key, length in zip(row["ids"], row["lengths"]):
+            own = words[start : start + length]
+            found.append((key, *by_word[own].sum(axis=0).tolist(), ";".join([groups[w] for w in own.tolist()])))
+            start += length
         return pd.DataFrame(found, columns=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     kind = docs.schema[id_column].dataType.simpleString()
