@@ -20,14 +20,14 @@ from strata.settings import fresh_folder
 from strata.sources.extracts import (
     FILE_COUNTS_SQL,
     MAX_REJECTS,
+    ParsedFiles,
     bronze_from_extracts,
-    file_counts,
     parse_file_lines,
     read_extract_file_lines,
     rejected_lines,
 )
-from strata.sources.schemas import SOURCE_FILES, SourceFile
-from strata.sources.storage import TableLoadError, Warehouse, create_layers, replace_table, scan
+from strata.sources.schemas import BRONZE_DDL, SOURCE_FILES, SourceFile
+from strata.sources.storage import TableLoadError, Warehouse, create_layers, create_tables, replace_table, scan
 from strata.sources.tables import read_extract_lines
 
 
@@ -39,22 +39,14 @@ def load_order(source: Column) -> Column:
     return expr
 
 
-def batch_load_report(lines: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
+def batch_load_report(files: ParsedFiles) -> DataFrame:
     """One row per delivered (batch_id, source): status, rows_loaded, rows_rejected.
 
     status is 'loaded' or 'failed' by the file's own rejects, and 'skipped'
-    for files after the first failed file of the batch. All files are parsed
-    and counted in one pass over the lines; the batch rule is a window over
-    the per-file counts (six rows per batch).
+    for files after the first failed file of the batch. The batch rule is a
+    window over the per-file counts (six rows per batch).
     """
-    per_file = file_counts(lines).select(
-        "batch_id",
-        "source",
-        load_order(F.col("source")).alias("_order"),
-        "accepted",
-        "rejected",
-        (F.col("rejected") <= max_rejects).alias("loaded"),
-    )
+    per_file = files.outcomes().withColumn("_order", load_order(F.col("source")))
     first_failed = F.min(F.when(~F.col("loaded"), F.col("_order"))).over(Window.partitionBy("batch_id"))
     with_first = per_file.withColumn("_first_failed", first_failed)
     skipped = F.col("_first_failed").isNotNull() & (F.col("_order") > F.col("_first_failed"))
@@ -110,23 +102,25 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_batches(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> DataFrame:
     """Load every delivered batch into the raw tables of `wh`; returns the load report.
 
-    A raw table is replaced by each file that loads, so it ends with the rows of
-    the last batch, by id, whose file did. Only those are written. A table
-    without any loaded file keeps its previous rows. Rejected lines of all
-    files go to the quarantine table.
+    The six tables exist afterwards with their declared columns, empty where no file
+    has ever loaded. A raw table is replaced by each file that loads, so it ends with
+    the rows of the last batch, by id, whose file did. Only those are written. A table
+    without any loaded file keeps its previous rows. Rejected lines of all files go to
+    the quarantine table.
     """
-    create_layers(spark, wh)
+    create_tables(spark, wh, "bronze", BRONZE_DDL, keep=True)
     token = uuid.uuid4().hex[:12]
-    report = materialise(batch_load_report(lines), "load-report")
+    files = ParsedFiles(lines)
+    report = materialise(batch_load_report(files), "load-report")
     last = report.where("status = 'loaded'").groupBy("source").agg(F.max("batch_id").alias("batch_id"))
     batch_of = {r.source: r.batch_id for r in last.collect()}  # one row per raw table
 
     def load(source: SourceFile) -> str:
-        delivered = lines.where((F.col("batch_id") == batch_of[source.path]) & (F.col("source") == source.path))
-        return replace_table(bronze_from_extracts(delivered, source.table).select(*source.columns), wh, "bronze", source.table, token)
+        rows = files.accepted(source.table).where(F.col("batch_id") == batch_of[source.path])
+        return replace_table(rows.select(*source.columns), wh, "bronze", source.table, token)
 
     loads = {s.table: partial(load, s) for s in SOURCE_FILES if s.path in batch_of}
-    results_or_raise(run_all(loads | {"rejected_lines": lambda: replace_table(rejected_lines(lines), wh, "bronze", "rejected_lines", token)}))
+    results_or_raise(run_all(loads | {"rejected_lines": lambda: replace_table(files.rejected(), wh, "bronze", "rejected_lines", token)}))
     return report
 
 

@@ -29,7 +29,7 @@ from strata.plans.silver import (
 )
 from strata.plans.warehouse import materialise_star
 from strata.settings import STANDARD_AS_OF, fresh_folder
-from strata.sources.extracts import BRONZE_SQL, bronze_from_extracts, rejected_lines
+from strata.sources.extracts import BRONZE_SQL, ParsedFiles
 from strata.sources.schemas import BRONZE_DDL, SILVER_DDL, column_names
 from strata.sources.storage import Warehouse, read_if_written, replace_table, scan
 from strata.sources.tables import read_extract_lines, read_raw_tables
@@ -51,19 +51,21 @@ def start_warehouse(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame
 
 
 def apply_deliveries(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
-    """Store the rows of all batches in `lines` that are not applied yet.
+    """Store the rows of all files in `lines` that are not applied yet.
 
-    Lines that don't parse are quarantined in bronze `rejected_lines`, sales with
-    impossible dates in silver `extract_sales_quarantine`.
+    The files of a batch may come one after another, in any order; `lines` holds each
+    whole. They are parsed once. Lines that don't parse are quarantined in bronze
+    `rejected_lines`, sales with impossible dates in silver `extract_sales_quarantine`.
     """
-    incremental.merge_customer_batches(spark, wh, lines)
-    incremental.merge_product_batches(spark, wh, lines)
-    incremental.append_sales_batches(spark, wh, lines)
-    new_lines = lines.join(incremental.applied_batches(spark, wh, "erp"), "batch_id", "left_anti")
+    applied = read_if_written(spark, wh.table_dir("bronze", "applied_files"), "batch_id bigint, source string")
+    files = ParsedFiles(lines.join(applied, ["batch_id", "source"], "left_anti"))
+    incremental.merge_customer_batches(spark, wh, files)
+    incremental.merge_product_batches(spark, wh, files)
+    incremental.append_sales_batches(spark, wh, files)
     for table in ERP_IDS:
-        incremental.write_batches(bronze_from_extracts(new_lines, table).drop("line_no"), _delivered(wh, table))
-    incremental.write_batches(rejected_lines(new_lines), wh.table_dir("bronze", "rejected_lines"))
-    incremental.record_batches(wh, "erp", new_lines)
+        incremental.write_batches(files.accepted(table).drop("line_no"), _delivered(wh, table))
+    incremental.write_batches(files.rejected(), wh.table_dir("bronze", "rejected_lines"), "source")
+    files.outcomes().select("batch_id", "source").write.mode("append").parquet(wh.table_dir("bronze", "applied_files"))
 
 
 def latest_rows(raw: DataFrame, delivered: DataFrame, id_key) -> DataFrame:

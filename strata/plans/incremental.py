@@ -11,8 +11,10 @@ result never depends on the order or grouping in which batches arrive:
   re-derived over the version history;
 - sales: repaired lines stored in one partition per batch.
 
-Applied batches are recorded once their rows are in place, and skipped on
-the next run, so re-applying a batch changes nothing. State tables are replaced through versioned
+Each merge reads one file of a batch. It records the batches whose file it has
+applied once the rows are in place, and skips them on the next run, so
+re-applying a batch changes nothing, and files of a batch that land after
+another are still taken in. State tables are replaced through versioned
 storage (`strata.sources.storage`): a failed merge leaves the previous state.
 """
 
@@ -30,15 +32,14 @@ from strata.operators.materialise import materialise
 from strata.operators.ordering import ascending_nulls_first
 from strata.plans.silver import CLEAN_CUSTOMERS_SQL, CLEAN_PRODUCTS_SQL, clean_customers, decoded_products
 from strata.settings import STANDARD_AS_OF, fresh_folder
-from strata.sources.extracts import BRONZE_SQL, bronze_from_extracts
-from strata.sources.schemas import BRONZE_DDL, column_names
+from strata.sources.extracts import BRONZE_SQL, ParsedFiles, bronze_from_extracts
+from strata.sources.schemas import BRONZE_DDL, SILVER_DDL, SOURCE_BY_TABLE, column_names
 from strata.sources.storage import Warehouse, create_layers, read_if_written, replace_table, scan
 from strata.sources.tables import read_extract_lines, read_table
 
 CUSTOMER_COLUMNS = column_names(BRONZE_DDL["crm_cust_info"])
 PRODUCT_COLUMNS = column_names(BRONZE_DDL["crm_prd_info"])
 SALES_COLUMNS = column_names(BRONZE_DDL["crm_sales_details"])
-CUSTOMER_FILE = "source_crm/cust_info.csv"
 
 
 def _token() -> str:
@@ -50,14 +51,25 @@ def applied_batches(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
     return read_if_written(spark, wh.table_dir("silver", f"{kind}_batches"), "batch_id bigint")
 
 
-def record_batches(wh: Warehouse, kind: str, lines: DataFrame) -> None:
-    """Note the batches of `lines` as applied. Called last, when their rows are in place."""
-    materialise(lines.select("batch_id").distinct(), f"{kind}-batches").write.mode("append").parquet(wh.table_dir("silver", f"{kind}_batches"))
+def unapplied(files: DataFrame | ParsedFiles, table: str, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(Accepted rows, batches) of the table's files in batches that are not in `applied`.
 
+    `files` holds delivered lines, or files that are parsed already.
+    """
+    if not isinstance(files, ParsedFiles):
+        source = SOURCE_BY_TABLE[table]
+        files = ParsedFiles(files.where(F.col("source") == source.path).join(applied, "batch_id", "left_anti"), [source])
+    return tuple(found.join(applied, "batch_id", "left_anti") for found in (files.accepted(table), files.batches(table)))
+
+
+def record_batches(wh: Warehouse, kind: str, batches: DataFrame) -> None:
+    """Note batches as applied. Called last, when their rows are in place."""
+    materialise(batches, f"{kind}-batches").write.mode("append").parquet(wh.table_dir("silver", f"{kind}_batches"))
 
-def write_batches(rows: DataFrame, path: str) -> None:
-    """Store rows in one partition for each batch_id. A batch written again replaces its own partition only."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+def write_batches(rows: DataFrame, path: str, *keys: str) -> None:
+    """Store rows in one partition for each batch_id (and `keys`). One that is written again replaces itself only."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *keys).parquet(path)
 
 
 # Customers -----------------------------------------------------------------
@@ -129,8 +141,8 @@ def _customer_state(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(_customer_state_path(wh)).join(F.broadcast(current), ["version", "bucket"], "left_semi")
 
 
-def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
-    """Merge every customer file of `lines` whose batch is not yet applied.
+def merge_customer_batches(spark: SparkSession, wh: Warehouse, files: DataFrame | ParsedFiles) -> None:
+    """Merge every customer file that is not yet applied.
 
     Only the state buckets that receive incoming ids are read and written
     again, as new versions. A merge that stops half-way leaves the old state and
@@ -139,10 +151,9 @@ def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame)
     """
     buckets = scan(spark, wh, "silver", "customer_buckets").first().buckets
     applied = scan(spark, wh, "silver", "customer_batches")
-    new_lines = lines.where(F.col("source") == CUSTOMER_FILE).join(applied, "batch_id", "left_anti")
+    rows, new_batches = unapplied(files, "crm_cust_info", applied)
     incoming = (
-        bronze_from_extracts(new_lines, "crm_cust_info")
-        .select(*CUSTOMER_COLUMNS)
+        rows.select(*CUSTOMER_COLUMNS)
         .where(F.col("cst_id").isNotNull())
         .withColumn("bucket", _customer_bucket(buckets))
     ).persist()
@@ -154,8 +165,7 @@ def merge_customer_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame)
         _switch_customer_buckets(spark, wh, staged, scan(spark, wh, "silver", "customer_versions"))
     finally:
         incoming.unpersist()
-    batches = applied.unionByName(new_lines.select("batch_id")).distinct()
-    replace_table(batches, wh, "silver", "customer_batches", _token())
+    replace_table(applied.unionByName(new_batches), wh, "silver", "customer_batches", _token())
 
 
 def current_customers(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
@@ -178,17 +188,17 @@ def init_product_state(spark: SparkSession, wh: Warehouse, raw_products: DataFra
     raw_products.select(*PRODUCT_COLUMNS).write.mode("overwrite").parquet(base)
 
 
-def merge_product_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
-    """Add the versions of every product file whose batch is not yet stored.
+def merge_product_batches(spark: SparkSession, wh: Warehouse, files: DataFrame | ParsedFiles) -> None:
+    """Add the versions of every product file that is not yet stored.
 
     Each batch's versions go to their own partition with dynamic partition
     overwrite: a merge costs the size of its batches, and writing a batch
     again replaces exactly its partition.
     """
     _, batches = _product_paths(wh)
-    new_lines = lines.join(applied_batches(spark, wh, "product"), "batch_id", "left_anti")
-    write_batches(bronze_from_extracts(new_lines, "crm_prd_info").select(*PRODUCT_COLUMNS, "batch_id"), batches)
-    record_batches(wh, "product", new_lines)
+    rows, new_batches = unapplied(files, "crm_prd_info", applied_batches(spark, wh, "product"))
+    write_batches(rows.select(*PRODUCT_COLUMNS, "batch_id"), batches)
+    record_batches(wh, "product", new_batches)
 
 
 def product_versions(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -240,28 +250,23 @@ def split_accepted_sales(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def append_sales_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
-    """Append clean lines of not-yet-stored batches, one partition per batch.
+def append_sales_batches(spark: SparkSession, wh: Warehouse, files: DataFrame | ParsedFiles) -> None:
+    """Append the clean lines of every sales file that is not yet stored, one partition per batch.
 
     Partitions are written with dynamic partition overwrite, so re-running a
     batch replaces exactly its own partition and never duplicates rows.
     """
-    sales_path = wh.table_dir("silver", "extract_sales")
-    quarantine_path = wh.table_dir("silver", "extract_sales_quarantine")
-    new_lines = lines.join(applied_batches(spark, wh, "sales"), "batch_id", "left_anti")
-    accepted = bronze_from_extracts(new_lines, "crm_sales_details").persist()
-    try:
-        clean, quarantined = split_accepted_sales(accepted)
-        write_batches(quarantined, quarantine_path)
-        write_batches(clean, sales_path)
-        record_batches(wh, "sales", new_lines)
-    finally:
-        accepted.unpersist()
+    rows, new_batches = unapplied(files, "crm_sales_details", applied_batches(spark, wh, "sales"))
+    clean, quarantined = split_accepted_sales(rows)
+    write_batches(quarantined, wh.table_dir("silver", "extract_sales_quarantine"))
+    write_batches(clean, wh.table_dir("silver", "extract_sales"))
+    record_batches(wh, "sales", new_batches)
 
 
 def stored_extract_sales(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    rows = spark.read.parquet(wh.table_dir("silver", "extract_sales"))
-    return rows.select(F.col("batch_id").cast("bigint"), "line_no", *SALES_COLUMNS)
+    """Every stored line, with its batch_id and line_no; no rows before the first delivery."""
+    rows = read_if_written(spark, wh.table_dir("silver", "extract_sales"), f"line_no int, {SILVER_DDL['crm_sales_details']}, batch_id bigint")
+    return rows.select("batch_id", "line_no", *SALES_COLUMNS)
 
 
 # Queries over a data folder: start from the raw tables in a fresh folder

@@ -15,8 +15,8 @@ keep their spaces. A line is rejected, with the first failing reason, for:
 A file with more than `max_rejects` (10) rejected lines contributes no rows.
 All of it is expressed with built-in column functions, so parsing runs in
 whole-stage generated code. Jobs over several file types parse all of them
-in one pass (`parse_lines`); file outcomes come from a small aggregate (one
-row per file) joined back without forcing a broadcast.
+in one pass and store the typed result (`ParsedFiles`); file outcomes come from
+a small aggregate (one row per file) joined back without forcing a broadcast.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.sources.schemas import BRONZE_DDL, SOURCE_FILES, SourceFile, schema
+from strata.settings import fresh_folder
+from strata.sources.schemas import BRONZE_DDL, SOURCE_BY_TABLE, SOURCE_FILES, SourceFile, schema
 
 MAX_REJECTS = 10
 
@@ -137,31 +138,44 @@ def parse_file_lines(lines: DataFrame, source: SourceFile) -> DataFrame:
     return parsed.select("batch_id", "source", "line_no", "line", "reason", *typed_columns(source))
 
 
-def file_outcomes(parsed: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
-    """One row per parsed file: batch_id, source, accepted, rejected, loaded (rejected <= max)."""
-    return (
-        parsed.groupBy("batch_id", "source")
-        .agg(
-            F.count(F.when(F.col("reason").isNull(), 1)).cast("bigint").alias("accepted"),
-            F.count(F.col("reason")).cast("bigint").alias("rejected"),
-        )
-        .withColumn("loaded", F.col("rejected") <= max_rejects)
-    )
+class ParsedFiles:
+    """Delivered files whose lines are parsed once and stored by file type.
 
+    Accepted rows, rejected lines and the outcome of each file are all read from the
+    stored columns, so no line is split or converted again. `lines` holds whole files.
+    """
 
-def accepted_rows(lines: DataFrame, source: SourceFile, max_rejects: int = MAX_REJECTS) -> DataFrame:
-    """Typed raw rows of every `source` file that is within the reject limit.
+    def __init__(self, lines: DataFrame, sources=SOURCE_FILES, max_rejects: int = MAX_REJECTS):
+        self.sources, self.max_rejects = list(sources), max_rejects
+        parsed = parse_lines(lines, self.sources, keep_headers=True)
+        path = fresh_folder(lines.sparkSession, "parsed-lines")
+        parsed.write.partitionBy("_layout").parquet(path)
+        self._parsed = lines.sparkSession.read.schema(parsed.schema).parquet(path)
 
-    Output: batch_id, line_no and the raw table's columns.
-    """
-    parsed = parse_file_lines(lines, source)
-    failed = file_outcomes(parsed, max_rejects).where(~F.col("loaded")).select("batch_id", "source")
-    columns = source.columns
-    return (
-        parsed.where(F.col("reason").isNull())
-        .join(failed, ["batch_id", "source"], "left_anti")
-        .select("batch_id", "line_no", *columns)
-    )
+    def _lines_of(self, table: str) -> tuple[SourceFile, DataFrame]:
+        k, source = next((k, s) for k, s in enumerate(self.sources) if s.table == table)
+        return source, self._parsed.where(F.col("_layout") == k)
+
+    def outcomes(self) -> DataFrame:
+        """One row per file, those with a header only included: batch_id, source, accepted, rejected, loaded (rejected <= max)."""
+        accepted = F.count(F.when(~F.col("_header") & F.col("reason").isNull(), 1)).cast("bigint")
+        counts = self._parsed.groupBy("batch_id", "source").agg(accepted.alias("accepted"), F.count("reason").cast("bigint").alias("rejected"))
+        return counts.withColumn("loaded", F.col("rejected") <= self.max_rejects)
+
+    def accepted(self, table: str) -> DataFrame:
+        """Typed raw rows of the table's files that are within the reject limit: batch_id, line_no and its columns."""
+        source, lines = self._lines_of(table)
+        failed = lines.groupBy("batch_id").agg(F.count("reason").alias("rejected")).where(F.col("rejected") > self.max_rejects)
+        rows = lines.where(~F.col("_header") & F.col("reason").isNull()).join(failed, "batch_id", "left_anti")
+        return rows.select("batch_id", "line_no", *typed_columns(source))
+
+    def rejected(self) -> DataFrame:
+        """Quarantine: every rejected line with its reason."""
+        return self._parsed.where(F.col("reason").isNotNull()).select("batch_id", "source", "line_no", "reason", "line")
+
+    def batches(self, table: str) -> DataFrame:
+        """The batches (`batch_id`) that delivered a file of the table, whatever became of it."""
+        return self._lines_of(table)[1].select("batch_id").distinct()
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -171,22 +185,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_counts(lines: DataFrame) -> DataFrame:
-    """Accepted and rejected data lines of every delivered file, in one pass (header-only files too)."""
-    return (
-        parse_lines(lines, keep_headers=True)
-        .groupBy("batch_id", "source")
-        .agg(
-            F.count(F.when(~F.col("_header") & F.col("reason").isNull(), 1)).cast("bigint").alias("accepted"),
-            F.count("reason").cast("bigint").alias("rejected"),
-        )
-    )
-
-
 def bronze_from_extracts(lines: DataFrame, table: str, max_rejects: int = MAX_REJECTS) -> DataFrame:
     """Typed raw rows of a table's files: batch_id, line_no and its columns."""
-    source = next(s for s in SOURCE_FILES if s.table == table)
-    return accepted_rows(lines, source, max_rejects)
+    return ParsedFiles(lines, [SOURCE_BY_TABLE[table]], max_rejects).accepted(table)
 
 
 # Specification SQL (DuckDB dialect) for parsing, over a view `extract_lines`.

@@ -133,10 +133,12 @@ def replace_table(
     return path
 
 
-def create_tables(spark: SparkSession, wh: Warehouse, layer: str, ddl: dict[str, str]) -> None:
-    """(Re)create every table of a layer, empty, with its declared schema."""
+def create_tables(spark: SparkSession, wh: Warehouse, layer: str, ddl: dict[str, str], keep: bool = False) -> None:
+    """(Re)create every table of a layer, empty, with its declared schema. With keep, existing tables stay as they are."""
     create_layers(spark, wh)
     for table, columns in ddl.items():
+        if keep and spark.catalog.tableExists(wh.qualified(layer, table)):
+            continue
         empty = spark.createDataFrame([], columns)
         point_table(spark, wh, layer, table, write_version(empty, wh, layer, table, "empty"))
 

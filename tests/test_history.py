@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from strata.functions import text
-from strata.plans import baskets, deliveries, history
+from strata.plans import baskets, deliveries, history, incremental
 from strata.settings import STANDARD_AS_OF, fresh_folder
+from strata.sources.extracts import bronze_from_extracts, rejected_lines
 from strata.sources.schemas import BRONZE_DDL
 from strata.sources.storage import Warehouse, scan
 from strata.sources.tables import read_extract_lines, read_raw_tables
@@ -83,13 +85,35 @@ def test_latest_delivery_of_an_id_replaces_its_rows(spark):
     assert got == [("", "new"), ("", "raw"), ("A", "again"), ("A", "new"), ("b", "raw")]
 
 
-def test_star_is_the_same_in_any_order_of_deliveries(spark, data_root):
+def test_star_is_the_same_in_any_order_of_files(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     lines, wh = read_extract_lines(spark, folder), Warehouse(fresh_folder(spark, "test-deliveries"))
     deliveries.start_warehouse(spark, wh, read_raw_tables(spark, folder))
-    for part in (F.col("batch_id") > 4, F.col("batch_id") <= 5):  # batch 5 comes twice
+    # The files of a batch land one after another: first all but the sales files, of which half come later.
+    is_sales, late = F.col("source") == "source_crm/sales_details.csv", F.hash("batch_id", "source") % 2 == 0
+    for part in (~is_sales & late, is_sales & ~late, F.lit(True)):
         deliveries.apply_deliveries(spark, wh, lines.where(part))
+        assert deliveries.current_clean_layer(spark, wh, STANDARD_AS_OF)["crm_sales_details"].count() > 0  # before the first sales file too
     piecewise = deliveries.publish_star(spark, wh, STANDARD_AS_OF)
     at_once = deliveries.update_star_from_deliveries(spark, folder)
     assert piecewise.exceptAll(at_once).isEmpty() and at_once.exceptAll(piecewise).isEmpty()
     assert scan(spark, wh, "gold", "fact_sales").count() == at_once.count()
+    rejected = spark.read.parquet(wh.table_dir("bronze", "rejected_lines")).select("batch_id", "source", "line_no")
+    assert rejected.exceptAll(rejected_lines(lines).select("batch_id", "source", "line_no")).isEmpty() and rejected.count() == rejected_lines(lines).count()
+
+
+def test_files_landing_one_by_one_are_all_merged(spark, data_root):
+    lines = read_extract_lines(spark, os.path.join(data_root, "sf0.001"))
+    wh = Warehouse(fresh_folder(spark, "test-files"))
+    files = [tuple(r) for r in lines.select("batch_id", "source").distinct().collect() if r.batch_id <= 2 and r.source.startswith(("source_crm/prd", "source_crm/sales"))]
+    random.Random(5).shuffle(files)
+    incremental.init_product_state(spark, wh, spark.createDataFrame([], BRONZE_DDL["crm_prd_info"]))
+    for batch, source in files + files[:1]:
+        file = lines.where((F.col("batch_id") == batch) & (F.col("source") == source))
+        incremental.merge_product_batches(spark, wh, file)
+        incremental.append_sales_batches(spark, wh, file)
+    few = lines.where("batch_id <= 2")
+    sales = incremental.split_extract_sales(few)[0]
+    assert incremental.stored_extract_sales(spark, wh).exceptAll(sales).isEmpty() and incremental.stored_extract_sales(spark, wh).count() == sales.count() > 0
+    products = incremental.product_versions(spark, wh)
+    assert products.count() == bronze_from_extracts(few, "crm_prd_info").count() > 0
