@@ -123,7 +123,7 @@ def _latest_sql(table: str, clean_sql: str, id_column: str) -> str:
 WHERE {id_column} IS NULL OR batch_id IS NOT DISTINCT FROM latest"""
 
 
-_DELIVERED_LAYER_CTES = f"""
+DELIVERED_LAYER_CTES = f"""
 clean_customers AS (SELECT *, {STANDARD_AS_OF_SQL} AS dwh_create_date FROM ({incremental.UPSERT_CUSTOMERS_FROM_EXTRACTS_SQL})),
 clean_products AS (SELECT *, {STANDARD_AS_OF_SQL} AS dwh_create_date FROM ({incremental.MERGE_PRODUCT_VERSIONS_SQL})),
 clean_order_lines AS (
@@ -134,4 +134,4 @@ clean_locations AS ({_latest_sql("erp_loc_a101", CLEAN_LOCATIONS_SQL, "cid")}),
 clean_categories AS ({_latest_sql("erp_px_cat_g1v2", CLEAN_CATEGORIES_SQL, "id")})
 """
 
-UPDATE_STAR_FROM_DELIVERIES_SQL = f"WITH {STAR_CTES.replace(CLEAN_LAYER_CTES, _DELIVERED_LAYER_CTES)} SELECT * FROM fact_sales"
+UPDATE_STAR_FROM_DELIVERIES_SQL = f"WITH {STAR_CTES.replace(CLEAN_LAYER_CTES, DELIVERED_LAYER_CTES)} SELECT * FROM fact_sales"

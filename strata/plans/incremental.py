@@ -221,6 +221,11 @@ def split_extract_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_accepted_sales(bronze_from_extracts(lines, "crm_sales_details"))
 
 
+def has_impossible_date() -> F.Column:
+    """Whether a raw order line holds an 8-digit date value that is no calendar date."""
+    return dates.impossible_int_date("sls_order_dt") | dates.impossible_int_date("sls_ship_dt") | dates.impossible_int_date("sls_due_dt")
+
+
 def split_accepted_sales(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows) of accepted raw sales rows.
 
@@ -228,11 +233,7 @@ def split_accepted_sales(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined; every other line is repaired by the clean order-line rules
     and keeps its batch_id and line_no.
     """
-    impossible = (
-        dates.impossible_int_date("sls_order_dt")
-        | dates.impossible_int_date("sls_ship_dt")
-        | dates.impossible_int_date("sls_due_dt")
-    )
+    impossible = has_impossible_date()
     clean = accepted.where(~impossible).select(
         "batch_id",
         "line_no",
@@ -327,6 +328,11 @@ def _sql_possible(c: str) -> str:
     )
 
 
+def possible_dates_sql() -> str:
+    """SQL for order lines without an impossible date."""
+    return " AND ".join(map(_sql_possible, ("sls_order_dt", "sls_ship_dt", "sls_due_dt")))
+
+
 def _sql_date(c: str) -> str:
     return (
         f"CASE WHEN {c} > 0 AND length(CAST({c} AS VARCHAR)) = 8 "
@@ -343,4 +349,4 @@ SELECT batch_id, line_no, sls_ord_num, sls_prd_key, sls_cust_id,
        CASE WHEN sls_price IS NULL OR sls_price <= 0
             THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price
 FROM ({BRONZE_SQL['crm_sales_details']}) accepted
-WHERE {_sql_possible('sls_order_dt')} AND {_sql_possible('sls_ship_dt')} AND {_sql_possible('sls_due_dt')}"""
+WHERE {possible_dates_sql()}"""

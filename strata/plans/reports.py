@@ -53,6 +53,19 @@ def month_sales(star: Star) -> DataFrame:
     )
 
 
+def sales_totals(star: Star) -> DataFrame:
+    """Sales by country, category and month, with the totals over every subset of the three, in one pass.
+
+    `by_country`, `by_category` and `by_month` tell a missing value from a total over all.
+    """
+    levels = ["country", "category", "month"]
+    lines = star.lines.withColumn("month", _month())
+    inside = [(F.grouping(c) == 0).alias(f"by_{c}") for c in levels]
+    return lines.cube(*levels).agg(
+        *inside, _lines(), _distinct("order_number", "orders"), _distinct("customer_key", "customers"), _total("sales", "total_sales")
+    )
+
+
 def country_sales(star: Star) -> DataFrame:
     return star.lines.groupBy("country").agg(
         _lines(), _distinct("customer_key", "customers"), _total("sales", "total_sales")
@@ -312,6 +325,10 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str, as_of: _dt.date
     return approx_customers_by_month(star_for(spark, data_dir, as_of))
 
 
+def sales_cube(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    return sales_totals(star_for(spark, data_dir, as_of))
+
+
 def approx_sales_quantiles(spark: SparkSession, data_dir: str, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
     return approx_sales_percentiles(star_for(spark, data_dir, as_of))
 
@@ -445,3 +462,9 @@ SELECT CAST(date_trunc('month', first_order) AS DATE) AS first_month, count(*) A
        count(*) FILTER (WHERE months >= 2) AS repeat_customers,
        (count(*) FILTER (WHERE months >= 2))::DOUBLE / count(*) AS repeat_rate
 FROM per_customer GROUP BY 1"""
+
+SALES_CUBE_SQL = f"""
+WITH {STAR_CTES}
+SELECT country, category, month, grouping(country) = 0 AS by_country, grouping(category) = 0 AS by_category, grouping(month) = 0 AS by_month,
+       count(*) AS order_lines, count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers, CAST(sum(sales) AS BIGINT) AS total_sales
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM star) GROUP BY CUBE (country, category, month)"""

@@ -11,9 +11,12 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import logging
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans.bronze import LOAD_BRONZE_SQL, load_batches
 from strata.plans.concurrent import results_or_raise, run_all
 from strata.plans.gold import (
     CUSTOMER_NAMES,
@@ -27,9 +30,11 @@ from strata.plans.gold import (
     product_rows_sql,
     sales_lines,
 )
+from strata.plans.incremental import has_impossible_date, possible_dates_sql
 from strata.plans.silver import CLEANERS
 from strata.settings import STANDARD_AS_OF, fresh_folder, resolve_as_of
-from strata.sources.schemas import GOLD_DDL, RAW_TABLES, SILVER_DDL, column_names
+from strata.sources.extracts import BRONZE_SQL, read_delivery_folders
+from strata.sources.schemas import BRONZE_DDL, GOLD_DDL, RAW_TABLES, SILVER_DDL, SOURCE_BY_TABLE, column_names
 from strata.sources.storage import (
     TableLoadError,
     Warehouse,
@@ -37,6 +42,7 @@ from strata.sources.storage import (
     create_layers,
     point_table,
     publish_view,
+    replace_table,
     scan,
     write_version,
 )
@@ -166,6 +172,31 @@ def refresh(
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
 
+def build_from_files(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Load all delivery folders under `source_dir`, then refresh the clean tables and the star from the raw tables.
+
+    Every table exists afterwards with its declared columns, even if no file loaded.
+    Order lines with an impossible date stay in the raw table and are quarantined in
+    silver `quarantined_order_lines`. Returns what is stored, by `stored_tables`.
+    """
+    load_batches(spark, read_delivery_folders(spark, source_dir), wh)
+    raw = {name: scan(spark, wh, "bronze", name) for name in RAW_TABLES}
+    sales, impossible = raw["crm_sales_details"], has_impossible_date()
+    replace_table(sales.where(impossible), wh, "silver", "quarantined_order_lines", uuid.uuid4().hex[:12])
+    refresh(spark, raw | {"crm_sales_details": sales.where(~impossible)}, wh, as_of, resume=False)
+    return stored_tables(spark, wh)
+
+
+def stored_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """(layer, table_name, column_types, rows) of every raw, clean and star table."""
+    names = [(layer, name) for layer, tables in (("bronze", RAW_TABLES), ("silver", RAW_TABLES), ("gold", GOLD_TABLES)) for name in tables]
+    found = []
+    for layer, name in names:
+        table = scan(spark, wh, layer, name)
+        found.append((layer, name, [f"{column} {kind}" for column, kind in table.dtypes], table.count()))
+    return spark.createDataFrame(found, "layer string, table_name string, column_types array<string>, rows bigint")
+
+
 def _numbered_view(key: str, first: list[str], names: dict[str, str], bucket: str, rows: str) -> str:
     """SQL that numbers `rows` without a window over all of them.
 
@@ -252,3 +283,26 @@ REFRESH_WAREHOUSE_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(
 PUBLISH_GOLD_VIEWS_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(
     f"SELECT 'gold.{t}' AS view_name, count(*) AS rows FROM {t}" for t in GOLD_TABLES
 )
+
+
+def _last_loaded_sql(table: str) -> str:
+    last = f"SELECT max(batch_id) FROM load_report WHERE status = 'loaded' AND source = '{SOURCE_BY_TABLE[table].path}'"
+    return f"SELECT {', '.join(column_names(BRONZE_DDL[table]))} FROM ({BRONZE_SQL[table]}) WHERE batch_id = ({last})"
+
+
+def _described_sql(layer: str, table: str, ddl: str, source: str) -> str:
+    types = ", ".join(f"'{c.strip()}'" for c in re.split(r",\s*(?=[a-z])", ddl))
+    return f"SELECT '{layer}' AS layer, '{table}' AS table_name, [{types}] AS column_types, count(*) AS rows FROM {source}"
+
+
+WAREHOUSE_FROM_FILES_SQL = f"""
+WITH load_report AS ({LOAD_BRONZE_SQL}),
+{", ".join(f"{t} AS ({_last_loaded_sql(t)})" for t in RAW_TABLES if t != "crm_sales_details")},
+loaded_sales AS ({_last_loaded_sql("crm_sales_details")}),
+crm_sales_details AS (SELECT * FROM loaded_sales WHERE {possible_dates_sql()}),
+{STAR_CTES}
+""" + " UNION ALL ".join(
+    [_described_sql("bronze", t, BRONZE_DDL[t], "loaded_sales" if t == "crm_sales_details" else t) for t in RAW_TABLES]
+    + [_described_sql("silver", t, SILVER_DDL[t], cte) for t, cte in _CLEAN_CTE_BY_TABLE.items()]
+    + [_described_sql("gold", t, GOLD_DDL[t], t) for t in GOLD_TABLES]
+)

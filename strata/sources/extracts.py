@@ -272,3 +272,14 @@ def read_extract_file_lines(spark, path: str) -> DataFrame:
     return raw.join(offsets, ["file", "_block"]).select(
         "file", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def read_delivery_folders(spark, source_dir: str) -> DataFrame:
+    """Extract lines of all delivered CSV files under `source_dir`, which has one folder per batch_id.
+
+    Each folder holds up to six files, such as `7/source_crm/cust_info.csv`.
+    """
+    place = r"/([0-9]+)/(source_[a-z]+/[a-z0-9_]+\.csv)(?:/[^/]+)?$"
+    return read_extract_file_lines(spark, f"{source_dir.rstrip('/')}/*/*/*.csv").select(
+        F.regexp_extract("file", place, 1).cast("bigint").alias("batch_id"), F.regexp_extract("file", place, 2).alias("source"), "line_no", "line"
+    )

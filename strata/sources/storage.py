@@ -137,12 +137,21 @@ def create_tables(spark: SparkSession, wh: Warehouse, layer: str, ddl: dict[str,
     """(Re)create every table of a layer, empty, with its declared schema. With keep, existing tables stay as they are."""
     create_layers(spark, wh)
     for table, columns in ddl.items():
-        if keep and spark.catalog.tableExists(wh.qualified(layer, table)):
+        if keep and _is_stored(spark, wh, layer, table):
             continue
         empty = spark.createDataFrame([], columns)
         point_table(spark, wh, layer, table, write_version(empty, wh, layer, table, "empty"))
 
 
+def _is_stored(spark: SparkSession, wh: Warehouse, layer: str, table: str) -> bool:
+    """Whether the catalog has the table with files of this warehouse, not of another one with the same names."""
+    name = wh.qualified(layer, table)
+    if not spark.catalog.tableExists(name):
+        return False
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return place is not None and f"{wh.table_dir(layer, table).removeprefix('file:')}/" in place.data_type
+
+
 def scan(spark: SparkSession, wh: Warehouse, layer: str, table: str) -> DataFrame:
     """The current version of a stored table."""
     return spark.table(wh.qualified(layer, table))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import audits, baskets, bronze, deliveries, gold, history, reports, silver, warehouse
+from strata.plans import audits, baskets, bronze, changes, deliveries, dependencies, gold, history, lasting_keys, reports, silver, warehouse
 from strata.sources import extracts
 from tests.compare import assert_same_rows
 
@@ -28,13 +28,16 @@ CASES = [
     (history.sales_at_product_version, history.SALES_AT_PRODUCT_VERSION_SQL),
     (history.restated_months, history.RESTATED_MONTHS_SQL),
     (deliveries.update_star_from_deliveries, deliveries.UPDATE_STAR_FROM_DELIVERIES_SQL),
+    (changes.delivery_row_changes, changes.DELIVERY_ROW_CHANGES_SQL),
+    (dependencies.column_dependencies, dependencies.COLUMN_DEPENDENCIES_SQL),
+    (lasting_keys.lasting_star_keys, lasting_keys.LASTING_STAR_KEYS_SQL),
 ]
 CASES += [(getattr(bronze, f"bronze_{t}"), sql) for t, sql in extracts.BRONZE_SQL.items()]
 for name in [
     "sales_by_product_line", "monthly_sales", "sales_by_country", "sales_by_category", "customer_sales_summary",
     "top_products_by_category", "shipping_performance", "sales_by_age_band", "sales_by_gender_and_marital_status",
     "new_customers_by_month", "order_summary", "yearly_category_growth", "gross_margin_by_category",
-    "customer_cohort_sales", "repeat_purchase_rate", "rfm_segments",
+    "customer_cohort_sales", "repeat_purchase_rate", "rfm_segments", "sales_cube",
 ]:
     CASES.append((getattr(reports, name), getattr(reports, name.upper() + "_SQL")))
 for name in [
