@@ -28,8 +28,8 @@ from strata.llm.tables import read_table
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Labelled texts to learn from, at most about so many for each language.
 TEXTS_PER_LANGUAGE = 2000
-#: Longer runs of letters are scored in parts of so many bytes.
-MAX_BYTES = 48
+#: Probabilities are scaled anew after so many bytes, as those of long words are too small for a number.
+SCALED_EVERY = 8
 #: Words whose scores a task remembers.
 REMEMBERED = 300_000
 UNKNOWN = "und"
@@ -68,28 +68,59 @@ class Model:
         table[self.parent[2:], self.byte[2:]] = np.arange(2, len(self.parent))
         return table
 
+    @cached_property
+    def longest(self) -> int:
+        """Bytes of the longest piece."""
+        depth = np.zeros(len(self.parent), np.int64)
+        for node in range(2, len(self.parent)):  # parents come first
+            depth[node] = depth[self.parent[node]] + 1
+        return int(depth.max(initial=1))
+
     def score_words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        parts, owner = [], []
-        for i, word in enumerate(words):
-            raw = b" " + word.encode("utf-8", "replace")
-            for at in range(0, len(raw), MAX_BYTES):
-                parts.append(raw[at : at + MAX_BYTES])
-                owner.append(i)
-        scores, owner = np.zeros((len(words), len(self.languages))), np.array(owner, np.int64)
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        raw = [b" " + word.encode("utf-8", "replace") for word in words]
+        codes = np.frombuffer(b"".join(raw), np.uint8)
+        starts = self.divide(codes, np.cumsum([0, *map(len, raw)]))
+        lengths, owner = np.diff(starts, append=len(codes)), np.repeat(np.arange(len(raw)), list(map(len, raw)))[starts]
+        scores = np.zeros((len(words), len(self.languages)))
         for length in np.unique(lengths):
             own = np.flatnonzero(lengths == length)
-            codes = np.frombuffer(b"".join([parts[i] for i in own]), np.uint8).reshape(-1, length)
-            np.add.at(scores, owner[own], np.log(self.sum_segmentations(codes)))
+            parts = codes[starts[own][:, None] + np.arange(length)]
+            np.add.at(scores, owner[own], self.sum_segmentations(parts))
         return scores
 
+    def divide(self, codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Where words start (`words` ends with the end of `codes`), and where no piece inside a word spans two bytes.
+
+        Every segmentation has a boundary there, so the sum over all of them is the
+        product of the parts' sums.
+        """
+        spanned = np.zeros(len(codes) + 1, np.int64)
+        at, node = np.arange(len(codes)), np.ones(len(codes), np.int32)
+        end = np.repeat(words[1:], np.diff(words))
+        for size in range(1, self.longest + 1):
+            inside = at + size <= end[at]
+            at, node = at[inside], self.step[node[inside], codes[at[inside] + size - 1]]
+            at, node = at[node > 0], node[node > 0]
+            if size > 1:
+                pieces = at[self.chance[node, 0] > 0]
+                np.add.at(spanned, pieces + 1, 1)
+                np.add.at(spanned, pieces + size, -1)
+        is_start = np.cumsum(spanned[:-1]) == 0
+        is_start[words[:-1]] = True
+        return np.flatnonzero(is_start)
+
     def sum_segmentations(self, codes: np.ndarray) -> np.ndarray:
-        """Probability of each row of bytes in each language, by the forward algorithm."""
+        """Log probability of each row of bytes in each language, by the forward algorithm."""
         count, length = codes.shape
-        reached = np.zeros((length + 1, count, len(self.languages)))
+        reached, scale = np.zeros((length + 1, count, len(self.languages))), np.zeros((count, len(self.languages)))
         reached[0] = 1
         for start in range(length):
+            if start and start % SCALED_EVERY == 0:
+                ahead = reached[start : start + self.longest]
+                highest = ahead.max(axis=0)
+                ahead /= highest
+                scale += np.log(highest)
             rows, node = np.arange(count), np.ones(count, np.int32)
             for end in range(start + 1, length + 1):
                 node = self.step[node, codes[rows, end - 1]]
@@ -98,7 +129,7 @@ class Model:
                 if not len(rows):
                     break
                 reached[end, rows] += reached[start, rows] * self.chance[node]
-        return reached[length]
+        return np.log(reached[length]) + scale
 
 
 def build_model(counts: dict[str, dict[int, float]], texts: dict[str, int], vocabulary: dict[bytes, int]) -> Model:

@@ -1,19 +1,18 @@
-"""Mixing sources to target weights with Pfair schedules of two.
-
-Every source is cut into blocks of about equal length. The two lightest sources
-form a group, which takes their place, and so on until one group holds all. Each
-group deals its slots to its two members by their exact weights: block k of a member
-with the share p comes at (k + 1/2) / p, so a member is never more than half a block
-away from its share. Over all groups, each source stays less than two blocks away
-from its weight in every prefix of the mix, however long.
-
-The place of any block follows from its number, whatever the size of the corpus and
-the number of sources. Once a source is used up, its slots fall away and the others
-go on at their own weights. No document is dropped or repeated.
+"""Mixing sources to target weights by Pfair scheduling.
+
+Every source is cut into blocks of about equal length. By its share w of the weights, block
+k of a source is released at slot floor(k / w) and due by slot ceil((k + 1) / w). Each slot
+takes the released block that is due first. So no block is late or early, and in every
+prefix of the mix each source is less than one block away from its weight.
+
+Blocks grow with the corpus: there are about BLOCKS of them at any size, whose schedule is
+quickly made from the sources' sizes alone. Once a source is used up, its slots fall away
+and the others go on at their own weights. No document is dropped or repeated.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from heapq import heapify, heappop, heappush
 from math import ceil
 
@@ -23,46 +22,35 @@ from pyspark.sql.types import StringType
 
 from strata.llm.tables import broadcast_within, packed, read_table
 
-#: A member's share of its group in whole parts, as fine as floating-point weights are.
-PARTS = 10**15
-#: Characters in a block.
+#: Blocks of all sources together, besides one for each source.
+BLOCKS = 200_000
+#: Least characters in a block.
 BLOCK_CHARS = 100_000
 #: About so many documents are put in order at once.
 BUCKET_ROWS = 20_000
 
 
-def group_shares(weights: dict[str | None, float]) -> dict[str | None, list[tuple[int, bool]]]:
-    """For each source, its share in PARTS of the group it is in, then that group's share of the next, up to all.
-
-    The flag tells the two members of a group apart.
-    """
-    names = list(weights)
-    heap = [(weights[s], i) for i, s in enumerate(names)]
-    heapify(heap)
-    above: dict[int, tuple[int, int, bool]] = {}  # by member: its group, share and flag
-    for group in range(len(names), 2 * len(names) - 1):
-        (light, a), (heavy, b) = heappop(heap), heappop(heap)
-        share = min(max(round(light / (light + heavy) * PARTS), 1), PARTS - 1)
-        above[a], above[b] = (group, share, True), (group, PARTS - share, False)
-        heappush(heap, (light + heavy, group))
-    shares = {}
-    for member, name in enumerate(names):
-        shares[name] = []
-        while member in above:
-            member, share, first = above[member]
-            shares[name].append((share, first))
-    return shares
-
-
-def slot_of(block: Column, shares: Column) -> Column:
-    """The slot in the mix of a source's block, by the source's `group_shares` as an array of (`share`, `first`)."""
-
-    def in_group(slot: Column, member: Column) -> Column:
-        middle = (2 * slot + 1).cast("decimal(20,0)") * F.lit(PARTS).cast("decimal(16,0)")
-        # Of a slot that both members reach exactly, the first has the one before.
-        return F.call_function("div", middle - member["first"].cast("int").cast("decimal(1,0)"), (2 * member["share"]).cast("decimal(17,0)"))
-
-    return F.aggregate(shares, block.cast("long"), in_group)
+def schedule_blocks(weights: list[float], blocks: list[int]) -> list[list[int]]:
+    """The slots of each source's blocks, by the exact ratios of the weights."""
+    exact = [Fraction(w) for w in weights]
+    gaps = [(sum(exact) / w).as_integer_ratio() for w in exact]  # slots from one block to the next
+    slots: list[list[int]] = [[] for _ in weights]
+    coming, released, now = [(0, i) for i, n in enumerate(blocks) if n], [], 0
+    heapify(coming)
+    while coming or released:
+        if not released:
+            now = max(now, coming[0][0])
+        while coming and coming[0][0] <= now:
+            i = heappop(coming)[1]
+            above, below = gaps[i]
+            heappush(released, (-(-(len(slots[i]) + 1) * above // below), i))
+        i = heappop(released)[1]
+        slots[i].append(now)
+        now += 1
+        if len(slots[i]) < blocks[i]:
+            above, below = gaps[i]
+            heappush(coming, (len(slots[i]) * above // below, i))
+    return slots
 
 
 def _chars(docs: DataFrame, size_column: str, column: Column) -> Column:
@@ -90,7 +78,7 @@ def mix(
     id_column: str = "doc_id",
     size_column: str = "text",
     source_column: str = "source",
-    block_chars: int = BLOCK_CHARS,
+    block_chars: int | None = None,
 ) -> DataFrame:
     """Every row of `docs` as struct `doc`, with its `source`, `block`, `slot` in the mix and `place` in the source.
 
@@ -103,13 +91,11 @@ def mix(
     """
     if missing := [r["source"] for r in sizes if weights.get(r["source"], 0) <= 0]:
         raise ValueError(f"sources without a positive weight: {missing}")
-    shares = group_shares({r["source"]: weights[r["source"]] for r in sizes})
-    numbers = {r["source"]: i for i, r in enumerate(sizes)}
+    block_chars = block_chars or max(BLOCK_CHARS, ceil(sum(r["chars"] for r in sizes) / BLOCKS))
+    slots = schedule_blocks([weights[r["source"]] for r in sizes], [r["chars"] // block_chars + 1 for r in sizes])
     spark = docs.sparkSession
-    of_source = spark.createDataFrame(
-        [(r["source"], numbers[r["source"]], ceil(r["rows"] / BUCKET_ROWS), shares[r["source"]]) for r in sizes],
-        "name string, number int, buckets int, shares array<struct<share:long,first:boolean>>",
-    )
+    of_source = spark.createDataFrame([(r["source"], i, ceil(r["rows"] / BUCKET_ROWS)) for i, r in enumerate(sizes)], "name string, number int, buckets int")
+    schedule = spark.createDataFrame(list(enumerate(slots)), "number int, slots array<long>").select("number", F.posexplode("slots").alias("block", "slot"))
 
     row_id = F.col(f"doc.`{id_column}`")
     rows = packed(docs).select(
@@ -124,7 +110,7 @@ def mix(
     ahead = F.sum("chars").over(Window.partitionBy("number", "bucket").orderBy("order", row_id).rowsBetween(*before))
     placed = rows.withColumn("ahead", ahead).join(bases, ["number", "bucket"])
     placed = placed.withColumn("place", F.coalesce("base", F.lit(0)) + F.coalesce("ahead", F.lit(0))).withColumn("block", F.floor(F.col("place") / block_chars))
-    return placed.select("doc", "source", "block", slot_of(F.col("block"), F.col("shares")).alias("slot"), "place")
+    return placed.join(broadcast_within(schedule), ["number", "block"]).select("doc", "source", "block", "slot", "place")
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:

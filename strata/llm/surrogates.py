@@ -38,7 +38,7 @@ def _any_name(script: str, initials: str) -> str:
 
 
 _NAMES = f"(?:{_any_name('latin', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')}|{_any_name('cyrillic', 'А-Я')})"
-_EMAIL = r"(?<![^\s@<>(),;:\x22\[\]|])[^\s@<>(),;:\x22\[\]|]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_EMAIL = r"(?<![^\s@<>(),;:\x22\[\]|])[^\s@<>(),;:\x22\[\]|]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _CARD = r"(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}(?![0-9])"
 _PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}-[0-9]{2,3}-[0-9]{4}(?![0-9-])"

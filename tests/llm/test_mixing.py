@@ -1,3 +1,7 @@
+import random
+from fractions import Fraction
+from math import ceil, floor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,28 +10,35 @@ from strata.llm import mixing
 from tests.llm.rows import ODD, documents
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, None: 2}, {"a": 1}, {f"s{i}": 1 / (i + 1) for i in range(40)}, {"a": 1e9, "b": 1e-9}])
-def test_every_prefix_stays_within_a_block_of_the_weights(spark, weights):
-    blocks = scheduled(spark, weights, range(1000)).filter("slot < 1000").orderBy("slot").collect()
-    assert [r["slot"] for r in blocks] == list(range(1000))
-    done = dict.fromkeys(weights, 0)
-    for slot, (source, block, _) in enumerate(blocks, 1):
-        assert block == done[source]
-        done[source] += 1
-        assert all(abs(done[s] - slot * w / sum(weights.values())) < 1 for s, w in weights.items())
+def _plain_schedule(weights, slots):
+    """Earliest deadline first, slot by slot, over all blocks of all sources."""
+    shares = [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
+    done = [0] * len(weights)
+    for slot in range(slots):
+        due = [(ceil((k + 1) / w), i) for i, (k, w) in enumerate(zip(done, shares)) if floor(k / w) <= slot]
+        i = min(due)[1]
+        yield i
+        done[i] += 1
+
+
+WEIGHTS = [[5, 3, 2], [1], [1 / (i + 1) for i in range(40)], [1e9, 1e-9], [0.911, 1.664, 2.348, 4.034, 5.718, 10.535]]
+WEIGHTS += [[random.Random(seed).uniform(0.1, 9) for _ in range(seed % 12 + 2)] for seed in range(200)]
 
 
-def scheduled(spark, weights, blocks):
-    """(`source`, `block`, `slot`) of the given blocks of each source."""
-    rows = [(s, k, shares) for s, shares in mixing.group_shares(weights).items() for k in blocks]
-    table = spark.createDataFrame(rows, "source string, block long, shares array<struct<share:long,first:boolean>>")
-    return table.select("source", "block", mixing.slot_of(F.col("block"), F.col("shares")).alias("slot"))
+def test_every_prefix_stays_within_a_block_of_the_weights():
+    for weights in WEIGHTS:
+        slots = mixing.schedule_blocks(weights, [600] * len(weights))
+        order = dict((slot, i) for i, own in enumerate(slots) for slot in own)
+        done, shares = [0] * len(weights), [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
+        for slot, expected in enumerate(_plain_schedule(weights, 600)):
+            assert order[slot] == expected
+            done[expected] += 1
+            assert all(abs(n - (slot + 1) * w) < 1 for n, w in zip(done, shares))
 
 
-def test_long_mixes_follow_the_exact_weights(spark):
-    weights = {f"s{i}": (i + 1) ** 0.5 for i in range(20)} | {"rare": 1e-4}
-    for source, block, slot in scheduled(spark, weights, [10**3, 10**6, 10**9]).collect():
-        assert abs(slot * weights[source] / sum(weights.values()) - block) < 2
+def test_slots_of_finished_sources_fall_away():
+    slots = mixing.schedule_blocks([1, 1e-12, 2], [10, 1, 300_000])
+    assert [len(s) for s in slots] == [10, 1, 300_000] and len({x for s in slots for x in s}) == 300_011
 
 
 def test_mix_keeps_every_row_and_follows_the_weights(spark, monkeypatch):
