@@ -3,13 +3,15 @@
 The automaton holds every run of words of every licence template at once. Reading
 a document word by word, it gives the matching statistics: at each word, the
 longest run ending there that some template has. Long runs are then chained, in
-the order of the template, into the span that the document covers of it.
+the order of the template, into the span that the document covers of it. Of the
+templates that claim a span, the one that fits best gets it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -27,28 +29,40 @@ PHRASES = {
 
 #: Notices as licences or their authors word them. A document may quote them in part.
 NOTICES = {
-    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    "mit": ["""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
-    "apache-2": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
-        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-        following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-        conditions and the following disclaimer.""",
-    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-        provided that the above copyright notice and this permission notice appear in all copies.""",
-    "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
-        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
-    "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-        version.""",
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3.",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""],
+    "apache-2": ["""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""],
+    "isc": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies."""],
+    "mpl-2": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""],
+    "epl-2": ["""This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+        which is available at http://www.eclipse.org/legal/epl-2.0/"""],
+    "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+NOTICES["bsd-2"] = [_BSD]
+NOTICES["bsd-3"] = [_BSD + """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""]
+for _label, _name in [("gpl-2", "General"), ("gpl-3", "General"), ("lgpl-2.1", "Lesser General"), ("lgpl-3", "Lesser General"), ("agpl-3", "Affero General")]:
+    _version = _label.split("-")[1]
+    NOTICES[_label] = [
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as published
+            by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.""",
+    ]
+for _label, _name in {"": "", "-sa": "-ShareAlike", "-nd": "-NoDerivatives", "-nc": "-NonCommercial", "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-NonCommercial-NoDerivatives"}.items():
+    NOTICES[f"cc-by{_label}"] = [f"This work is licensed under a Creative Commons Attribution{_name} 4.0 International License."]
 
 #: Shorter runs of a notice's words are left out of its chain.
 LONG_MATCH = 4
+#: Matches with more words between them are no longer one notice.
+WIDEST_GAP = 20
 #: A notice counts from this covered share of its words.
 COVERED = 0.6
 
@@ -139,10 +153,23 @@ def chain(runs: list[tuple[int, int, int]]) -> int:
     return best[-1][1] if best else 0
 
 
+def close_runs(runs: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """`runs` in the order of the document, parted where more than WIDEST_GAP words lie between them."""
+    group: list[tuple[int, int, int]] = []
+    last = 0
+    for run in sorted(runs):
+        if group and run[0] > last + WIDEST_GAP:
+            yield group
+            group = []
+        last = max(last, run[1]) if group else run[1]
+        group.append(run)
+    yield group
+
+
 class Scanner:
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
+    def __init__(self, phrases: dict[str, str], notices: dict[str, list[str]]):
         self.templates = [(words_of(t.encode()), label, True) for t, label in phrases.items()]
-        self.templates += [(words_of(t.encode()), label, False) for label, t in notices.items()]
+        self.templates += [(words_of(t.encode()), label, False) for label, texts in notices.items() for t in texts]
         self.automaton = Automaton()
         for k, (words, _, _) in enumerate(self.templates):
             self.automaton.add(k, words)
@@ -172,11 +199,20 @@ class Scanner:
                         runs[k].append((end - long, end, place))
             previous = at, size, state
         phrase_labels = sorted(labels)
+        spans = []
         for k, found in runs.items():
-            share = chain(found) / len(self.templates[k][0])
-            score = max(score, min(1.0, share))
-            if share >= COVERED:
-                labels.add(self.templates[k][1])
+            length = len(self.templates[k][0])
+            for group in close_runs(found):
+                covered = min(chain(group), length)
+                score = max(score, covered / length)
+                if covered >= COVERED * length:
+                    # Related notices differ in few words: the words a span lacks count as much as those it has.
+                    spans.append((length - 2 * covered, group[0][0], max(end for _, end, _ in group), self.templates[k][1]))
+        taken: list[tuple[int, int]] = []
+        for _, start, end, label in sorted(spans):
+            if all(end <= a or start >= b for a, b in taken):
+                taken.append((start, end))
+                labels.add(label)
         return {
             "words": len(words),
             "places": places,
@@ -186,10 +222,11 @@ class Scanner:
         }
 
 
-def scan_licenses(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> Column:
+def scan_licenses(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES) -> Column:
     """Struct of `words`, `places` (first words of phrases), `phrase_labels`, `labels` and `score` for each text.
 
-    `labels` also has the notices of which a text covers at least COVERED. `score`
+    `labels` also has the notices of which a text covers at least COVERED; each stretch
+    of text counts for the one notice that fits best. `score`
     is 1 with a phrase, else the largest covered share of a notice. Null and empty
     texts have no words and no labels.
     """

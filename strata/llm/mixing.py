@@ -27,7 +27,7 @@ BLOCKS = 200_000
 #: Least characters in a block.
 BLOCK_CHARS = 100_000
 #: About so many documents are put in order at once.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 
 
 def schedule_blocks(weights: list[float], blocks: list[int]) -> list[list[int]]:
