@@ -13,21 +13,40 @@ from pyspark.sql import functions as F
 
 from strata.llm.tables import packed, read_table, saved
 
-#: A digest with more than this share of all rows counts as frequent; the summary holds the inverse number of digests.
+#: A digest with more than this share of all rows counts as frequent.
 FREQUENT_SHARE = 1e-4
+#: Digests that a summary counts. It names all above FREQUENT_SHARE, as its counts are off by less than that.
+SUMMARY_SIZE = 1 << 15
+#: Summaries that one task merges.
+MERGED_AT_ONCE = 32
 
 
 def _digest(text):
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def summarise(digests: DataFrame) -> DataFrame:
+    """One Misra-Gries summary (`summary`) of all digests.
+
+    Each task counts its own; summaries are then merged MERGED_AT_ONCE at a time, so what
+    a task reads does not grow with the number of tasks before it.
+    """
+    groups = MERGED_AT_ONCE**2
+    rows = digests.select(F.hex("digest").alias("digest"), (F.spark_partition_id() % groups).alias("part"))
+    merged = rows.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(digest, {SUMMARY_SIZE})").alias("summary"))
+    while groups > 1:
+        groups //= MERGED_AT_ONCE
+        merged = merged.groupBy((F.col("part") % groups).alias("part")).agg(F.expr(f"approx_top_k_combine(summary, {SUMMARY_SIZE})").alias("summary"))
+    return merged.select("summary")
+
+
 def frequent_winners(digests: DataFrame) -> DataFrame:
     """(`digest`, `winner`, `copies`) of all digests above FREQUENT_SHARE, and of a few rarer ones.
 
     `digests` has columns `id` and `digest`. At most 1 / FREQUENT_SHARE rows.
     """
-    summary = digests.select(F.hex("digest").alias("digest")).stat.freqItems(["digest"], FREQUENT_SHARE)
-    named = summary.select(F.explode("digest_freqItems").alias("digest")).select(F.unhex("digest").alias("digest"))
+    named = summarise(digests).select(F.explode(F.expr(f"approx_top_k_estimate(summary, {round(1 / FREQUENT_SHARE)})")).alias("top"))
+    named = named.select(F.unhex("top.item").alias("digest"))
     return (
         digests.join(F.broadcast(named), "digest", "left_semi")
         .groupBy("digest")
