@@ -25,6 +25,7 @@ from strata.plans.silver import (
     CLEAN_ORDER_LINES_SQL,
     CLEANERS,
     STANDARD_AS_OF_SQL,
+    decoded_products,
     repaired_order_lines,
 )
 from strata.plans.warehouse import materialise_star
@@ -46,8 +47,9 @@ def start_warehouse(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame
     """Store the raw tables as the state before any delivery."""
     incremental.init_customer_state(spark, wh, raw["crm_cust_info"])
     incremental.init_product_state(spark, wh, raw["crm_prd_info"])
-    for name in ("crm_sales_details", *ERP_IDS):
+    for name in ("crm_cust_info", "crm_sales_details", *ERP_IDS):
         replace_table(raw[name], wh, "bronze", name, uuid.uuid4().hex[:12])
+    replace_table(spark.createDataFrame([], "batch_id bigint"), wh, "bronze", "withdrawn_batches", uuid.uuid4().hex[:12])
 
 
 def apply_deliveries(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
@@ -56,18 +58,54 @@ def apply_deliveries(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> No
     The files of a batch may come one after another, in any order; `lines` holds each
     whole. They are parsed once. Lines that don't parse are quarantined in bronze
     `rejected_lines`, sales with impossible dates in silver `extract_sales_quarantine`.
+    Withdrawn deliveries are passed over.
     """
     applied = read_if_written(spark, wh.table_dir("bronze", "applied_files"), "batch_id bigint, source string")
+    lines = lines.join(scan(spark, wh, "bronze", "withdrawn_batches"), "batch_id", "left_anti")
     files = ParsedFiles(lines.join(applied, ["batch_id", "source"], "left_anti"))
     incremental.merge_customer_batches(spark, wh, files)
     incremental.merge_product_batches(spark, wh, files)
     incremental.append_sales_batches(spark, wh, files)
-    for table in ERP_IDS:
+    for table in ("crm_cust_info", *ERP_IDS):
         incremental.write_batches(files.accepted(table).drop("line_no"), _delivered(wh, table))
     incremental.write_batches(files.rejected(), wh.table_dir("bronze", "rejected_lines"), "source")
     files.outcomes().select("batch_id", "source").write.mode("append").parquet(wh.table_dir("bronze", "applied_files"))
 
 
+def _delivered_rows(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
+    """Every stored row that deliveries brought for a customer or ERP table, with its batch_id."""
+    return read_if_written(spark, _delivered(wh, table), BRONZE_DDL[table] + ", batch_id bigint")
+
+
+def _withdraw_or_restore(spark: SparkSession, wh: Warehouse, batch_id: int, withdrawn: DataFrame) -> None:
+    """Store the new list of withdrawn deliveries, then let the customers of the delivery follow from what counts now.
+
+    The other tables leave out withdrawn rows when they are read. A stop in between is
+    mended by the same call again.
+    """
+    replace_table(withdrawn, wh, "bronze", "withdrawn_batches", uuid.uuid4().hex[:12])
+    delivered = _delivered_rows(spark, wh, "crm_cust_info")
+    ids = delivered.where(F.col("batch_id") == batch_id).select("cst_id")
+    counting = delivered.join(scan(spark, wh, "bronze", "withdrawn_batches"), "batch_id", "left_anti").drop("batch_id")
+    incremental.rebuild_customers(spark, wh, ids, scan(spark, wh, "bronze", "crm_cust_info").unionByName(counting))
+
+
+def withdraw(spark: SparkSession, wh: Warehouse, batch_id: int) -> None:
+    """Take an applied delivery back out of the stored state, and note it, so that updates pass it over.
+
+    A delivery that was never applied, or is withdrawn already, changes nothing.
+    """
+    applied = read_if_written(spark, wh.table_dir("bronze", "applied_files"), "batch_id bigint, source string")
+    it = applied.where(F.col("batch_id") == batch_id).select("batch_id")
+    _withdraw_or_restore(spark, wh, batch_id, scan(spark, wh, "bronze", "withdrawn_batches").union(it).distinct())
+
+
+def apply_again(spark: SparkSession, wh: Warehouse, batch_id: int, lines: DataFrame) -> None:
+    """Undo the withdrawal of a delivery, and take in those of its files in `lines` that landed since."""
+    _withdraw_or_restore(spark, wh, batch_id, scan(spark, wh, "bronze", "withdrawn_batches").where(F.col("batch_id") != batch_id))
+    apply_deliveries(spark, wh, lines.where(F.col("batch_id") == batch_id))
+
+
 def latest_rows(raw: DataFrame, delivered: DataFrame, id_key) -> DataFrame:
     """Raw rows of ids that no delivery holds, and each other id's rows of its latest batch.
 
@@ -80,16 +118,18 @@ def latest_rows(raw: DataFrame, delivered: DataFrame, id_key) -> DataFrame:
 
 
 def current_clean_layer(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime) -> dict[str, DataFrame]:
-    """The six clean tables over the raw tables and every applied delivery."""
+    """The six clean tables over the raw tables and every applied delivery that is not withdrawn."""
+    withdrawn = scan(spark, wh, "bronze", "withdrawn_batches")
     stamp = dates.load_time(as_of).alias("dwh_create_date")
     sales = repaired_order_lines(scan(spark, wh, "bronze", "crm_sales_details"))
+    delivered_sales = incremental.stored_extract_sales(spark, wh).join(withdrawn, "batch_id", "left_anti")
     clean = {
         "crm_cust_info": incremental.current_customers(spark, wh, as_of),
-        "crm_prd_info": incremental.current_product_history(spark, wh).select("*", stamp),
-        "crm_sales_details": sales.unionByName(incremental.stored_extract_sales(spark, wh).select(*sales.columns)).select("*", stamp),
+        "crm_prd_info": decoded_products(incremental.product_versions(spark, wh, withdrawn)).select("*", stamp),
+        "crm_sales_details": sales.unionByName(delivered_sales.select(*sales.columns)).select("*", stamp),
     }
     for table, (column, cleaned) in ERP_IDS.items():
-        delivered = read_if_written(spark, _delivered(wh, table), BRONZE_DDL[table] + ", batch_id bigint")
+        delivered = _delivered_rows(spark, wh, table).join(withdrawn, "batch_id", "left_anti")
         clean[table] = CLEANERS[table](latest_rows(scan(spark, wh, "bronze", table), delivered, text.key(cleaned(column))), as_of)
     return clean
 
@@ -111,6 +151,19 @@ def update_star_from_deliveries(spark: SparkSession, data_dir: str, as_of: _dt.d
     return publish_star(spark, wh, as_of)
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str, batch_id: int | None = None, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    """The fact after a warehouse that holds every delivery gave one of them back, by default the one that landed last."""
+    wh, lines = Warehouse(fresh_folder(spark, "star-withdrawal")), read_extract_lines(spark, data_dir)
+    start_warehouse(spark, wh, read_raw_tables(spark, data_dir))
+    apply_deliveries(spark, wh, lines)
+    if batch_id is None:
+        landed = lines.groupBy("batch_id").agg(F.min("received_at").alias("landed_at"))
+        batch_id = landed.agg(F.max(F.struct("landed_at", "batch_id"))["batch_id"]).first()[0]
+    if batch_id is not None:
+        withdraw(spark, wh, batch_id)
+    return publish_star(spark, wh, as_of)
+
+
 # Specification SQL (DuckDB dialect): the star over clean tables that include all deliveries.
 
 
@@ -135,3 +188,8 @@ clean_categories AS ({_latest_sql("erp_px_cat_g1v2", CLEAN_CATEGORIES_SQL, "id")
 """
 
 UPDATE_STAR_FROM_DELIVERIES_SQL = f"WITH {STAR_CTES.replace(CLEAN_LAYER_CTES, DELIVERED_LAYER_CTES)} SELECT * FROM fact_sales"
+
+WITHDRAW_DELIVERY_SQL = f"""
+WITH last_delivery AS (SELECT batch_id FROM extract_lines GROUP BY 1 ORDER BY min(received_at) DESC, batch_id DESC LIMIT 1),
+other_lines AS (SELECT * FROM extract_lines WHERE batch_id NOT IN (SELECT batch_id FROM last_delivery))
+SELECT * FROM ({UPDATE_STAR_FROM_DELIVERIES_SQL.replace("FROM extract_lines", "FROM other_lines")})"""

@@ -121,15 +121,19 @@ def init_customer_state(
     replace_table(spark.createDataFrame([], "batch_id bigint"), wh, "silver", "customer_batches", _token())
 
 
-def _switch_customer_buckets(spark: SparkSession, wh: Warehouse, records: DataFrame, current: DataFrame | None) -> None:
+def _switch_customer_buckets(
+    spark: SparkSession, wh: Warehouse, records: DataFrame, current: DataFrame | None, buckets: DataFrame | None = None
+) -> None:
     """Write new versions of the buckets in `records`, then make them the current ones.
 
     Files of earlier versions stay untouched, so a stop at any point leaves the
-    previous state whole. `current` is the table of (bucket, version) so far.
+    previous state whole. `current` is the table of (bucket, version) so far. `buckets`
+    names those to switch where some of them may have no records left.
     """
     version = f"v{_token()}"
     records.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "bucket").parquet(_customer_state_path(wh))
-    switched = records.select("bucket").distinct().withColumn("version", F.lit(version))
+    buckets = records.select("bucket").distinct() if buckets is None else buckets
+    switched = buckets.withColumn("version", F.lit(version))
     if current is not None:
         switched = switched.unionByName(current.join(switched, "bucket", "left_anti"))
     replace_table(switched, wh, "silver", "customer_versions", _token())
@@ -168,6 +172,20 @@ def merge_customer_batches(spark: SparkSession, wh: Warehouse, files: DataFrame
     replace_table(applied.unionByName(new_batches), wh, "silver", "customer_batches", _token())
 
 
+def rebuild_customers(spark: SparkSession, wh: Warehouse, ids: DataFrame, records: DataFrame) -> None:
+    """Let the state of the customers in `ids` (`cst_id`) follow from `records`, all raw records that count for them.
+
+    As in a merge, only their buckets are written again, as new versions.
+    """
+    buckets = scan(spark, wh, "silver", "customer_buckets").first().buckets
+    ids = ids.where(F.col("cst_id").isNotNull()).distinct().withColumn("bucket", _customer_bucket(buckets))
+    touched = ids.select("bucket").distinct()
+    others = _customer_state(spark, wh).drop("version").join(touched, "bucket", "left_semi").join(ids, "cst_id", "left_anti")
+    anew = newest_customer_records(records.join(ids, "cst_id", "left_semi")).withColumn("bucket", _customer_bucket(buckets))
+    staged = materialise(others.unionByName(anew), "customer-rebuild")
+    _switch_customer_buckets(spark, wh, staged, scan(spark, wh, "silver", "customer_versions"), touched)
+
+
 def current_customers(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime = STANDARD_AS_OF) -> DataFrame:
     """The clean customer table derived from the merged state (one record per id already)."""
     return clean_customers(_customer_state(spark, wh).select(*CUSTOMER_COLUMNS), as_of)
@@ -201,10 +219,12 @@ def merge_product_batches(spark: SparkSession, wh: Warehouse, files: DataFrame |
     record_batches(wh, "product", new_batches)
 
 
-def product_versions(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Every stored raw product version: the initial table plus every merged batch."""
+def product_versions(spark: SparkSession, wh: Warehouse, withdrawn: DataFrame | None = None) -> DataFrame:
+    """Every stored raw product version: the initial table plus every merged batch that is not in `withdrawn`."""
     base, batches = _product_paths(wh)
     merged = read_if_written(spark, batches, BRONZE_DDL["crm_prd_info"] + ", batch_id bigint")
+    if withdrawn is not None:
+        merged = merged.join(withdrawn, "batch_id", "left_anti")
     return spark.read.parquet(base).select(*PRODUCT_COLUMNS).unionByName(merged.select(*PRODUCT_COLUMNS))
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import audits, baskets, bronze, changes, deliveries, dependencies, gold, history, lasting_keys, reports, silver, warehouse
+from strata.plans import audits, baskets, bronze, changes, deliveries, dependencies, gold, history, known_costs, lasting_keys, reports, silver, warehouse
 from strata.sources import extracts
 from tests.compare import assert_same_rows
 
@@ -28,6 +28,8 @@ CASES = [
     (history.sales_at_product_version, history.SALES_AT_PRODUCT_VERSION_SQL),
     (history.restated_months, history.RESTATED_MONTHS_SQL),
     (deliveries.update_star_from_deliveries, deliveries.UPDATE_STAR_FROM_DELIVERIES_SQL),
+    (deliveries.withdraw_delivery, deliveries.WITHDRAW_DELIVERY_SQL),
+    (known_costs.product_costs_as_known, known_costs.PRODUCT_COSTS_AS_KNOWN_SQL),
     (changes.delivery_row_changes, changes.DELIVERY_ROW_CHANGES_SQL),
     (dependencies.column_dependencies, dependencies.COLUMN_DEPENDENCIES_SQL),
     (lasting_keys.lasting_star_keys, lasting_keys.LASTING_STAR_KEYS_SQL),
