@@ -6,8 +6,9 @@ the same person, number or address gets the same one in every document, and
 without the key nobody can tell the original. Surrogates that two entities share,
 or that are themselves an entity of the corpus, are drawn again until all differ.
 
-Names keep the gender of the given name and the script; numbers keep their first
-digit, their length and their separators.
+Names are found by a common given name or a title before them. They keep their script, and
+the gender that these tell; numbers keep their first digit, length and separators, and card
+numbers a valid check digit.
 """
 
 from __future__ import annotations
@@ -21,10 +22,24 @@ from strata.llm.tables import broadcast_within, packed, read_table, saved
 
 #: Common given names by script and gender; they find names and replace them.
 GIVEN_NAMES = {
-    ("latin", "female"): ["Anna", "Maria", "Julia", "Laura", "Sofia", "Emma", "Clara", "Elena", "Lucia", "Sarah", "Claire", "Ingrid"],
-    ("latin", "male"): ["Peter", "Thomas", "Daniel", "David", "Martin", "Paul", "Carlos", "Pierre", "Michael", "Lukas", "James", "Robert"],
-    ("cyrillic", "female"): ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина"],
-    ("cyrillic", "male"): ["Иван", "Сергей", "Дмитрий", "Алексей", "Андрей", "Павел"],
+    ("latin", "female"): (
+        "Alice Amy Ana Andrea Anna Barbara Carmen Caroline Charlotte Christine Claire Clara Elena Elizabeth Emily Emma Eva Fatima Grace Hannah "
+        "Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen Kate Laura Linda Lisa Lucia Lucy Maria Marie Martha Mary Monika Nancy Olivia "
+        "Patricia Paula Rachel Rosa Sandra Sarah Sofia Sophie Susan Ursula"
+    ).split(),
+    ("latin", "male"): (
+        "Ahmed Alexander Andreas Andrew Anthony Antonio Ben Carlos Charles Christian Daniel David Edward Frank Fritz George Hans Henry Jack "
+        "Jacques James Jean Jens John Jonas Joseph José Juan Karl Kevin Klaus Luis Lukas Mark Martin Michael Mohammed Nicolas Oliver Pablo Paul "
+        "Pedro Peter Philipp Pierre Richard Robert Stefan Thomas William"
+    ).split(),
+    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
+    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
+}
+#: Titles before a name, by the gender they tell. Any capitalised words after them are a name.
+TITLES = {
+    "male": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа"],
+    "any": ["Dr", "Prof", "Professor"],
 }
 #: Surnames are put together from these, one for each hexadecimal digit.
 SYLLABLES = {
@@ -42,23 +57,34 @@ _EMAIL = r"(?<![^\s@<>(),;:\x22\[\]|])[^\s@<>(),;:\x22\[\]|]++@[A-Za-z0-9-]++(?:
 _IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _CARD = r"(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}(?![0-9])"
 _PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}-[0-9]{2,3}-[0-9]{4}(?![0-9-])"
-_PERSON = rf"(?<!\p{{L}}){_NAMES} \p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
+_WORD_OF_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-\p{Lu}\p{Ll}++)?(?!\p{L})"
+_TITLE = rf"(?=[DFHMPSГ])(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? "
+_PERSON = rf"(?<!\p{{L}})(?:{_NAMES} {_WORD_OF_NAME}|{_TITLE}{_WORD_OF_NAME}(?: {_WORD_OF_NAME})?)"
 ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _PERSON))
 #: Every entity has one of these; most texts have none and are not searched further.
-_HINT = rf"[0123456789@]|{_NAMES}"
+_HINT = rf"[0123456789@]|{_NAMES}|{_TITLE}"
+
+
+def _name(entity: Column) -> Column:
+    """A person's name without its title."""
+    return F.regexp_replace(entity, f"^{_TITLE}", "")
 
 
 def _kind(entity: Column) -> Column:
-    """email, ip, number, or script and gender of a name."""
-    kind = F.when(entity.contains("@"), "email").when(entity.rlike(f"^{_IP}$"), "ip")
-    for (script, gender), names in GIVEN_NAMES.items():
-        kind = kind.when(F.substring_index(entity, " ", 1).isin(names), f"{script} {gender}")
-    return kind.otherwise("number")
+    """email, ip, number, or a name's script with its gender, `any` if unknown, or `surname` if it has no other part."""
+    kind = F.when(entity.contains("@"), "email").when(~entity.rlike(r"^\p{L}"), F.when(entity.rlike(f"^{_IP}$"), "ip").otherwise("number"))
+    name, script = _name(entity), F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic ").otherwise("latin ")
+    kind = kind.when(~name.contains(" "), F.concat(script, F.lit("surname")))
+    for (of_script, gender), names in GIVEN_NAMES.items():
+        kind = kind.when(F.substring_index(name, " ", 1).isin(names), f"{of_script} {gender}")
+    for gender in ("male", "female"):
+        kind = kind.when(F.regexp_extract(entity, r"^\p{L}+", 0).isin(TITLES[gender]), F.concat(script, F.lit(gender)))
+    return kind.otherwise(F.concat(script, F.lit("any")))
 
 
 def _identity(entity: Column) -> Column:
-    """What all spellings of an entity share: digits of numbers, lower case of all else."""
-    return F.when(_kind(entity) == "number", F.regexp_replace(entity, "[^0-9]", "")).otherwise(F.lower(entity))
+    """What all spellings of an entity share: digits of numbers, lower case of all else, names without title."""
+    return F.when(_kind(entity) == "number", F.regexp_replace(entity, "[^0-9]", "")).otherwise(F.lower(_name(entity)))
 
 
 def _digits(hexadecimal: Column) -> Column:
@@ -69,17 +95,27 @@ def _pick(values: list[str], hexadecimal: Column) -> Column:
     return F.get(F.array(*map(F.lit, values)), (F.conv(hexadecimal, 16, 10).cast("int") % len(values)))
 
 
+def _with_check_digit(number: Column, identity: Column) -> Column:
+    """`number` with a valid check digit at the end if `identity`, a card number, has one."""
+    body = F.substring(number, 1, 15)
+    valid = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda digit: F.call_function("luhn_check", F.concat(body, digit)))
+    return F.when((F.length(identity) == 16) & F.call_function("luhn_check", identity), F.concat(body, F.get(valid, 0))).otherwise(number)
+
+
 def _surrogate(identity: Column, kind: Column, attempt: Column, key: str) -> Column:
     """The replacement's identity. Later attempts at a name add syllables, so that names never run out."""
     drawn = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, identity, attempt.cast("string")), 256)
     number = F.concat(F.substring(identity, 1, 1), F.substring(_digits(drawn), F.lit(1), F.length(identity) - 1))
     octets = [F.conv(F.substring(drawn, 2 * i + 1, 2), 16, 10) for i in range(4)]
     value = F.when(kind == "email", F.concat(F.translate(F.substring(drawn, 1, 16), "0123456789", "ghijkmnpqr"), F.lit("@example.org")))
-    value = value.when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "number", number)
-    for (script, gender), names in GIVEN_NAMES.items():
-        digits = F.split(F.substring(drawn, F.lit(9), F.lit(3) + attempt), "")
-        surname = F.array_join(F.transform(digits, partial(_pick, SYLLABLES[script])), "")
-        value = value.when(kind == f"{script} {gender}", F.concat(_pick(names, F.substring(drawn, 1, 6)), F.lit(" "), F.initcap(surname)))
+    value = value.when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "number", _with_check_digit(number, identity))
+    digits = F.split(F.substring(drawn, F.lit(9), F.lit(3) + attempt), "")
+    for script, syllables in SYLLABLES.items():
+        surname = F.initcap(F.array_join(F.transform(digits, partial(_pick, syllables)), ""))
+        value = value.when(kind == f"{script} surname", surname)
+        given = {gender: names for (of_script, gender), names in GIVEN_NAMES.items() if of_script == script}
+        for gender, names in (given | {"any": [name for names in given.values() for name in names]}).items():
+            value = value.when(kind == f"{script} {gender}", F.concat(_pick(names, F.substring(drawn, 1, 6)), F.lit(" "), surname))
     return value
 
 
@@ -116,10 +152,18 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempts = drawn.join(clashes, ["kind", "value"], "left").select("identity", "kind", (F.col("attempt") + again).alias("attempt"))
 
 
+def _new_part(parts: Column, word: Column) -> Column:
+    """What stands for `word` if it is part of a name in the same text, else null."""
+    return F.get(F.filter(parts, lambda part: part["old"] == word), 0)["new"]
+
+
 def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(`doc`, `text`, `entities`): every row of `docs` as a struct, its text with surrogates, and how many were put in.
 
-    Null texts stay null, and texts without entities stay as they are.
+    Where a text names a person in full, each part of the name is also replaced on its
+    own, as in `Ms Schmidt` or `Anna`, by that part of the surrogate. If two people in a text
+    share a part, it takes the first one's. Null texts stay null, texts without entities stay
+    as they are, and repeated rows get the same text.
     """
     row_id, text = F.col(f"doc.`{id_column}`"), F.col(f"doc.`{text_column}`")
     rows = packed(docs).withColumns({"found": _entities(text), "same": F.xxhash64(text)})
@@ -137,9 +181,25 @@ def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_
         attempt = F.coalesce(F.col("attempts")[F.concat_ws(" ", kind, identity)], F.lit(0))
         return _in_format(entity, kind, _surrogate(identity, kind, attempt, key))
 
+    def parts_of(entity: Column) -> Column:
+        old, new = F.split(_name(entity), " "), F.split(replaced(entity), " ")
+        return F.array(*[F.struct(F.element_at(old, i).alias("old"), F.element_at(new, i).alias("new")) for i in (1, -1)])
+
+    def in_place(entity: Column) -> Column:
+        name = F.coalesce(F.when(_kind(entity).endswith("surname"), _new_part(F.col("parts"), _name(entity))), replaced(entity))
+        return F.concat(F.regexp_extract(entity, f"^{_TITLE}", 0), name)
+
+    def rest(words: Column) -> Column:
+        each = F.regexp_extract_all(words, F.lit(r"(\p{L}[\p{L}'’-]*+|\P{L}++)"), F.lit(1))
+        renamed = F.array_join(F.transform(each, lambda word: F.coalesce(_new_part(F.col("parts"), word), word)), "")
+        return F.when(F.size("parts") > 0, renamed).otherwise(words)
+
+    full_names = F.filter(F.array_distinct("found"), lambda entity: _name(entity).rlike(r"^\p{L}[^@]* "))
+    rows = rows.join(lookups, row_id.eqNullSafe(F.col("id")) & (F.col("same") == F.col("in_text")), "left")
+    rows = rows.withColumn("parts", F.flatten(F.transform(full_names, parts_of)))
     between = F.split(text, ENTITY, -1)
-    new = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(replaced(F.get("found", i)), F.lit("")))), "")
-    return rows.join(lookups, row_id.eqNullSafe(F.col("id")) & (F.col("same") == F.col("in_text")), "left").select(
+    new = F.array_join(F.transform(between, lambda part, i: F.concat(rest(part), F.coalesce(in_place(F.get("found", i)), F.lit("")))), "")
+    return rows.select(
         "doc", F.when(F.size("found") > 0, new).otherwise(text).alias("text"), F.greatest(F.size("found"), F.lit(0)).cast("long").alias("entities")
     )
 
