@@ -39,7 +39,7 @@ def landed_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int |
     return reader.parquet(landing_dir)
 
 
-def _start(df_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def start_stream(df_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = df_writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -96,7 +96,7 @@ class ExtractIngest:
             parsed.unpersist()
 
     def start(self, lines: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-        return _start(lines.writeStream.foreachBatch(self.process), checkpoint_dir, available_now)
+        return start_stream(lines.writeStream.foreachBatch(self.process), checkpoint_dir, available_now)
 
     def status(self, spark: SparkSession) -> DataFrame:
         """One row per file seen so far: status, rows_loaded, rows_rejected."""
@@ -155,7 +155,7 @@ class DailySales:
         updates = self.aggregate(lines).writeStream.outputMode("update").foreachBatch(
             lambda df, epoch: write_epoch(df, self.changelog, epoch)
         )
-        return _start(updates, checkpoint_dir, available_now)
+        return start_stream(updates, checkpoint_dir, available_now)
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Current totals: one row per order date (NULL one group) over loaded files."""
@@ -215,7 +215,7 @@ class LatestCustomers:
             replace_table(self.current(df.sparkSession), self.wh, "silver", "stream_customers", f"e{epoch}")
 
         updates = self.aggregate(lines).writeStream.outputMode("update").foreachBatch(sink)
-        return _start(updates, checkpoint_dir, available_now)
+        return start_stream(updates, checkpoint_dir, available_now)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Clean customers over accepted lines of loaded files, one row per cst_id."""
