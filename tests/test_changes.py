@@ -7,10 +7,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from strata.operators.differences import apply_changes, row_changes
-from strata.plans import dependencies, lasting_keys, periods
-from strata.settings import fresh_folder
+from strata.plans import deliveries, dependencies, lasting_keys, periods
+from strata.settings import STANDARD_AS_OF, fresh_folder
 from strata.sources.storage import Warehouse, scan
-from strata.sources.tables import read_extract_lines, read_table
+from strata.sources.tables import read_extract_lines, read_raw_tables, read_table
 
 
 def test_changes_rebuild_the_later_version(spark):
@@ -61,3 +61,28 @@ def test_later_deliveries_change_no_key(spark, data_root):
     assert stored.count() == 2000 + delivered and waiting > 0
     known = {(k[0], k[1]): k[2] for k in keys}
     assert all(r.customer_key == known.get(("customer", str(r.sls_cust_id))) for r in stored.where(F.col("sls_cust_id").isNotNull()).collect())
+
+
+def test_withdrawn_deliveries_can_be_applied_again(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    wh, lines = Warehouse(fresh_folder(spark, "test-withdrawal"), prefix="withdrawal_"), read_extract_lines(spark, folder)
+    batches = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())
+    lines = lines.where(F.col("batch_id").isin(batches[:2]))
+
+    def state():
+        clean = deliveries.current_clean_layer(spark, wh, STANDARD_AS_OF)
+        return {name: tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()) for name, table in clean.items()}
+
+    deliveries.start_warehouse(spark, wh, read_raw_tables(spark, folder))
+    deliveries.apply_deliveries(spark, wh, lines.where(F.col("batch_id") == batches[0]))
+    before = state()
+    deliveries.apply_deliveries(spark, wh, lines)
+    both = state()
+    assert both != before
+    deliveries.withdraw(spark, wh, batches[1])
+    deliveries.withdraw(spark, wh, batches[1])
+    deliveries.withdraw(spark, wh, -1)  # never applied
+    deliveries.apply_deliveries(spark, wh, lines)  # passes it over
+    assert state() == before
+    deliveries.apply_again(spark, wh, batches[1], lines)
+    assert state() == both
