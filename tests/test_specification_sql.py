@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import audits, baskets, bronze, changes, deliveries, dependencies, gold, history, known_costs, lasting_keys, reports, silver, warehouse
+from strata.plans import audits, baskets, bronze, changes, deliveries, dependencies, gold, history, known_costs, lasting_keys, mistyped_ids, reports, silver, warehouse
 from strata.sources import extracts
 from tests.compare import assert_same_rows
 
@@ -33,6 +33,7 @@ CASES = [
     (changes.delivery_row_changes, changes.DELIVERY_ROW_CHANGES_SQL),
     (dependencies.column_dependencies, dependencies.COLUMN_DEPENDENCIES_SQL),
     (lasting_keys.lasting_star_keys, lasting_keys.LASTING_STAR_KEYS_SQL),
+    (mistyped_ids.mistyped_erp_ids, mistyped_ids.MISTYPED_ERP_IDS_SQL),
 ]
 CASES += [(getattr(bronze, f"bronze_{t}"), sql) for t, sql in extracts.BRONZE_SQL.items()]
 for name in [
