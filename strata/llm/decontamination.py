@@ -71,7 +71,7 @@ def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
             .filter(F.slice("around", start - F.col("first") + 1, length) == F.col("window"))
             .select("id", "same", start.alias("start"), length.alias("length"), "items")
         )
-    return reduce(DataFrame.union, found) if found else docs.select("id", "same", F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit(None).cast("array<long>").alias("items")).limit(0)
+    return reduce(DataFrame.union, found) if found else docs.select("id", "same", F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit(None).cast(windows.schema["items"].dataType).alias("items")).limit(0)
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -87,15 +87,16 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     """
     keyed = _keyed(docs, id_column, text_column)
     inside = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
+    windows = saved(item_windows(items))
     hits = (
-        window_hits(keyed, saved(item_windows(items)))
+        window_hits(keyed, windows)
         .groupBy("id", "same")
         .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("items").alias("items"))
         .select(F.col("id").alias("hit_id"), F.col("same").alias("hit_same"), F.size(inside).cast("long").alias("hit_words"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
     )
     rows = keyed.select("id", "same", count_words(F.col("text")).alias("words"))
     return rows.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("same") == F.col("hit_same")), "left").select(
-        "id", "words", F.coalesce("hit_words", F.lit(0)).cast("long").alias("hit_words"), F.coalesce("items", F.array().cast("array<long>")).alias("items")
+        "id", "words", F.coalesce("hit_words", F.lit(0)).cast("long").alias("hit_words"), F.coalesce("items", F.array().cast(windows.schema["items"].dataType)).alias("items")
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import packed, read_table, saved
+from strata.llm.tables import keep_marked, packed, read_table, saved
 
 #: A digest with more than this share of all rows counts as frequent.
 FREQUENT_SHARE = 1e-4
@@ -59,15 +59,9 @@ def _saved_digests(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     return saved(docs.select(F.col(id_column).alias("id"), _digest(F.col(text_column)).alias("digest")))
 
 
-def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of `docs`: `id`, `digest`, `keep_id`, `copies`, `kept`.
-
-    Texts are equal when identical; null counts as empty. Of equal texts the row
-    with the largest id is kept (a null id loses to any other), and of rows that
-    repeat that id exactly one. An empty table gives no rows.
-    """
-    digests = _saved_digests(docs, id_column, text_column)
-    marked = digests.join(F.broadcast(saved(frequent_winners(digests))), "digest", "left")
+def _label(digests: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Labelled rows: the copies of frequent texts that a broadcast settles, and all others."""
+    marked = digests.join(F.broadcast(winners), "digest", "left")
     is_settled = F.col("copies").isNotNull() & ~F.col("id").eqNullSafe(F.col("winner"))
     settled = marked.filter(is_settled).select("id", "digest", F.col("winner").alias("keep_id"), "copies", F.lit(False).alias("kept"))
     same = Window.partitionBy("digest")
@@ -78,20 +72,33 @@ def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.coalesce("copies", F.count(F.lit(1)).over(same)).alias("copies"),
         (F.row_number().over(same.orderBy(F.desc_nulls_last("id"))) == 1).alias("kept"),
     )
+    return settled, rest
+
+
+def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per row of `docs`: `id`, `digest`, `keep_id`, `copies`, `kept`.
+
+    Texts are equal when identical; null counts as empty. Of equal texts the row
+    with the largest id is kept (a null id loses to any other), and of rows that
+    repeat that id exactly one. An empty table gives no rows.
+    """
+    digests = _saved_digests(docs, id_column, text_column)
+    settled, rest = _label(digests, saved(frequent_winners(digests)))
     return settled.union(rest)
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of `docs` that `label_copies` keeps, with all their columns.
 
-    Copies of frequent texts are removed while reading; of the others each task
-    passes on one row per text at most.
+    Copies of frequent texts are removed while reading. For the others, ids and digests
+    alone are shuffled to find the rows to drop.
     """
-    winners = saved(frequent_winners(_saved_digests(docs, id_column, text_column)))
-    rows = packed(docs).withColumn("digest", _digest(F.col(f"doc.`{text_column}`"))).withColumn("id", F.col(f"doc.`{id_column}`"))
-    left = rows.join(F.broadcast(winners), "digest", "left").filter(F.col("copies").isNull() | F.col("id").eqNullSafe(F.col("winner")))
-    first = Window.partitionBy("digest").orderBy(F.desc_nulls_last("id"))
-    return left.withColumn("place", F.row_number().over(first)).filter("place = 1").select("doc.*")
+    digests = _saved_digests(docs, id_column, text_column)
+    winners = saved(frequent_winners(digests))
+    rows = packed(docs).select("doc", F.col(f"doc.`{id_column}`").alias("id"), _digest(F.col(f"doc.`{text_column}`")).alias("key"))
+    left = rows.join(F.broadcast(winners), F.col("key") == F.col("digest"), "left").filter(F.col("copies").isNull() | F.col("id").eqNullSafe(F.col("winner")))
+    _, rest = _label(digests, winners)
+    return keep_marked(left.select("doc", "id", "key"), rest.select("id", F.col("digest").alias("key"), "kept")).select("doc.*")
 
 
 def copy_report(spark: SparkSession, folder: str) -> DataFrame:

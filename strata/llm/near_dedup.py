@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import packed, read_table, saved
+from strata.llm.tables import keep_marked, packed, read_table, saved
 
 BITS = 64
 #: A bucket with more fingerprints than this resolves its links through half-way points, which costs 65 rows each.
@@ -177,15 +177,21 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(F.broadcast(large), key).union(rest.join(groups, key))
 
 
+def _saved_prints(docs: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
+    """(`id`, `key`, `print`) of every row. `key` tells texts under a repeated id apart."""
+    text = F.col(text_column)
+    return saved(docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), fingerprint_column(text, shingle_words).alias("print")))
+
+
 def print_classes(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Every fingerprint of (`id`, `print`) with `copies`, `first_id`, `class_id` and `leads`.
+    """Every fingerprint of (`id`, `key`, `print`) with `copies`, `first_id`, `first_key`, `class_id` and `leads`.
 
-    `copies` counts its rows and `first_id` is their smallest id; `class_id` is the
-    smallest id reachable. One fingerprint of each class leads: that of the smallest
+    `copies` counts its rows, `first_id` is their smallest id and `first_key` the smallest
+    key under it; `class_id` is the smallest id reachable. One fingerprint of each class leads: that of the smallest
     id. Null ids count as larger than all others; a class with null ids only has a
     null class_id.
     """
-    order = F.struct(F.col("id").isNull().alias("missing"), F.col("id"), F.col("print"))
+    order = F.struct(F.col("id").isNull().alias("missing"), F.col("id"), F.col("print"), F.col("key"))
     first = saved(prints.groupBy("print").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies")))
     components = connected_components(linked_prints(first.select("print"), max_distance))
     named = saved(first.join(components.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print")))
@@ -195,6 +201,7 @@ def print_classes(prints: DataFrame, max_distance: int) -> DataFrame:
             "print",
             "copies",
             F.col("first.id").alias("first_id"),
+            F.col("first.key").alias("first_key"),
             F.col("lowest.id").alias("class_id"),
             (F.col("lowest.print") == F.col("print")).alias("leads"),
         )
@@ -207,7 +214,7 @@ def label_near_copies(docs: DataFrame, shingle_words: int, max_distance: int, id
     Null and empty texts, and texts of white space, have the fingerprint 0 and
     are linked like any other. Repeated rows each get a row.
     """
-    prints = saved(docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("print")))
+    prints = _saved_prints(docs, shingle_words, id_column, text_column)
     return join_groups(prints, print_classes(prints, max_distance), "print", "copies").select("id", "print", "class_id")
 
 
@@ -215,17 +222,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int, max_distance: int, id_
     """One row of `docs` from each class of near copies, that with the smallest id, with all its columns.
 
     Rows with a null id are kept only if their class has no other, and of rows
-    that repeat the smallest id one is kept. Copies of a frequent fingerprint are
-    dropped where they are read.
+    that repeat the smallest id one is kept. Each text is fingerprinted once; the
+    rows to drop are then found from ids and fingerprints alone.
     """
-    prints = saved(docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("print")))
-    classes, row_id = print_classes(prints, max_distance), F.col(f"doc.`{id_column}`")
-    rows = packed(docs).select("doc", fingerprint_column(F.col(f"doc.`{text_column}`"), shingle_words).alias("print"))
-    large = F.broadcast(frequent(classes, "copies").select("print", "first_id", "copies"))
-    rows = rows.join(large, "print", "left").filter(F.col("copies").isNull() | row_id.eqNullSafe(F.col("first_id")))
-    order = Window.partitionBy("print").orderBy(F.asc_nulls_last(row_id))
-    alone = rows.withColumn("place", F.row_number().over(order)).filter("place = 1")
-    return alone.join(classes.filter("not leads").select("print"), "print", "left_anti").select("doc.*")
+    prints = _saved_prints(docs, shingle_words, id_column, text_column)
+    first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("first_key"))
+    marked = join_groups(prints, print_classes(prints, max_distance), "print", "copies").select("id", "key", (F.col("leads") & first).alias("kept"))
+    text = F.col(f"doc.`{text_column}`")
+    rows = packed(docs).select("doc", F.col(f"doc.`{id_column}`").alias("id"), F.xxhash64(text).alias("key"))
+    return keep_marked(rows, marked).select("doc.*")
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ numbers a valid check digit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ TITLES = {
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа"],
     "any": ["Dr", "Prof", "Professor"],
 }
+#: Attempts at a number of the same length, or an IPv4 address, before its surrogates get longer.
+SAME_LENGTH_ATTEMPTS = 16
 #: Surnames are put together from these, one for each hexadecimal digit.
 SYLLABLES = {
     "latin": ["ba", "den", "fel", "gar", "hol", "kem", "lin", "mar", "nor", "pel", "ros", "sen", "tor", "vik", "wal", "zan"],
@@ -65,6 +68,11 @@ ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _PERSON))
 _HINT = rf"[0123456789@]|{_NAMES}|{_TITLE}"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _name(entity: Column) -> Column:
     """A person's name without its title."""
     return F.regexp_replace(entity, f"^{_TITLE}", "")
@@ -99,16 +107,27 @@ def _with_check_digit(number: Column, identity: Column) -> Column:
     """`number` with a valid check digit at the end if `identity`, a card number, has one."""
     body = F.substring(number, 1, 15)
     valid = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda digit: F.call_function("luhn_check", F.concat(body, digit)))
-    return F.when((F.length(identity) == 16) & F.call_function("luhn_check", identity), F.concat(body, F.get(valid, 0))).otherwise(number)
+    return F.when((F.length(identity) == 16) & (F.length(number) == 16) & F.call_function("luhn_check", identity), F.concat(body, F.get(valid, 0))).otherwise(number)
 
 
 def _surrogate(identity: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The replacement's identity. Later attempts at a name add syllables, so that names never run out."""
+    """The replacement's identity.
+
+    Later attempts at a name add syllables. Numbers get more digits and IPv4 addresses become those of
+    the IPv6 documentation range after SAME_LENGTH_ATTEMPTS, so that surrogates never run out.
+    """
     drawn = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, identity, attempt.cast("string")), 256)
-    number = F.concat(F.substring(identity, 1, 1), F.substring(_digits(drawn), F.lit(1), F.length(identity) - 1))
+    return _once(drawn, lambda drawn: _spelled(drawn, identity, kind, attempt))
+
+
+def _spelled(drawn: Column, identity: Column, kind: Column, attempt: Column) -> Column:
+    """The surrogate that the hexadecimal digits `drawn` stand for."""
+    more = F.greatest(attempt - SAME_LENGTH_ATTEMPTS, F.lit(0))
+    number = F.concat(F.substring(identity, 1, 1), F.substring(_digits(drawn), F.lit(1), F.length(identity) - 1 + more))
     octets = [F.conv(F.substring(drawn, 2 * i + 1, 2), 16, 10) for i in range(4)]
     value = F.when(kind == "email", F.concat(F.translate(F.substring(drawn, 1, 16), "0123456789", "ghijkmnpqr"), F.lit("@example.org")))
-    value = value.when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "number", _with_check_digit(number, identity))
+    documented = F.concat(F.lit("2001:db8:"), F.array_join(F.array(*[F.substring(drawn, 4 * i + 1, 4) for i in range(6)]), ":"))
+    value = value.when(kind == "ip", F.when(more > 0, documented).otherwise(F.concat_ws(".", *octets))).when(kind == "number", _with_check_digit(number, identity))
     digits = F.split(F.substring(drawn, F.lit(9), F.lit(3) + attempt), "")
     for script, syllables in SYLLABLES.items():
         surname = F.initcap(F.array_join(F.transform(digits, partial(_pick, syllables)), ""))
@@ -120,17 +139,20 @@ def _surrogate(identity: Column, kind: Column, attempt: Column, key: str) -> Col
 
 
 def _in_format(entity: Column, kind: Column, surrogate: Column) -> Column:
-    """A number's new digits in the places of the old ones; other surrogates as they are."""
+    """A number's new digits in the places of the old ones, with any more at the end; other surrogates as they are."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
-    def put(done: Column, char: Column) -> Column:
-        digit = char.between("0", "9")
-        return F.struct(
-            F.concat(done["text"], F.when(digit, F.substring(surrogate, done["next"], F.lit(1))).otherwise(char)).alias("text"),
-            (done["next"] + digit.cast("int")).alias("next"),
-        )
+    def in_places(new: Column) -> Column:
+        def put(done: Column, char: Column) -> Column:
+            digit = char.between("0", "9")
+            return F.struct(
+                F.concat(done["text"], F.when(digit, F.substring(new, done["next"], F.lit(1))).otherwise(char)).alias("text"),
+                (done["next"] + digit.cast("int")).alias("next"),
+            )
 
-    return F.when(kind == "number", F.aggregate(F.split(entity, ""), start, put, lambda done: done["text"])).otherwise(surrogate)
+        return F.aggregate(F.split(entity, ""), start, put, lambda done: F.concat(done["text"], F.substring(new, done["next"], F.length(new))))
+
+    return _once(surrogate, lambda new: F.when(kind == "number", in_places(new)).otherwise(new))
 
 
 def _entities(text: Column) -> Column:
@@ -176,10 +198,12 @@ def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_
     attempts = F.map_from_entries(F.collect_set(F.struct(F.concat_ws(" ", "kind", "identity"), "attempt")))
     lookups = broadcast_within(saved(named.join(redrawn, ["identity", "kind"]).groupBy("id", "same").agg(attempts.alias("attempts")).withColumnRenamed("same", "in_text")), 1 << 20)
 
+    def with_surrogate(known: Column) -> Column:
+        attempt = F.coalesce(F.col("attempts")[F.concat_ws(" ", known["kind"], known["identity"])], F.lit(0))
+        return _in_format(known["entity"], known["kind"], _surrogate(known["identity"], known["kind"], attempt, key))
+
     def replaced(entity: Column) -> Column:
-        kind, identity = _kind(entity), _identity(entity)
-        attempt = F.coalesce(F.col("attempts")[F.concat_ws(" ", kind, identity)], F.lit(0))
-        return _in_format(entity, kind, _surrogate(identity, kind, attempt, key))
+        return _once(F.struct(entity.alias("entity"), _kind(entity).alias("kind"), _identity(entity).alias("identity")), with_surrogate)
 
     def parts_of(entity: Column) -> Column:
         old, new = F.split(_name(entity), " "), F.split(replaced(entity), " ")

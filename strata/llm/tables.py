@@ -38,6 +38,23 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
 
 
+def keep_marked(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """The `doc` of each row that `marked` keeps, without a shuffle of whole documents where that can be helped.
+
+    `rows` holds `doc`, `id` and `key`, which tells documents under a repeated id apart; `marked` holds
+    `id`, `key` and `kept` for each of them. Of rows equal in both, one stays if any is kept. Only the
+    documents to drop are looked up: by broadcast while they are few, by a shuffle beyond.
+    """
+    same = marked.groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_n"))
+    special = saved(same.filter(~F.col("_kept") | (F.col("_n") > 1)).drop("_n"))
+    repeated = special.filter("_kept")
+    match = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
+    single = rows.join(broadcast_within(special), match, "left_anti").select("doc")
+    if repeated.isEmpty():
+        return single
+    return single.union(rows.join(broadcast_within(repeated), match, "left_semi").dropDuplicates(["id", "key"]).select("doc"))
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, every other character as it is."""
     plain = F.octet_length(text) == F.char_length(text)
