@@ -3,7 +3,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from strata.llm import components, exact_dedup, near_dedup
+from strata.llm import components, exact_dedup, near_dedup, tables
 from tests.llm.rows import ODD, SCHEMA, documents
 
 
@@ -112,3 +112,13 @@ def test_empty_tables(spark):
     docs = documents(spark, "x").limit(0)
     assert exact_dedup.label_copies(docs).count() == 0 and exact_dedup.drop_copies(docs).count() == 0
     assert near_dedup.label_near_copies(docs, 3, 2).count() == 0 and near_dedup.drop_near_copies(docs, 3, 2).count() == 0
+
+
+def test_rows_to_drop_beyond_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "broadcast_within", lambda df: df.hint("merge"))
+    rows = [(7, "a b"), (7, "a b"), (None, "a b"), (7, "c"), (None, "d e"), (None, "d e"), (3, None), (4, ""), (5, "f")]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in exact_dedup.drop_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(7, "a b"), (7, "c"), (None, "d e"), (4, ""), (5, "f")], key=str)
+    kept = [(r["doc_id"], r["text"]) for r in near_dedup.drop_near_copies(docs, 3, 2).collect()]
+    assert sorted(kept, key=str) == sorted([(7, "a b"), (7, "c"), (None, "d e"), (3, None), (5, "f")], key=str)
