@@ -38,14 +38,19 @@ def _bytes(setting: str) -> int:
     return int(number) << {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}[unit]
 
 
+#: How many times spark.sql.autoBroadcastJoinThreshold a table of measured size may have.
+#: The threshold is low because it guards against wrong estimates.
+MEASURED_SHARE = 16
+
+
 def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """`df` marked for broadcast when its measured size is within the limit.
 
-    The limit defaults to spark.sql.autoBroadcastJoinThreshold (no broadcast
-    when that is negative).
+    The limit defaults to MEASURED_SHARE times spark.sql.autoBroadcastJoinThreshold
+    (no broadcast when that is negative).
     """
     if limit_bytes is None:
-        limit_bytes = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
+        limit_bytes = MEASURED_SHARE * _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
     if limit_bytes < 0:
         return df
     return F.broadcast(df) if measured_bytes(df) <= limit_bytes else df

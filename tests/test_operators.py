@@ -223,3 +223,16 @@ def test_csv_delivery_round_trip(spark, data_root, tmp_path):
         assert report[source.path].rows_loaded + report[source.path].rows_rejected == raw.count()
         assert loaded.exceptAll(raw).count() == 0
         assert raw.exceptAll(loaded).count() == report[source.path].rows_rejected
+
+
+def test_measured_tables_are_broadcast_above_the_threshold_for_estimates(spark):
+    from strata.operators.lookup import broadcast_if_small
+
+    small, large = spark.range(100), spark.range(1000)  # 24 bytes a row
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+        assert broadcast_if_small(small) is not small and broadcast_if_small(large) is large
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert broadcast_if_small(small) is small
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
