@@ -116,11 +116,12 @@ def sales_lines(
     of joining the fact back to the dimensions.
 
     With measure (for materialised dimensions), a dimension projection is
-    broadcast only when its measured size is under the broadcast limit
-    (default spark.sql.autoBroadcastJoinThreshold). A customer dimension too
-    large to broadcast is joined with its heavy accounts split off
+    broadcast only when its measured size is within the broadcast limit
+    (default: see `broadcast_if_small`). A customer dimension too large to
+    broadcast is joined with its heavy accounts split off
     (`split_hot_lookup`), since one account may hold a large share of all
-    lines.
+    lines. Customers are joined first, so that this shuffle carries the
+    lines without the names and texts of their products.
     """
     products = dim_products.select(
         "product_key", "product_number", "product_name", "category", "subcategory", "cost", "product_line"
@@ -132,15 +133,16 @@ def sales_lines(
         "sls_prd_key", "sls_cust_id", *[F.col(clean).alias(name) for name, clean in LINE_NAMES.items()]
     )
     if not measure:
-        with_product = left_lookup(lines, products, text.key("sls_prd_key"), text.key("product_number"))
-        return left_lookup(with_product, customers, F.col("sls_cust_id"), F.col("customer_id"))
-    with_product = left_lookup(
-        lines, broadcast_if_small(products, broadcast_limit), text.key("sls_prd_key"), text.key("product_number")
-    )
+        with_customer = left_lookup(lines, customers, F.col("sls_cust_id"), F.col("customer_id"))
+        return left_lookup(with_customer, products, text.key("sls_prd_key"), text.key("product_number"))
     small = broadcast_if_small(customers, broadcast_limit)
     if small is not customers:
-        return left_lookup(with_product, small, F.col("sls_cust_id"), F.col("customer_id"))
-    return split_hot_lookup(with_product, customers, "sls_cust_id", "customer_id", heavy_customer_ids(order_lines))
+        with_customer = left_lookup(lines, small, F.col("sls_cust_id"), F.col("customer_id"))
+    else:
+        with_customer = split_hot_lookup(lines, customers, "sls_cust_id", "customer_id", heavy_customer_ids(order_lines))
+    return left_lookup(
+        with_customer, broadcast_if_small(products, broadcast_limit), text.key("sls_prd_key"), text.key("product_number")
+    )
 
 
 def heavy_customer_ids(order_lines: DataFrame, top: int = 64, share_of_partition: float = 2.0) -> DataFrame:

@@ -236,3 +236,24 @@ def test_measured_tables_are_broadcast_above_the_threshold_for_estimates(spark):
         assert broadcast_if_small(small) is small
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_order_lines_meet_large_customer_tables_without_product_texts(spark):
+    import re
+
+    from strata.plans import gold
+
+    products = spark.range(1).selectExpr(
+        "id AS product_key", "'P' AS product_number", "'name' AS product_name", "'c' AS category", "'s' AS subcategory", "1.5 AS cost", "'l' AS product_line"
+    )
+    customers = spark.range(1000).selectExpr(
+        "id AS customer_key", "int(id) AS customer_id", "'x' AS country", "'y' AS gender", "'z' AS marital_status", "current_date() AS birth_date", "current_date() AS create_date"
+    )
+    order_lines = spark.range(3).selectExpr(
+        "string(id) AS sls_ord_num", "'p ' AS sls_prd_key", "int(id) AS sls_cust_id", "current_date() AS sls_order_dt", "current_date() AS sls_ship_dt",
+        "current_date() AS sls_due_dt", "1 AS sls_sales", "1 AS sls_quantity", "1 AS sls_price",
+    )
+    lines = gold.sales_lines(order_lines, products, customers, measure=True, broadcast_limit=1000)
+    assert sorted(tuple(r) for r in lines.select("order_number", "customer_key", "product_key").collect()) == [("0", 0, 0), ("1", 1, 0), ("2", 2, 0)]
+    last_join = re.search(r"Join LeftOuter, (.*)", lines._jdf.queryExecution().optimizedPlan().toString())[1]
+    assert "product_number" in last_join or "sls_prd_key" in last_join
