@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import whole_years_between
@@ -53,16 +53,57 @@ def month_sales(star: Star) -> DataFrame:
     )
 
 
+def _first_rows(lines: DataFrame, levels: list[str], value: str) -> DataFrame:
+    """Different rows of `value` and `levels`, numbered within each value and subset of the levels.
+
+    A value counts once for a subset's row: where its number is 1. Each of the subsets of three
+    levels starts a rotation of them, so three sorts serve all. `places` holds the numbers by subset.
+    """
+    rows = lines.where(F.col(value).isNotNull()).select(value, *levels).distinct()
+    for inside in _subsets(levels):
+        turn = levels.index(inside[0]) if inside else 0
+        rest = [c for c in levels[turn:] + levels[:turn] if c not in inside]
+        place = F.row_number().over(Window.partitionBy(value, *inside).orderBy(*rest)) if rest else F.lit(1)
+        rows = rows.withColumn("_" + "_".join(inside), place)
+    return rows
+
+
+def _subsets(levels: list[str]) -> list[list[str]]:
+    """Every subset of three levels, as the start of a rotation of them."""
+    turns = [levels[i:] + levels[:i] for i in range(len(levels))]
+    return [[], *[turn[:size] for turn in turns for size in range(1, len(levels))], levels]
+
+
 def sales_totals(star: Star) -> DataFrame:
-    """Sales by country, category and month, with the totals over every subset of the three, in one pass.
+    """Sales by country, category and month, with the totals over every subset of the three.
 
     `by_country`, `by_category` and `by_month` tell a missing value from a total over all.
+    Lines are first totalled by all three; the subtotals are made from these few rows. Orders
+    and customers count for a subtotal where they first occur in it, so no line is multiplied.
     """
     levels = ["country", "category", "month"]
     lines = star.lines.withColumn("month", _month())
-    inside = [(F.grouping(c) == 0).alias(f"by_{c}") for c in levels]
-    return lines.cube(*levels).agg(
-        *inside, _lines(), _distinct("order_number", "orders"), _distinct("customer_key", "customers"), _total("sales", "total_sales")
+    subsets, none = _subsets(levels), F.lit(None).cast("bigint")
+    counts = {"order_number": "orders", "customer_key": "customers"}
+
+    def totals(rows: DataFrame, **found: Column) -> DataFrame:
+        every = [found.get(f"{name}{i}", none).alias(f"{name}{i}") for name in counts.values() for i in range(len(subsets))]
+        return rows.groupBy(*levels).agg(found.get("lines", none).alias("lines"), found.get("sales", none).alias("sales"), *every)
+
+    parts = totals(lines, lines=F.count(F.lit(1)), sales=F.sum("sales"))
+    for value, name in counts.items():
+        firsts = {f"{name}{i}": F.count_if(F.col("_" + "_".join(inside)) == 1) for i, inside in enumerate(subsets)}
+        parts = parts.unionByName(totals(_first_rows(lines, levels, value), **firsts))
+    rows = [
+        F.struct(
+            *[(F.col(c) if c in inside else F.lit(None).cast(parts.schema[c].dataType)).alias(c) for c in levels],
+            *[F.lit(c in inside).alias(f"by_{c}") for c in levels],
+            "lines", "sales", *[F.col(f"{name}{i}").alias(name) for name in counts.values()],
+        )
+        for i, inside in enumerate(subsets)
+    ]
+    return parts.select(F.inline(F.array(*rows))).groupBy(*levels, *[f"by_{c}" for c in levels]).agg(
+        _total("lines", "order_lines"), *[F.coalesce(_total(name, name), F.lit(0)).alias(name) for name in counts.values()], _total("sales", "total_sales")
     )
 
 

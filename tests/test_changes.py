@@ -86,3 +86,26 @@ def test_withdrawn_deliveries_can_be_applied_again(spark, data_root):
     assert state() == before
     deliveries.apply_again(spark, wh, batches[1], lines)
     assert state() == both
+
+
+def test_subtotals_count_orders_and_customers_without_multiplying_lines(spark):
+    from pyspark.sql import functions as F
+
+    from strata.plans import gold, reports
+
+    made_up = [
+        ("1", 1, "A", "x", "2024-01-05", 5), ("1", 1, "A", "y", "2024-01-05", None), ("1", 2, "B", "x", "2024-02-01", 7), ("2", 1, "A", "x", "2024-02-01", 1),
+        ("2", 1, "A", "x", "2024-02-01", 1), (None, None, None, "y", None, None), (None, 3, None, None, "2024-01-09", 2), ("3", None, None, None, None, None),
+    ]
+    lines = spark.createDataFrame(made_up, "order_number string, customer_key bigint, country string, category string, order_date string, sales int")
+    lines = lines.withColumn("order_date", F.col("order_date").cast("date"))
+    found = reports.sales_totals(gold.Star(customers=None, products=None, lines=lines))
+    expected = lines.withColumn("month", F.trunc("order_date", "month")).cube("country", "category", "month").agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in ("country", "category", "month")],
+        F.count(F.lit(1)).alias("order_lines"), F.countDistinct("order_number").alias("orders"), F.countDistinct("customer_key").alias("customers"), F.sum("sales").alias("total_sales"),
+    )
+    assert found.columns == expected.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert reports.sales_totals(gold.Star(customers=None, products=None, lines=lines.limit(0))).count() == 0
+    below = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in below
