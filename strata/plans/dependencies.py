@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations, permutations
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.pairs import value_pairs
 from strata.sources.schemas import BRONZE_DDL, RAW_TABLES, column_names
 from strata.sources.tables import read_table
 
@@ -17,22 +18,10 @@ def dependencies_of(rows: DataFrame, table: str) -> DataFrame:
 
     `rows` with a determinant, its `determinant_values`, and `violations`: the fewest rows
     to leave out so that each of these values has one dependent value (NULL is one too).
-    The pairs of values are counted before the shuffle and once for both directions.
     """
-    columns = rows.columns
-    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y")) for a, b in combinations(columns, 2)]
-    counted = rows.select(F.inline(F.array(*pairs))).groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("n"))
-    directions = [F.struct(F.col(a).alias("determinant"), F.col(b).alias("dependent"), F.col(x).alias("value"), "n") for a, b, x in (("a", "b", "x"), ("b", "a", "y"))]
-    by_value = (
-        counted.select(F.inline(F.array(*directions)))
-        .where(F.col("value").isNotNull())
-        .groupBy("determinant", "dependent", "value")
-        .agg(F.sum("n").alias("n"), F.max("n").alias("kept"))
-    )
-    found = by_value.groupBy("determinant", "dependent").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("determinant_values"), F.sum(F.col("n") - F.col("kept")).alias("violations"))
-    every = rows.sparkSession.createDataFrame(list(permutations(columns, 2)), "determinant string, dependent string")
-    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "determinant_values", "violations")]
-    return every.join(found, ["determinant", "dependent"], "left").select(F.lit(table).alias("table_name"), "determinant", "dependent", *numbers)
+    present, values, kept = value_pairs(rows)
+    found = [(table, a, b, present[a], values[a], present[a] - kept[a, b]) for a, b in permutations(rows.columns, 2)]
+    return rows.sparkSession.createDataFrame(found, "table_name string, determinant string, dependent string, rows bigint, determinant_values bigint, violations bigint")
 
 
 def breaking_rows(rows: DataFrame, determinant: str, dependent: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 from collections import Counter
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
+from strata.operators import pairs
 from strata.operators.differences import apply_changes, row_changes
 from strata.plans import deliveries, dependencies, lasting_keys, periods
 from strata.settings import STANDARD_AS_OF, fresh_folder
@@ -109,3 +111,15 @@ def test_subtotals_count_orders_and_customers_without_multiplying_lines(spark):
     assert reports.sales_totals(gold.Star(customers=None, products=None, lines=lines.limit(0))).count() == 0
     below = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in below
+
+
+def test_pairs_of_values_are_counted_alike_in_groups_of_any_size(spark):
+    rows = [(i // 3 if i % 7 else None, f"{i % 2}{i % 41}", (None, None, 1, 1, 2)[i % 5], dt.date(2024, 1, 1 + i * i % 9)) for i in range(600)]
+    table = spark.createDataFrame(rows, "many int, text string, few int, day date").repartition(3)
+    for group_rows in (100, 1000):
+        present, values, kept = pairs.value_pairs(table, group_rows)
+        for (i, a), (j, b) in permutations(enumerate(table.columns), 2):
+            most = {}
+            for (value, _), n in Counter((row[i], row[j]) for row in rows if row[i] is not None).items():
+                most[value] = max(n, most.get(value, 0))
+            assert (present[a], values[a], kept[a, b]) == (sum(row[i] is not None for row in rows), len(most), sum(most.values()))
