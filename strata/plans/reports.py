@@ -185,14 +185,28 @@ def customers_by_month(customers: DataFrame) -> DataFrame:
 
 
 def order_totals(star: Star) -> DataFrame:
-    return star.lines.groupBy("order_number").agg(
-        _lines(),
-        _distinct("product_key", "products"),
-        _total("sales", "total_sales"),
-        _total("quantity", "total_quantity"),
-        F.min("order_date").alias("order_date"),
-        _distinct("customer_key", "customers"),
-    )
+    """One row per order.
+
+    The lines of an order meet in one shuffle. Counting two columns' different values would
+    copy every line for each of them and shuffle the copies twice, so an order's customers are
+    counted by their first lines. Lines without an order number may be very many and take that way.
+    """
+    def totals(lines: DataFrame, customers: Column) -> DataFrame:
+        return lines.groupBy("order_number").agg(
+            _lines(),
+            _distinct("product_key", "products"),
+            _total("sales", "total_sales"),
+            _total("quantity", "total_quantity"),
+            F.min("order_date").alias("order_date"),
+            customers.cast("bigint").alias("customers"),
+        )
+
+    lines = star.lines.select("order_number", "product_key", "customer_key", "sales", "quantity", "order_date")
+    numbered = lines.where("order_number IS NOT NULL").repartition("order_number")
+    place = F.row_number().over(Window.partitionBy("order_number", "customer_key").orderBy("product_key"))
+    firsts = F.count(F.when(F.col("_place") == 1, F.col("customer_key")))
+    others = totals(lines.where("order_number IS NULL"), F.countDistinct("customer_key"))
+    return totals(numbered.withColumn("_place", place), firsts).unionByName(others)
 
 
 def category_growth(star: Star) -> DataFrame:

@@ -3,7 +3,7 @@
 import os
 
 from strata.operators.numbering import number_rows
-from strata.plans import audits, gold, silver
+from strata.plans import audits, gold, reports, silver
 from strata.sources.schemas import BRONZE_DDL, schema
 from strata.settings import STANDARD_AS_OF
 
@@ -54,3 +54,12 @@ def test_late_batches_read_two_columns(spark, data_root):
     lines = audits.read_extract_lines(spark, os.path.join(data_root, "sf0.01"))
     plan = _plan(lines.groupBy("batch_id").agg({"received_at": "min"}))
     assert "ReadSchema: struct<batch_id:bigint,received_at:timestamp_ntz>" in plan
+
+
+def test_an_order_is_summed_up_in_one_shuffle(spark):
+    rows = [("a", 1, 7, 5, 1), ("a", 1, 7, 5, 1), ("a", 2, None, None, 2), ("a", None, 8, 1, 1), ("b", None, None, None, None), (None, 1, 7, 2, 1), (None, 2, 7, 2, 1)]
+    lines = spark.createDataFrame(rows, "order_number string, product_key bigint, customer_key bigint, sales int, quantity int").selectExpr("*", "DATE'2024-01-02' AS order_date")
+    totals = reports.order_totals(gold.Star(customers=None, products=None, lines=lines)).drop("order_date")
+    numbered = _plan(totals).split("\n   +- ")[0]  # the first branch of the union
+    assert numbered.count("Exchange") == 1 and "Expand" not in numbered
+    assert {tuple(r) for r in totals.collect()} == {("a", 4, 2, 11, 5, 2), ("b", 1, 0, None, None, 0), (None, 2, 2, 4, 2, 1)}
