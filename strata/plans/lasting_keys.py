@@ -87,8 +87,9 @@ def add_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
     keyed = unkeyed.join(customers, F.col("sls_cust_id").cast("string") == F.col("_customer"), "left").join(products, text.key("sls_prd_key") == F.col("_product"), "left")
     lacks = F.col("sls_cust_id").isNotNull() & F.col("customer_key").isNull() | F.col("sls_prd_key").isNotNull() & F.col("product_key").isNull()
     step, steps = uuid.uuid4().hex[:12], scan(spark, wh, "gold", "keyed_steps")
-    stored = keyed.select(*SALES_COLUMNS, "customer_key", "product_key", F.lit(step).alias("step"), lacks.alias("waits"))
-    stored.write.mode("append").partitionBy("step", "waits").parquet(_lines_path(wh))
+    stored = keyed.select(*SALES_COLUMNS, "customer_key", "product_key", lacks.alias("waits"))
+    # A folder for each step. Writing partitions by value would sort all lines of a task first.
+    stored.write.parquet(f"{_lines_path(wh)}/step={step}")
     listed = steps.unionByName(spark.createDataFrame([(step, steps.count())], "step string, number int"))
     replace_table(listed, wh, "gold", "keyed_steps", step)
 

@@ -123,3 +123,13 @@ def test_pairs_of_values_are_counted_alike_in_groups_of_any_size(spark):
             for (value, _), n in Counter((row[i], row[j]) for row in rows if row[i] is not None).items():
                 most[value] = max(n, most.get(value, 0))
             assert (present[a], values[a], kept[a, b]) == (sum(row[i] is not None for row in rows), len(most), sum(most.values()))
+
+
+def test_stored_lines_are_not_sorted_by_whether_they_wait(spark):
+    wh = Warehouse(fresh_folder(spark, "unsorted-lines"))
+    lasting_keys.create_tables(spark, wh, "gold", lasting_keys.TABLES)
+    lines = spark.createDataFrame([("o1", "p", 1, None, None, None, 1, 1, 1), ("o2", None, None, None, None, None, 1, 1, 1)], lasting_keys.KEYED)
+    lasting_keys.add_lines(spark, wh, lines)
+    assert [r.sls_ord_num for r in lasting_keys.keyed_lines(spark, wh, waiting_only=True).collect()] == ["o1"]
+    files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(wh.table_dir("gold", "keyed_lines")).select("path").collect()]
+    assert files and all(os.path.basename(os.path.dirname(f)).startswith("step=") for f in files)
