@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 COPIES = ("copies_before", "copies_after")
 
+#: About how many rows of the earlier version a task compares at once.
+TASK_ROWS = 500_000
+
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every different row whose number of copies changed, with `copies_before` and `copies_after`.
 
-    Rows are equal if all their values are; NULLs are equal. Copies are counted before
-    the shuffle, so a row that repeats very often costs one row per task.
+    Rows are equal if all their values are; NULLs are equal. Equal rows meet before they
+    are counted, in as many tasks as the table needs: most rows differ from all others, so
+    counting them where they are read would hold every row of a file in memory.
     """
     one, none = F.lit(1), F.lit(0)
     both = before.select("*", one.alias(COPIES[0]), none.alias(COPIES[1])).unionByName(after.select("*", none.alias(COPIES[0]), one.alias(COPIES[1])))
-    counted = both.groupBy(*before.columns).agg(*[F.sum(c).cast("bigint").alias(c) for c in COPIES])
+    tasks = max(int(before.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-before.count() // TASK_ROWS))
+    counted = both.repartition(tasks, *before.columns).groupBy(*before.columns).agg(*[F.sum(c).cast("bigint").alias(c) for c in COPIES])
     return counted.where(F.col(COPIES[0]) != F.col(COPIES[1]))
 
 

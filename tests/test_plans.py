@@ -2,6 +2,7 @@
 
 import os
 
+from strata.operators import differences
 from strata.operators.numbering import number_rows
 from strata.plans import audits, gold, reports, silver
 from strata.sources.schemas import BRONZE_DDL, schema
@@ -63,3 +64,11 @@ def test_an_order_is_summed_up_in_one_shuffle(spark):
     numbered = _plan(totals).split("\n   +- ")[0]  # the first branch of the union
     assert numbered.count("Exchange") == 1 and "Expand" not in numbered
     assert {tuple(r) for r in totals.collect()} == {("a", 4, 2, 11, 5, 2), ("b", 1, 0, None, None, 0), (None, 2, 2, 4, 2, 1)}
+
+
+def test_compared_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(differences, "TASK_ROWS", 10)
+    before = spark.range(1000).selectExpr("id", "cast(id AS string) AS v")
+    plan = _plan(differences.row_changes(before, before.where("id > 0")))
+    assert "hashpartitioning(id" in plan and ", 100), REPARTITION_BY_NUM" in plan
+    assert "HashAggregate" not in plan.split("Exchange")[-1]
