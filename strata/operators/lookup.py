@@ -86,3 +86,28 @@ def split_hot_lookup(
     joined_hot = left_lookup(left_hot, broadcast_if_small(right_hot), F.col(left_key), F.col(right_key))
     joined_cold = left_lookup(left_cold, right_cold, F.col(left_key), F.col(right_key))
     return joined_hot.unionByName(joined_cold)
+
+
+#: Rows of one key from which a lookup multiplies the left rows so much that they are spread first.
+MANY_ROWS = 8
+
+
+def split_repeated_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> list[tuple[DataFrame, DataFrame]]:
+    """Pairs of (left, right) rows whose lookups together are the lookup of `left` in `right`.
+
+    A key with many right rows turns each of its left rows into as many. Where
+    such left rows lie close together, a few tasks would produce most of the
+    result, so they are dealt out evenly over the session's shuffle partitions. All
+    other rows stay where they are. Meant for a materialised `right`.
+    """
+    repeated = right.groupBy(F.col(right_key).alias("_repeated")).count().where(F.col("count") >= MANY_ROWS).select("_repeated")
+    if repeated.isEmpty():
+        return [(left, right)]
+    repeated = broadcast_if_small(repeated)
+
+    def rows(df: DataFrame, key: str, how: str) -> DataFrame:
+        return df.join(repeated, F.col(key) == F.col("_repeated"), how)
+
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = rows(left, left_key, "left_semi").repartition(tasks)
+    return [(spread, rows(right, right_key, "left_semi")), (rows(left, left_key, "left_anti"), rows(right, right_key, "left_anti"))]

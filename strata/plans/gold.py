@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import decode, text
 from strata.operators.columns import current_versions, project_rename
-from strata.operators.lookup import broadcast_if_small, left_lookup, split_hot_lookup
+from strata.operators.lookup import broadcast_if_small, left_lookup, split_hot_lookup, split_repeated_keys
 from strata.operators.sketches import heavy_hitters
 from strata.plans.concurrent import results_or_raise, run_all
 from strata.operators.materialise import materialise
@@ -135,11 +136,15 @@ def sales_lines(
     if not measure:
         with_customer = left_lookup(lines, customers, F.col("sls_cust_id"), F.col("customer_id"))
         return left_lookup(with_customer, products, text.key("sls_prd_key"), text.key("product_number"))
-    small = broadcast_if_small(customers, broadcast_limit)
-    if small is not customers:
-        with_customer = left_lookup(lines, small, F.col("sls_cust_id"), F.col("customer_id"))
-    else:
-        with_customer = split_hot_lookup(lines, customers, "sls_cust_id", "customer_id", heavy_customer_ids(order_lines))
+
+    def with_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
+        small = broadcast_if_small(customers, broadcast_limit)
+        if small is not customers:
+            return left_lookup(lines, small, F.col("sls_cust_id"), F.col("customer_id"))
+        return split_hot_lookup(lines, customers, "sls_cust_id", "customer_id", heavy_customer_ids(order_lines))
+
+    parts = split_repeated_keys(lines, customers, "sls_cust_id", "customer_id")
+    with_customer = reduce(DataFrame.unionByName, [with_customers(*part) for part in parts])
     return left_lookup(
         with_customer, broadcast_if_small(products, broadcast_limit), text.key("sls_prd_key"), text.key("product_number")
     )

@@ -257,3 +257,17 @@ def test_order_lines_meet_large_customer_tables_without_product_texts(spark):
     assert sorted(tuple(r) for r in lines.select("order_number", "customer_key", "product_key").collect()) == [("0", 0, 0), ("1", 1, 0), ("2", 2, 0)]
     last_join = re.search(r"Join LeftOuter, (.*)", lines._jdf.queryExecution().optimizedPlan().toString())[1]
     assert "product_number" in last_join or "sls_prd_key" in last_join
+
+
+def test_lines_of_customers_with_many_rows_are_spread_over_tasks(spark):
+    from strata.operators.lookup import left_lookup, split_repeated_keys
+
+    left = spark.range(0, 400, 1, 1).selectExpr("id", "if(id < 200, 7, if(id < 399, id, null)) AS k")  # one task holds all rows of key 7
+    right = spark.range(230).selectExpr("id AS r", "if(id < 30, 7, id) AS rk").localCheckpoint()
+    parts = [left_lookup(*part, F.col("k"), F.col("rk")) for part in split_repeated_keys(left, right, "k", "rk")]
+    assert len(parts) == 2
+    got = parts[0].unionByName(parts[1])
+    want = left_lookup(left, right, F.col("k"), F.col("rk"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    per_task = [r["count"] for r in parts[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) <= 1500
