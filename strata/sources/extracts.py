@@ -249,14 +249,18 @@ FILE_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-def read_extract_file_lines(spark, path: str) -> DataFrame:
+def read_extract_file_lines(spark, path: str, of_file: dict[str, Column] | None = None) -> DataFrame:
     """Text lines of delivered CSV files under `path` with exact 1-based line numbers.
 
     Lines are read in parallel splits. Within a split, monotonically
     increasing ids are consecutive in line order, so a line's number is the
     count of lines in earlier splits of its file (a small per-split
-    aggregate) plus its position inside its split. Output: file, line_no, line.
+    aggregate) plus its position inside its split. `of_file` names columns that
+    follow from `file`; they are computed once per split, not for each line.
+    The splits are few enough to broadcast, so the lines are not shuffled.
+    Output: file, the columns of `of_file`, line_no, line.
     """
+    of_file = of_file or {}
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -268,18 +272,20 @@ def read_extract_file_lines(spark, path: str) -> DataFrame:
         F.sum("_n").over(Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    offsets = splits.select("file", "_block", "_first", before.alias("_before"))
-    return raw.join(offsets, ["file", "_block"]).select(
-        "file", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
+    offsets = splits.select("file", "_block", "_first", before.alias("_before"), *[column.alias(name) for name, column in of_file.items()])
+    return raw.join(F.broadcast(offsets), ["file", "_block"]).select(
+        "file", *of_file, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
     )
 
 
 def read_delivery_folders(spark, source_dir: str) -> DataFrame:
     """Extract lines of all delivered CSV files under `source_dir`, which has one folder per batch_id.
 
-    Each folder holds up to six files, such as `7/source_crm/cust_info.csv`.
+    Each folder holds up to six files, such as `7/source_crm/cust_info.csv`. Every part of
+    this path may have a name before it, as in `batch_id=7/system=source_crm/file=cust_info.csv`.
     """
-    place = r"/([0-9]+)/(source_[a-z]+/[a-z0-9_]+\.csv)(?:/[^/]+)?$"
-    return read_extract_file_lines(spark, f"{source_dir.rstrip('/')}/*/*/*.csv").select(
-        F.regexp_extract("file", place, 1).cast("bigint").alias("batch_id"), F.regexp_extract("file", place, 2).alias("source"), "line_no", "line"
-    )
+    name = "(?:[a-z_]+=)?"
+    place = rf"/{name}([0-9]+)/{name}(source_[a-z]+)/{name}([a-z0-9_]+\.csv)(?:/[^/]+)?$"
+    batch_id, system, file = (F.regexp_extract("file", place, i) for i in (1, 2, 3))
+    of_file = {"batch_id": batch_id.cast("bigint"), "source": F.concat_ws("/", system, file)}
+    return read_extract_file_lines(spark, f"{source_dir.rstrip('/')}/*/*/*.csv", of_file).drop("file")
