@@ -28,7 +28,7 @@ from strata.plans.silver import (
     decoded_products,
     repaired_order_lines,
 )
-from strata.plans.warehouse import materialise_star
+from strata.plans.warehouse import store_star
 from strata.settings import STANDARD_AS_OF, fresh_folder
 from strata.sources.extracts import BRONZE_SQL, ParsedFiles
 from strata.sources.schemas import BRONZE_DDL, SILVER_DDL, column_names
@@ -139,7 +139,7 @@ def publish_star(spark: SparkSession, wh: Warehouse, as_of: _dt.datetime) -> Dat
     token = uuid.uuid4().hex[:12]
     for name, clean in current_clean_layer(spark, wh, as_of).items():
         replace_table(clean.select(*column_names(SILVER_DDL[name])), wh, "silver", name, token)
-    materialise_star(spark, wh, token)
+    store_star(spark, wh, token, by_line=True)
     return scan(spark, wh, "gold", "fact_sales").select(*FACT_COLUMNS)
 
 

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from strata.functions import decode, text
 from strata.operators.columns import current_versions, project_rename
-from strata.operators.lookup import broadcast_if_small, left_lookup, split_hot_lookup, split_repeated_keys
+from strata.operators.lookup import MANY_ROWS, broadcast_if_small, left_lookup, split_hot_lookup, split_repeated_keys
 from strata.operators.sketches import heavy_hitters
 from strata.plans.concurrent import results_or_raise, run_all
 from strata.operators.materialise import materialise
 from strata.operators.numbering import number_rows
 from strata.plans.silver import CLEAN_LAYER_CTES, CLEANERS, read_clean_layer
 from strata.settings import STANDARD_AS_OF
-from strata.sources.schemas import GOLD_DDL, RAW_TABLES, column_names
+from strata.sources.schemas import FACT_LINES_DDL, GOLD_DDL, RAW_TABLES, column_names
 from strata.sources.tables import files_identity, read_table
 
 DIM_CUSTOMERS_COLUMNS = column_names(GOLD_DDL["dim_customers"])
@@ -137,19 +137,21 @@ def sales_lines(
         with_customer = left_lookup(lines, customers, F.col("sls_cust_id"), F.col("customer_id"))
         return left_lookup(with_customer, products, text.key("sls_prd_key"), text.key("product_number"))
 
-    def with_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
-        small = broadcast_if_small(customers, broadcast_limit)
-        if small is not customers:
-            return left_lookup(lines, small, F.col("sls_cust_id"), F.col("customer_id"))
-        return split_hot_lookup(lines, customers, "sls_cust_id", "customer_id", heavy_customer_ids(order_lines))
-
     parts = split_repeated_keys(lines, customers, "sls_cust_id", "customer_id")
-    with_customer = reduce(DataFrame.unionByName, [with_customers(*part) for part in parts])
+    with_customer = reduce(DataFrame.unionByName, [_with_customers(*part, order_lines, broadcast_limit) for part in parts])
     return left_lookup(
         with_customer, broadcast_if_small(products, broadcast_limit), text.key("sls_prd_key"), text.key("product_number")
     )
 
 
+def _with_customers(lines: DataFrame, customers: DataFrame, order_lines: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+    """`lines` with the columns of their customers, whose heavy accounts are those of `order_lines`."""
+    small = broadcast_if_small(customers, broadcast_limit)
+    if small is not customers:
+        return left_lookup(lines, small, F.col("sls_cust_id"), F.col("customer_id"))
+    return split_hot_lookup(lines, customers, "sls_cust_id", "customer_id", heavy_customer_ids(order_lines))
+
+
 def heavy_customer_ids(order_lines: DataFrame, top: int = 64, share_of_partition: float = 2.0) -> DataFrame:
     """Customer ids whose lines would overfill a shuffle partition (column `key`).
 
@@ -169,6 +171,43 @@ def fact_from(lines: DataFrame) -> DataFrame:
     return lines.select(*FACT_COLUMNS)
 
 
+#: Customer keys that one row of `fact_lines` covers at most.
+KEYS_PER_ROW = 10_000
+
+
+def fact_lines(order_lines: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The fact with a run of customer keys in place of each, for materialised dimensions.
+
+    Customers are numbered by their id first, so the dimension rows of one customer have
+    consecutive keys. An order line of a customer with hundreds of rows stays one
+    row here: `customer_keys` keys from `first_customer_key` on. `fact_lines_sql`
+    gives the rows of the fact.
+    """
+    runs = dim_customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id", F.floor(F.col("customer_key") / KEYS_PER_ROW).alias("_run"))
+    runs = materialise(runs.agg(F.min("customer_key").alias("first_customer_key"), F.count(F.lit(1)).cast("int").alias("customer_keys")).drop("_run"), "customer-keys")
+    products = dim_products.select("product_key", "product_number")
+    lines = order_lines.select("sls_prd_key", "sls_cust_id", *[F.col(clean).alias(name) for name, clean in LINE_NAMES.items()])
+    with_customer = _with_customers(lines, runs, order_lines)
+    found = left_lookup(with_customer, broadcast_if_small(products), text.key("sls_prd_key"), text.key("product_number"))
+    return found.select(*column_names(FACT_LINES_DDL))
+
+
+def fact_lines_sql(table: str, tasks: int) -> str:
+    """SQL of the fact over a stored table of `fact_lines`.
+
+    Lines of customers with many rows may lie close together, so they are dealt out
+    over `tasks` tasks before each becomes as many rows.
+    """
+    keys = "sequence(first_customer_key, first_customer_key + customer_keys - 1)"
+
+    def rows(lines: str) -> str:
+        return f"SELECT {', '.join(FACT_COLUMNS)} FROM {lines} LATERAL VIEW OUTER explode({keys}) AS customer_key"
+
+    few = f"(SELECT * FROM {table} WHERE customer_keys IS NULL OR customer_keys < {MANY_ROWS})"
+    many = f"(SELECT /*+ REPARTITION({tasks}) */ * FROM {table} WHERE customer_keys >= {MANY_ROWS})"
+    return f"{rows(few)} UNION ALL {rows(many)}"
+
+
 @dataclass
 class Star:
     """Dimensions (numbered and frozen) and the order lines that point to them."""

@@ -26,6 +26,8 @@ from strata.plans.gold import (
     dim_customers_from,
     dim_products_from,
     fact_from,
+    fact_lines,
+    fact_lines_sql,
     fact_rows_sql,
     product_rows_sql,
     sales_lines,
@@ -34,7 +36,7 @@ from strata.plans.incremental import has_impossible_date, possible_dates_sql
 from strata.plans.silver import CLEANERS
 from strata.settings import STANDARD_AS_OF, fresh_folder, resolve_as_of
 from strata.sources.extracts import BRONZE_SQL, read_delivery_folders
-from strata.sources.schemas import BRONZE_DDL, GOLD_DDL, RAW_TABLES, SILVER_DDL, SOURCE_BY_TABLE, column_names
+from strata.sources.schemas import BRONZE_DDL, FACT_LINES_DDL, GOLD_DDL, RAW_TABLES, SILVER_DDL, SOURCE_BY_TABLE, column_names
 from strata.sources.storage import (
     TableLoadError,
     Warehouse,
@@ -51,6 +53,7 @@ from strata.sources.tables import files_identity, read_raw_tables
 log = logging.getLogger(__name__)
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+STAR_DDL = GOLD_DDL | {"fact_lines": FACT_LINES_DDL}
 
 
 def run_token(raw: dict[str, DataFrame], as_of: _dt.datetime) -> str:
@@ -107,13 +110,17 @@ def load_silver_layer(
     return counts
 
 
-def materialise_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool = False) -> list[tuple[str, int]]:
+def store_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool = False, by_line: bool = False) -> None:
     """Write the three star tables from the stored clean layer and publish them together.
 
     The two dimensions are staged concurrently, and the fact is built from the
     staged versions. The catalog switches to the new tables only once all three
     are complete: after a failure, readers keep the old star with matching keys.
     A TableLoadError names the table that failed.
+
+    With by_line, the fact is stored as table `fact_lines`, which has one row for a line
+    whose customer has many dimension rows, and `fact_sales` is a view that gives each
+    of its rows.
     """
 
     def silver(name: str) -> DataFrame:
@@ -125,7 +132,7 @@ def materialise_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool
             if existing:
                 return existing
             try:
-                built = build().select(*column_names(GOLD_DDL[name]))
+                built = build().select(*column_names(STAR_DDL[name]))
             except Exception as exc:  # numbering runs jobs of its own
                 raise TableLoadError(wh.qualified("gold", name), exc) from exc
             return write_version(built, wh, "gold", name, token)
@@ -143,11 +150,18 @@ def materialise_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool
     })
     staged = results_or_raise(staged)
     products, customers = (spark.read.parquet(staged[name]) for name in ("dim_products", "dim_customers"))
-    staged |= results_or_raise(run_all({"fact_sales": version(
-        "fact_sales", lambda: fact_from(sales_lines(silver("crm_sales_details"), products, customers, measure=True))
-    )}))
-    for name in GOLD_TABLES:
+    fact, build = ("fact_lines", fact_lines) if by_line else ("fact_sales", lambda *tables: fact_from(sales_lines(*tables, measure=True)))
+    staged[fact] = version(fact, lambda: build(silver("crm_sales_details"), products, customers))()
+    for name in ("dim_customers", "dim_products", fact):
         point_table(spark, wh, "gold", name, staged[name])
+    if by_line:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        publish_view(spark, wh.qualified("gold", "fact_sales"), fact_lines_sql(wh.qualified("gold", fact), tasks))
+
+
+def materialise_star(spark: SparkSession, wh: Warehouse, token: str, reuse: bool = False) -> list[tuple[str, int]]:
+    """Write and publish the three star tables; (table_name, rows) of each."""
+    store_star(spark, wh, token, reuse)
     return [(name, _rows(spark, wh, "gold", name)) for name in GOLD_TABLES]
 
 

@@ -54,6 +54,9 @@ GOLD_DDL = {
     "shipping_date date, due_date date, sales int, quantity int, price int",
 }
 
+#: The fact with one row for a line and a run of its customer's keys (see `strata.plans.gold.fact_lines`).
+FACT_LINES_DDL = GOLD_DDL["fact_sales"].replace("customer_key bigint", "first_customer_key bigint, customer_keys int")
+
 
 def schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)

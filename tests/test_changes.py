@@ -133,3 +133,27 @@ def test_stored_lines_are_not_sorted_by_whether_they_wait(spark):
     assert [r.sls_ord_num for r in lasting_keys.keyed_lines(spark, wh, waiting_only=True).collect()] == ["o1"]
     files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(wh.table_dir("gold", "keyed_lines")).select("path").collect()]
     assert files and all(os.path.basename(os.path.dirname(f)).startswith("step=") for f in files)
+
+
+def test_lines_of_customers_with_many_rows_are_stored_once(spark, monkeypatch):
+    from strata.plans import gold
+
+    monkeypatch.setattr(gold, "KEYS_PER_ROW", 25)  # the 60 rows of customer 7 take three runs of keys
+    ids = [None, 5] + [7] * 60 + [8, 8, 9]
+    customers = spark.createDataFrame([(k, i) for k, i in enumerate(ids, 1)], "customer_key bigint, customer_id int")
+    customers = customers.select("*", *[F.lit(None).cast("string").alias(c) for c in ("country", "gender", "marital_status", "birth_date", "create_date")])
+    products = spark.createDataFrame([(1, "A"), (2, "a "), (3, "b"), (4, None)], "product_key bigint, product_number string")
+    products = products.select("*", *[F.lit(None).cast("string").alias(c) for c in ("product_name", "category", "subcategory", "cost", "product_line")])
+    made_up = [(f"o{i % 30}", ("a", "B", "c", None)[i % 4], (7, 8, 9, 4, None)[i % 5], dt.date(2024, 1, 1 + i % 9), None, None, i % 3, 1, None) for i in range(80)]
+    lines = spark.createDataFrame(made_up, "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    want = Counter(map(tuple, gold.fact_from(gold.sales_lines(lines, products, customers)).collect()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in (threshold, "1b"):  # keys that are broadcast, and keys that are too many for it
+        try:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            stored = gold.fact_lines(lines, products, customers)
+            stored.createOrReplaceTempView("made_up_fact_lines")
+            assert Counter(map(tuple, spark.sql(gold.fact_lines_sql("made_up_fact_lines", 3)).collect())) == want
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        assert stored.count() < 200 < 1000 < sum(want.values())
